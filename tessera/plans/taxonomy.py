@@ -64,4 +64,4 @@ def run_seed(spark: SparkSession, data_dir: str, store_root: str) -> int:
     store = VersionedStore(spark, store_root)
     docs = store.read("documents") if store.latest() is not None else load(spark, data_dir, "code_docs")
     seeded = taxonomy.merge_descriptions(docs, taxonomy.path_descriptions(load(spark, data_dir, "tariff_codes")))
-    return store.commit({"documents": seeded})
+    return store.commit(replace={"documents": seeded})

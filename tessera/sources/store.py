@@ -1,10 +1,12 @@
 """A folder of numbered table versions.
 
 Jobs that change several tables together (documents, archive and queue in the
-feedback fold) write all of them under a new version folder and then write a
-commit marker. Readers take the newest committed version, so a failed run
-leaves nothing visible and the previous version stays intact. One writer at a
-time is assumed.
+feedback fold) write the changed tables into a new version folder and then
+write a commit marker holding the version's manifest: for every table, the
+folders that make it up. Unchanged tables point at older folders instead of
+being copied, and an append-only table gains one folder per commit. Readers
+take the newest committed manifest, so a failed run leaves nothing visible and
+the previous version stays intact. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
 
@@ -20,8 +23,7 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._Path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _folders(self) -> list[int]:
@@ -31,47 +33,59 @@ class VersionedStore:
         names = [status.getPath().getName() for status in self._fs.listStatus(root)]
         return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
-    def _versions(self) -> list[int]:
-        return [v for v in self._folders() if self._fs.exists(self._Path(f"{self.root}/v{v:08d}/{MARKER}"))]
+    def _marker(self, version: int) -> str:
+        return f"{self.root}/v{version:08d}/{MARKER}"
 
-    def latest(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
-
-    def path(self, table: str, version: int | None = None) -> str:
-        version = self.latest() if version is None else version
-        return f"{self.root}/v{version:08d}/{table}"
+    def versions(self) -> list[int]:
+        return [v for v in self._folders() if self._fs.exists(self._Path(self._marker(v)))]
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        return self.spark.read.parquet(self.path(table, version))
+    def latest(self) -> int | None:
+        found = self.versions()
+        return found[-1] if found else None
 
-    def meta(self, version: int | None = None) -> dict:
+    def manifest(self, version: int | None = None) -> dict:
         version = self.latest() if version is None else version
         if version is None:
-            return {}
-        stream = self._fs.open(self._Path(f"{self.root}/v{version:08d}/{MARKER}"))
+            return {"tables": {}, "meta": {}}
+        stream = self._fs.open(self._Path(self._marker(version)))
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
+            jio = self.spark._jvm.java.io
+            text = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
-        return json.loads(text) if text else {}
+        return json.loads(text)
+
+    def meta(self, version: int | None = None) -> dict:
+        return self.manifest(version).get("meta", {})
+
+    def has(self, table: str, version: int | None = None) -> bool:
+        return table in self.manifest(version)["tables"]
+
+    def read(self, table: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
+        folders = self.manifest(version)["tables"][table]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[f"{self.root}/{f}" for f in folders])
 
-    def commit(self, tables: dict[str, DataFrame], meta: dict | None = None, carry: list[str] | None = None) -> int:
-        """Write ``tables`` as a new version; tables named in ``carry`` are
-        copied from the current version unchanged. Returns the new version."""
-        previous = self.latest()
+    def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
+               meta: dict | None = None) -> int:
+        """Write a new version: ``replace`` tables get a fresh folder, ``append``
+        tables add one folder to their list, others keep their folders."""
+        current = self.manifest()
+        tables = {k: list(v) for k, v in current["tables"].items()}
         # A folder left by a failed run is never reused or removed.
         version = max(self._folders() or [0]) + 1
-        base = f"{self.root}/v{version:08d}"
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        for name in carry or []:
-            if previous is not None and name not in tables:
-                self.read(name, previous).write.mode("overwrite").parquet(f"{base}/{name}")
-        out = self._fs.create(self._Path(f"{base}/{MARKER}"), True)
+        rel = f"v{version:08d}"
+        for name, df in (replace or {}).items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{rel}/{name}")
+            tables[name] = [f"{rel}/{name}"]
+        for name, df in (append or {}).items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{rel}/{name}")
+            tables[name] = tables.get(name, []) + [f"{rel}/{name}"]
+        merged_meta = dict(current.get("meta", {}))
+        merged_meta.update(meta or {})
+        out = self._fs.create(self._Path(self._marker(version)), False)
         try:
-            out.write(bytearray(json.dumps(meta or {}).encode("utf-8")))
+            out.write(bytearray(json.dumps({"tables": tables, "meta": merged_meta}).encode("utf-8")))
         finally:
             out.close()
         return version
