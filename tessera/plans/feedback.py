@@ -102,16 +102,18 @@ def _empty_archive(spark):
     return spark.createDataFrame([], "history_id long, source_id long, code_id long, description string")
 
 
-def init_store(spark: SparkSession, data_dir: str, store_root: str) -> VersionedStore:
+def init_store(spark: SparkSession, data_dir: str, store_root: str, with_queue: bool = True) -> VersionedStore:
     """Create the document store from the tables when it has no version yet:
-    documents, queue, an empty archive and the search index."""
+    documents, queue (empty when the queue arrives as a stream), an empty
+    archive and the search index."""
     store = VersionedStore(spark, store_root)
     if store.latest() is None:
         docs = load(spark, data_dir, "code_docs")
+        queue = _queue(spark, data_dir) if with_queue else spark.createDataFrame([], SCHEMAS["code_feedback"])
         store.commit(
             replace={
                 "documents": docs,
-                "queue": _queue(spark, data_dir),
+                "queue": queue,
                 "archive": _empty_archive(spark),
                 "postings": search.postings(docs),
                 "doc_lengths": search.document_lengths(docs),
@@ -121,7 +123,8 @@ def init_store(spark: SparkSession, data_dir: str, store_root: str) -> Versioned
     return store
 
 
-def fold_once(store: VersionedStore, queue: DataFrame | None = None, cutoff: int | None = None) -> int | None:
+def fold_once(store: VersionedStore, queue: DataFrame | None = None, cutoff: int | None = None,
+              extra_meta: dict | None = None) -> int | None:
     """Fold ``queue`` (default: the store's queue) into the documents under one
     cutoff and commit documents, archive and queue together. Returns the new
     version, or None when nothing is queued."""
@@ -137,7 +140,7 @@ def fold_once(store: VersionedStore, queue: DataFrame | None = None, cutoff: int
     return store.commit(
         replace={"documents": new_docs, "queue": remaining},
         append={"archive": archived},
-        meta={"last_archive_id": last_archive + added, "last_cutoff": cutoff, "folded_from": base},
+        meta={"last_archive_id": last_archive + added, "last_cutoff": cutoff, "folded_from": base, **(extra_meta or {})},
     )
 
 
