@@ -83,6 +83,12 @@ def nfc(texts):
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
-def normalized_feedback(text: Column) -> Column:
-    """NFC, lower case, white space runs as one space, trimmed."""
-    return normalize_spacing(nfc(text))
+def with_normalized_text(df, text_col: str, out_col: str):
+    """Add ``out_col``: NFC, lower case, white space runs as one space,
+    trimmed. Only rows holding a non-ASCII character pass through the Python
+    NFC helper; ASCII text is already in NFC."""
+    text = F.col(text_col)
+    wide = text.rlike(r"[^\x00-\x7F]")
+    plain = df.filter(text.isNull() | ~wide).withColumn(out_col, normalize_spacing(text))
+    other = df.filter(wide).withColumn(out_col, normalize_spacing(nfc(text)))
+    return plain.unionByName(other)

@@ -148,9 +148,10 @@ def volume_by_code(queue: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def repeated_feedback(queue: DataFrame, normalized: Column) -> DataFrame:
-    """(code, normalized text) pairs submitted two or more times."""
-    rows = queue.select("code_id", "id", normalized.alias("norm_text")).filter(
+def repeated_feedback(normalized: DataFrame) -> DataFrame:
+    """(code, normalized text) pairs submitted two or more times, from queue
+    rows carrying ``norm_text``."""
+    rows = normalized.select("code_id", "id", "norm_text").filter(
         F.col("norm_text").isNotNull() & (F.col("norm_text") != "")
     )
     return (

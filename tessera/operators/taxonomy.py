@@ -9,7 +9,8 @@ every code whose parent is NULL or not a code (chapters under the marker,
 codes below a NULL parent, orphans) and joins one level of children per step,
 so each code is reached exactly once, along its only chain of parents. Codes
 the walk never reaches are exactly those on or below a cycle. Each level is
-checkpointed to cut lineage; the number of steps is the tree's height.
+persisted and counted once; every few levels a reliable checkpoint cuts the
+lineage. The number of steps is the tree's height.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_dir
 
+# Levels walked between reliable checkpoints of the frontier.
+CHECKPOINT_EVERY = 8
+
 
 class TreeCycleError(RuntimeError):
     """Parent links form a cycle, so closure and paths are undefined."""
@@ -84,7 +88,7 @@ def walk_tree(codes: DataFrame) -> TreeWalk:
         F.when(is_root, F.lit(1)).cast("int").alias("level"),
         F.when(is_root, F.lit("")).alias("path"),
         source.alias("source"),
-    ).checkpoint(eager=True)
+    ).persist()
 
     children = codes.filter(F.col("parent_id").isNotNull()).select(
         F.col("code_id").alias("c_code_id"), F.col("parent_id").alias("c_parent_id"),
@@ -110,7 +114,7 @@ def walk_tree(codes: DataFrame) -> TreeWalk:
             .alias("path"),
             "source",
         )
-        frontier = nxt.checkpoint(eager=True)
+        frontier = nxt.checkpoint(eager=True) if steps % CHECKPOINT_EVERY == 0 else nxt.persist()
         size = frontier.count()
         if size:
             levels.append(frontier)
@@ -118,7 +122,7 @@ def walk_tree(codes: DataFrame) -> TreeWalk:
     visited = levels[0]
     for level in levels[1:]:
         visited = visited.unionByName(level)
-    unvisited = codes.join(visited.select("code_id"), "code_id", "left_anti").checkpoint(eager=True)
+    unvisited = codes.join(visited.select("code_id"), "code_id", "left_anti").persist()
     return TreeWalk(visited, unvisited, unvisited.count(), marker)
 
 
@@ -198,10 +202,14 @@ def cycle_members(unvisited: DataFrame, count: int) -> DataFrame:
     """
     links = unvisited.select("code_id", F.col("parent_id").alias("ptr"))
     rounds = max(1, math.ceil(math.log2(max(count, 2))) + 1)
-    for _ in range(rounds):
+    for step in range(1, rounds + 1):
         hop = links.select(F.col("code_id").alias("via"), F.col("ptr").alias("next_ptr"))
         links = links.join(hop, links.ptr == hop.via).select("code_id", F.col("next_ptr").alias("ptr"))
-        links = links.checkpoint(eager=True)
+        if step % CHECKPOINT_EVERY == 0:
+            links = links.checkpoint(eager=True)
+        else:
+            links = links.persist()
+            links.count()
     return links.select(F.col("ptr").alias("code_id")).distinct()
 
 

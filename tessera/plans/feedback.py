@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import normalized_feedback
+from tessera.functions.text import with_normalized_text
 from tessera.operators import feedback, search
 from tessera.sources.schemas import SCHEMAS
 from tessera.sources.store import VersionedStore
@@ -65,7 +65,7 @@ def feedback_volume_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts submitted more than once per code, ignoring case and spacing."""
-    return feedback.repeated_feedback(_queue(spark, data_dir), normalized_feedback(F.col("description")))
+    return feedback.repeated_feedback(with_normalized_text(_queue(spark, data_dir), "description", "norm_text"))
 
 
 def feedback_for_missing_docs(spark: SparkSession, data_dir: str) -> DataFrame:

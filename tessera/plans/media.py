@@ -73,6 +73,15 @@ def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_requests(spark, data_dir).withColumn("request_date", utc_date(F.col("ts")))
 
 
+def run_ingest_request_log(spark: SparkSession, data_dir: str, log_path: str) -> None:
+    """Append the de-duplicated request log partitioned by request_date,
+    skipping requests already written, so a rerun or a resumed run adds no
+    row twice."""
+    from tessera.sources.sinks import append_new_rows
+
+    append_new_rows(spark, ingest_request_log(spark, data_dir), log_path, ["request_id"], "request_date")
+
+
 def rejections_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused requests and sessions per day and status."""
     return requests.refusals_by_day(authorized_requests(spark, data_dir))
