@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import terms
 
 K1, B = 1.2, 0.75
+# Largest weight table broadcast to the query side (about 40 bytes a row).
+BROADCAST_WEIGHT_ROWS = 5_000_000
 
 
 def analyze(docs: DataFrame) -> DataFrame:
@@ -40,24 +42,29 @@ def postings(docs: DataFrame) -> DataFrame:
     return exploded.groupBy("term", "code_id", "dl").agg(F.count(F.lit(1)).alias("tf")).select("term", "code_id", "dl", "tf")
 
 
-def corpus_stats(lengths: DataFrame) -> tuple:
-    """(n_docs, avg_dl) as scalar subquery columns over the document lengths."""
-    stats = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avg"))
-    return stats.select("n").scalar(), stats.select("avg").scalar()
+def corpus_stats(post: DataFrame, docs: DataFrame) -> tuple:
+    """(n_docs, avg_dl) as scalar subquery columns. N is a plain row count of
+    the documents; the mean length is the postings' total tf over N, since
+    documents without terms add nothing to the total. Neither re-analyzes text."""
+    n_docs = docs.agg(F.count(F.lit(1)).cast("long")).scalar()
+    total = post.agg(F.coalesce(F.sum("tf"), F.lit(0)).cast("double")).scalar()
+    return n_docs, total / n_docs
 
 
 def lengths_with_stats(lengths: DataFrame) -> DataFrame:
-    n_docs, avg_dl = corpus_stats(lengths)
-    return lengths.select("code_id", "dl", n_docs.alias("n_docs"), avg_dl.cast("double").alias("avg_dl"))
+    stats = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avg"))
+    return lengths.select(
+        "code_id", "dl", stats.select("n").scalar().alias("n_docs"), stats.select("avg").scalar().cast("double").alias("avg_dl")
+    )
 
 
 def idf(df_col, n_docs) -> "F.Column":
     return F.log(F.lit(1.0) + (n_docs - df_col + F.lit(0.5)) / (df_col + F.lit(0.5)))
 
 
-def term_frequencies(post: DataFrame, lengths: DataFrame) -> DataFrame:
+def term_frequencies(post: DataFrame, docs: DataFrame) -> DataFrame:
     """(term, df, idf) for every indexed term."""
-    n_docs, _ = corpus_stats(lengths)
+    n_docs, _ = corpus_stats(post, docs)
     per_term = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     return per_term.select("term", "df", idf(F.col("df"), n_docs).alias("idf"))
 
@@ -67,16 +74,35 @@ def query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", "top_n", F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"))
 
 
-def rank(post: DataFrame, lengths: DataFrame, queries: DataFrame) -> DataFrame:
-    """Best ``top_n`` matches per query: query_id, rank_pos, code_id, score."""
-    n_docs, avg_dl = corpus_stats(lengths)
-    stats = term_frequencies(post, lengths).select("term", "idf")
-    q = query_terms(queries).join(stats, "term")
-    hits = q.join(post, "term")
+def term_weights(post: DataFrame, docs: DataFrame) -> DataFrame:
+    """(term, code_id, weight): each posting's BM25 contribution, which does
+    not depend on the query, so searching is a sum of weights."""
+    n_docs, avg_dl = corpus_stats(post, docs)
+    per_term = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avg_dl)
-    part = F.col("idf") * tf * F.lit(K1 + 1) / (tf + norm)
-    scored = hits.groupBy("query_id", "top_n", "code_id").agg(F.round(F.sum(part), 6).alias("score"))
+    weight = idf(F.col("df"), n_docs) * tf * F.lit(K1 + 1) / (tf + norm)
+    return post.join(per_term, "term").select("term", "code_id", weight.alias("weight"))
+
+
+def rank(post: DataFrame, docs: DataFrame, queries: DataFrame,
+         broadcast_rows: int = BROADCAST_WEIGHT_ROWS) -> DataFrame:
+    """Best ``top_n`` matches per query: query_id, rank_pos, code_id, score.
+
+    Query terms are hash-partitioned by query_id once; the weights are
+    broadcast when their counted size allows, so candidates, their sums and
+    the top-n window all stay in the query's partition and a term found in
+    most documents is spread over the queries that use it. Beyond the size
+    limit the weights are shuffled by term instead (AQE splits hot terms).
+    """
+    weights = term_weights(post, docs).persist()
+    rows = weights.count()
+    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q = query_terms(queries).repartition(parts, "query_id")
+    side = F.broadcast(weights) if rows <= broadcast_rows else weights
+    scored = q.join(side, "term").groupBy("query_id", "top_n", "code_id").agg(
+        F.round(F.sum("weight"), 6).alias("score")
+    )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("code_id"))
     ranked = scored.withColumn("rank_pos", F.row_number().over(order))
     return ranked.filter(F.col("rank_pos") <= F.col("top_n")).select("query_id", "rank_pos", "code_id", "score")

@@ -44,12 +44,12 @@ def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and idf of every term."""
     docs = _docs(spark, data_dir)
-    return search.term_frequencies(search.postings(docs), search.document_lengths(docs))
+    return search.term_frequencies(search.postings(docs), docs)
 
 
 def _ranked(spark, data_dir):
     docs = _docs(spark, data_dir)
-    return search.rank(search.postings(docs), search.document_lengths(docs), load(spark, data_dir, "code_searches"))
+    return search.rank(search.postings(docs), docs, load(spark, data_dir, "code_searches"))
 
 
 def freetext_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def test_search_filter_after_cut(spark):
     codes = spark.createDataFrame([(3, 2, "cows", True, 2), (4, 2, "beef", True, 1)],
                                   "code_id long, parent_id long, description string, is_taxable boolean, system_id int")
     queries = spark.createDataFrame([(1, "cows beef", 1, 2)], "query_id long, query_text string, system_id int, top_n int")
-    hits = search.rank(search.postings(docs), search.document_lengths(docs), queries)
+    hits = search.rank(search.postings(docs), docs, queries)
     assert [r.code_id for r in hits.orderBy("rank_pos").collect()] == [3, 4]
     assert [r.code_id for r in search.search(hits, docs, codes, queries).collect()] == [4]
 
