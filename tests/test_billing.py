@@ -26,6 +26,7 @@ def subs_df(spark, rows):
 
 
 def bill(spark, month, price, seats):
+    # Subscriptions and seats made up for the test.
     subs = subs_df(spark, [(763, 1, price)])
     rows = [(i, f"Employee #{i}", 1, a, b) for i, (a, b) in enumerate(seats, start=1)]
     out = billing.monthly_charge(subs, seats_df(spark, rows), month, month).collect()

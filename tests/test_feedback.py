@@ -12,6 +12,7 @@ DOCS = "code_id long, description string"
 
 
 def golden(spark):
+    # Documents and queue rows made up for the test.
     docs = spark.createDataFrame([(3, " Bovine cows"), (4, " Bovine beef"), (6, None), (7, "")], DOCS)
     queue = spark.createDataFrame([(1, 3, "dairy"), (2, 4, "steak"), (3, 3, None), (4, 2, "ox"), (5, 7, "late")], QUEUE)
     return docs, queue

@@ -83,6 +83,7 @@ def test_route_and_authorize_match_reference(spark, request, which):
 
 
 def test_route_golden(spark):
+    # URLs and keys made up for the test.
     df = spark.createDataFrame(
         [(1, "/m?s=&d=x"), (2, "/m?trid=1&email=&sa=x"), (3, "/m?sa="), (4, "/m?D=a+b%2"), (5, "/m?s=a&S=b")],
         "request_id long, url string",
@@ -93,6 +94,7 @@ def test_route_golden(spark):
 
 
 def test_expiry_at_the_same_tick_is_refused(spark):
+    # A grant and token made up for the test.
     ts = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
     ticks = micros(ts) * 10 + 621355968000000000
     reqs = spark.createDataFrame([(1, "x", ts, "/m?d=K", {}, None, None)],
@@ -140,6 +142,7 @@ def test_resolve_clients(spark, request, which):
 
 
 def test_ip_examples(spark):
+    # Addresses made up for the test.
     df = spark.createDataFrame([("", "1.2.3.4"), ("", ""), (" 10.0.0.1 , 1.1.1.1", None), ("unknown", None), ("::1", None), ("1.2.3.256", None)],
                                "forwarded_for string, remote_addr string")
     from tessera.functions.network import client_address, ipv4_number
@@ -178,6 +181,7 @@ def test_pacing_example(spark):
 
 
 def test_play_events_golden(spark):
+    # Signals made up for the test.
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
     def ms(n):
@@ -243,6 +247,7 @@ def test_previews_match_reference(spark, request, which):
 
 
 def test_preview_example(spark):
+    # A grant and a zero-filled file made up for the test.
     grants = spark.createDataFrame([("k", 1, None, "sample_link", 0, 128, "0.25", "mp3", None)],
                                    "grant_key string, media_id long, token_id long, mode string, expire_ticks long, bit_rate int, data string, media_tag string, save_to_file string")
     files = spark.createDataFrame([(1, 4_000_000, bytearray(4_000_000))], "media_id long, length long, content binary")
@@ -307,6 +312,7 @@ def test_quantiles_within_rank_bound(spark, sf001):
 
 
 def test_download_turns(spark):
+    # Requests and file sizes made up for the test.
     admitted = spark.createDataFrame([(1, "download", 1), (2, "viral", 2), (3, "download", 3)], "request_id long, route string, media_id long")
     sizes = spark.createDataFrame([(1, 0), (2, 655360), (3, 655361)], "media_id long, file_bytes long")
     got = {r.request_id: (r.chunks, r.turns) for r in media.download_plan(admitted, sizes).collect()}

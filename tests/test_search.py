@@ -27,6 +27,7 @@ def reference_terms(text):
 
 
 def test_analyzer_laws(spark):
+    # Texts made up for the test.
     df = spark.createDataFrame(
         [(1, "Purée of COWS"), (2, "glass  cow\tpuree"), (3, None), (4, "the a of"), (5, "Café ÉTÉS")],
         "code_id long, description string",

@@ -7,6 +7,7 @@ from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 from tests.compare import assert_same, duck
 
+# A small code tree made up for the tests.
 SCHEMA = "code_id long, parent_id long, description string, is_taxable boolean, system_id int"
 GOLDEN = [
     (1, 0, "Animals", False, 1), (2, 1, "Bovine", False, 1), (3, 2, "cows", True, 1), (4, 2, "beef", True, 1),
