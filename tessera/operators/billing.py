@@ -149,3 +149,13 @@ def seat_problems(seats: DataFrame, subscriptions: DataFrame) -> DataFrame:
         .when(F.col("has_subscription").isNull(), "no_subscription")
     )
     return checked.select("seat_id", "customer_id", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def customer_invoices(bills: DataFrame) -> DataFrame:
+    """One invoice line per (customer, month): subscriptions billed, seat days
+    and the sum of the already rounded subscription bills."""
+    return bills.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        F.sum("total_seat_days").cast("long").alias("seat_days"),
+        F.sum("amount_cents").cast("long").alias("amount_cents"),
+    )

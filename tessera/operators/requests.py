@@ -8,7 +8,7 @@ checked in a fixed order; the first failed check is its status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import ticks, utc_date
@@ -66,6 +66,12 @@ def route(requests: DataFrame) -> DataFrame:
     )
 
 
+def spread_key(key: Column, spread: Column) -> Column:
+    """Join key that never matches when ``key`` is NULL and then spreads by
+    ``spread``: rows without a key do not all hash to one shuffle partition."""
+    return F.struct(key.isNull().alias("missing"), F.when(key.isNull(), spread.cast("string")).otherwise(key.cast("string")).alias("value"))
+
+
 def authorize(routed: DataFrame, grants: DataFrame, tokens: DataFrame) -> DataFrame:
     """Give each routed request a status and its grant's fields.
 
@@ -81,12 +87,14 @@ def authorize(routed: DataFrame, grants: DataFrame, tokens: DataFrame) -> DataFr
         F.when(r == "stream", has_cookie).alias("has_cookie"),
     ).drop("grant_key")
     g = grants.select(
-        F.col("grant_key").alias("lookup_key"), F.col("mode").alias("g_mode"), F.col("media_id").alias("g_media_id"),
+        spread_key(F.col("grant_key"), F.lit(None)).alias("_gk"),
+        F.col("mode").alias("g_mode"), F.col("media_id").alias("g_media_id"),
         F.col("token_id").alias("g_token_id"), "expire_ticks", "bit_rate", "media_tag", "save_to_file",
         F.lit(True).alias("matched"),
     )
-    t = tokens.select(F.col("token_id").alias("g_token_id"), "uses", "max_uses")
-    joined = keyed.join(g, "lookup_key", "left").join(t, "g_token_id", "left")
+    t = tokens.select(spread_key(F.col("token_id"), F.lit(None)).alias("_tk"), "uses", "max_uses")
+    with_grant = keyed.withColumn("_gk", spread_key(F.col("lookup_key"), F.col("request_id"))).join(g, "_gk", "left")
+    joined = with_grant.withColumn("_tk", spread_key(F.col("g_token_id"), F.col("request_id"))).join(t, "_tk", "left")
     fresh = ticks(F.col("ts")) < F.col("expire_ticks")
     matched = F.coalesce(F.col("matched"), F.lit(False))
     status = (

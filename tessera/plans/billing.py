@@ -61,3 +61,8 @@ def run_monthly_billing(
     seat_validation(spark, data_dir).write.mode("overwrite").parquet(problems_path)
     bills = monthly_charge(spark, data_dir, first_month, last_month)
     write_partitions(bills.repartition("month"), bills_path, "month")
+
+
+def customer_monthly_invoice(spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
+    """Per customer and month: subscriptions, seat days and invoice total."""
+    return billing.customer_invoices(monthly_charge(spark, data_dir, first_month, last_month))

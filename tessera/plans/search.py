@@ -82,3 +82,12 @@ def approx_top_feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent terms of pending feedback."""
     queue = load(spark, data_dir, "code_feedback").filter(F.col("description").isNotNull())
     return search.top_terms(queue, "description", TOP_TERMS)
+
+
+def unmatched_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of logged searches that no document contains, with the number of
+    searches using each: candidates for synonyms or document fixes."""
+    docs = _docs(spark, data_dir)
+    indexed = search.postings(docs).select("term").distinct()
+    used = search.query_terms(load(spark, data_dir, "code_searches")).select("query_id", "term")
+    return used.join(indexed, "term", "left_anti").groupBy("term").agg(F.count_distinct("query_id").alias("searches"))

@@ -65,3 +65,26 @@ def run_seed(spark: SparkSession, data_dir: str, store_root: str) -> int:
     docs = store.read("documents") if store.latest() is not None else load(spark, data_dir, "code_docs")
     seeded = taxonomy.merge_descriptions(docs, taxonomy.path_descriptions(load(spark, data_dir, "tariff_codes")))
     return store.commit(replace={"documents": seeded})
+
+
+def feedback_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued feedback per root branch: rows, codes with feedback and NULL
+    texts, counting a root's own feedback and everything below it."""
+    from pyspark.sql import functions as F
+
+    codes = load(spark, data_dir, "tariff_codes")
+    walk = taxonomy.walk_tree(codes)
+    walk.require_acyclic()
+    reach = walk.reachable
+    root = F.when(F.col("level") == 1, F.col("code_id")).otherwise(
+        F.element_at("chain", F.size("chain") - F.col("level") + 2)
+    )
+    branch_of = reach.select("code_id", root.alias("root_code_id"))
+    per_code = load(spark, data_dir, "code_feedback").groupBy("code_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("description").isNull()).alias("null_texts")
+    )
+    return per_code.join(branch_of, "code_id").groupBy("root_code_id").agg(
+        F.sum("rows").cast("long").alias("feedback_rows"),
+        F.count(F.lit(1)).alias("codes_with_feedback"),
+        F.sum("null_texts").cast("long").alias("null_texts"),
+    )

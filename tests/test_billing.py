@@ -75,7 +75,7 @@ def test_seat_validation_cases(spark):
 
 
 @pytest.mark.parametrize("name", ["seat_active_days", "seat_charges", "monthly_charge", "monthly_revenue",
-                                  "seat_churn_by_month", "seat_validation"])
+                                  "seat_churn_by_month", "seat_validation", "customer_monthly_invoice"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)

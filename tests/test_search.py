@@ -132,3 +132,15 @@ def test_top_terms_exact(spark, sf001):
         assert r.est_count == counts[r.term]
     hundredth = sorted(counts.values(), reverse=True)[min(99, len(counts) - 1)]
     assert all(counts[r.term] >= hundredth for r in got)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_unmatched_search_terms(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    indexed = {t for d in load(spark, data_dir, "code_docs").collect() for t in reference_terms(d.description)}
+    want = Counter()
+    for q in load(spark, data_dir, "code_searches").collect():
+        for t in set(reference_terms(q.query_text)) - indexed:
+            want[t] += 1
+    got = {r.term: r.searches for r in jobs.unmatched_search_terms(spark, data_dir).collect()}
+    assert got == dict(want)

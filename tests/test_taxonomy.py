@@ -87,7 +87,8 @@ def test_integrity_report_matches_walk_up(spark, request, which):
 
 
 @pytest.mark.parametrize("name", ["root_codes", "code_closure", "code_subtree_sizes", "path_descriptions",
-                                  "branch_members", "code_tree_view", "code_docs_coverage", "seed_code_descriptions"])
+                                  "branch_members", "code_tree_view", "code_docs_coverage", "seed_code_descriptions",
+                                  "feedback_by_branch"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
