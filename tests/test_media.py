@@ -152,7 +152,8 @@ def test_ip_examples(spark):
 
 
 @pytest.mark.parametrize("name", ["playback_events", "download_events", "redeem_tokens", "audit_delivery_rate",
-                                  "delivery_delay_summary", "media_file_catalog", "ingest_request_log", "payable_plays"])
+                                  "delivery_delay_summary", "media_file_catalog", "ingest_request_log", "payable_plays",
+                                  "usage_event_log", "hourly_play_counts"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
