@@ -88,11 +88,10 @@ def concat_all_scope(queue: DataFrame, cutoff: int, id_range: int = ID_RANGE) ->
         _ordered_join(F.collect_list(F.struct(F.col("id").alias("k"), "text"))).alias("text"),
     )
     whole = partial.agg(
-        F.coalesce(_ordered_join(F.collect_list(F.struct(F.col("first_id").alias("k"), "text"))), F.lit("")).alias("feedback_text")
-    ).withColumn("_one", F.lit(1))
-    codes = queue.select("code_id").distinct().withColumn("_one", F.lit(1))
-    # ``whole`` is a single row by construction.
-    return codes.join(F.broadcast(whole), "_one").select("code_id", "feedback_text")
+        F.coalesce(_ordered_join(F.collect_list(F.struct(F.col("first_id").alias("k"), "text"))), F.lit(""))
+    )
+    # A scalar subquery: evaluated once, then used as a value on every row.
+    return queue.select("code_id").distinct().select("code_id", whole.scalar().alias("feedback_text"))
 
 
 def append_feedback(docs: DataFrame, pieces: DataFrame) -> DataFrame:
