@@ -1,10 +1,13 @@
 """Usage events from delivery signals read as a stream.
 
-Signals are deduplicated on (request_id, kind) under a four-hour watermark.
-Start events and download completions need one signal and are emitted as it
-arrives. Playback end events need the play's start: starts and ends are
-paired with a stream-stream join on request_id bounded to one hour of play,
-so join state is dropped once the watermark passes. A start whose end never
+Start events and download completions need one signal: signals are
+de-duplicated on (request_id, kind) under a four-hour watermark and these
+events are emitted as the signal arrives. Playback end events need the play's
+start: starts and ends are paired with a stream-stream join on request_id
+bounded to one hour of play, so join state is dropped once the watermark
+passes, and pairs repeated by logged copies are dropped after the join.
+Events are grouped by event_date before the sink, so each micro-batch writes
+one file per day rather than one per task and day. A start whose end never
 comes yields its start event only. Events go to a Parquet file sink, whose
 commit log makes the output exactly once across restarts.
 """
@@ -23,47 +26,39 @@ LONGEST_PLAY = "1 hour"
 
 
 def stream_events(signals: DataFrame, downloads: bool = True) -> DataFrame:
-    unique = signals.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id", "kind"])
-    starts = unique.filter(F.col("kind") == "start")
-    ends = unique.filter(F.col("kind") == "end")
-
-    def single(df, is_start):
-        cols = {
-            "start_ts": F.col("ts") if is_start else F.lit(None).cast("timestamp"),
-            "start_token": F.col("token_id") if is_start else F.lit(None).cast("long"),
-            "end_ts": F.lit(None).cast("timestamp") if is_start else F.col("ts"),
-            "end_token": F.lit(None).cast("long") if is_start else F.col("token_id"),
-            "outcome": F.lit(None).cast("string") if is_start else F.col("outcome"),
-        }
-        return df.select("request_id", "mode", *[c.alias(n) for n, c in cols.items()])
-
-    start_events = delivery.events_from_pairs(single(starts, True), playback=True, downloads=downloads)
-    parts = [start_events]
-    if downloads:
-        parts.append(delivery.events_from_pairs(single(ends, False), playback=False, downloads=True))
-    s = starts.select(F.col("request_id").alias("s_id"), F.col("mode").alias("s_mode"), F.col("ts").alias("s_ts"))
-    e = ends.select(F.col("request_id").alias("e_id"), F.col("ts").alias("e_ts"), F.col("outcome").alias("e_outcome"))
+    marked = signals.withWatermark("ts", LATENESS)
+    is_start = F.col("kind") == "start"
+    # Events that need one signal: one de-duplication over all signals.
+    unique = marked.dropDuplicatesWithinWatermark(["request_id", "kind"])
+    single = unique.select(
+        "request_id", "mode",
+        F.when(is_start, F.col("ts")).alias("start_ts"), F.when(is_start, F.col("token_id")).alias("start_token"),
+        F.when(~is_start, F.col("ts")).alias("end_ts"), F.when(~is_start, F.col("token_id")).alias("end_token"),
+        F.when(~is_start, F.col("outcome")).alias("outcome"),
+    )
+    single_events = delivery.events_from_pairs(single, playback=True, downloads=downloads)
+    # Playback end events need the start: a join bounded by the longest play,
+    # whose output copies (from logged copies) are dropped afterwards.
+    s = marked.filter(is_start).select(F.col("request_id").alias("s_id"), F.col("mode").alias("s_mode"), F.col("ts").alias("s_ts"))
+    e = marked.filter(~is_start).select(F.col("request_id").alias("e_id"), F.col("ts").alias("e_ts"), F.col("outcome").alias("e_outcome"))
     paired = s.join(
-        e,
-        F.expr(f"s_id = e_id AND e_ts >= s_ts AND e_ts <= s_ts + INTERVAL {LONGEST_PLAY}"),
+        e, F.expr(f"s_id = e_id AND e_ts >= s_ts AND e_ts <= s_ts + INTERVAL {LONGEST_PLAY}")
     ).select(
-        F.col("s_id").alias("request_id"), F.col("s_mode").alias("mode"), F.col("s_ts").alias("start_ts"),
+        F.col("s_id").alias("request_id"), F.col("s_mode").alias("mode"),
+        # Recomputed so that only the end time carries the watermark.
+        F.timestamp_micros(F.unix_micros("s_ts")).alias("start_ts"),
         F.lit(None).cast("long").alias("start_token"), F.col("e_ts").alias("end_ts"),
         F.lit(None).cast("long").alias("end_token"), F.col("e_outcome").alias("outcome"),
-    )
+    ).dropDuplicatesWithinWatermark(["request_id"])
     end_events = delivery.events_from_pairs(paired, playback=True, downloads=False).filter(F.col("elapsed_ms").isNotNull())
-    parts.append(end_events)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return delivery.with_event_date(out)
+    return delivery.with_event_date(single_events.unionByName(end_events))
 
 
 def run_event_stream(spark: SparkSession, signals_folder: str, events_path: str, checkpoint: str,
                      downloads: bool = True, file_glob: str | None = None, max_files_per_trigger: int | None = None):
     signals = read_stream(spark, signals_folder, "play_signals", file_glob, max_files_per_trigger)
     return (
-        stream_events(signals, downloads).writeStream.format("parquet")
+        stream_events(signals, downloads).repartition("event_date").writeStream.format("parquet")
         .option("path", events_path).option("checkpointLocation", checkpoint)
         .partitionBy("event_date").outputMode("append")
         .trigger(availableNow=True).start()
