@@ -26,6 +26,7 @@ LATENESS = "7 hours"
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
+        .repartition("request_date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("request_date", "batch_id").parquet(path)
     )
