@@ -279,15 +279,19 @@ def reference_sessions(reqs, routes):
     return out
 
 
-def test_sessions_match_reference(spark, sf001):
-    reqs = {r.request_id: r for r in load(spark, sf001, "media_requests").collect()}
-    routes = {r.request_id: r.route for r in jobs.route_requests(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sessions_match_reference(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    reqs = {r.request_id: r for r in load(spark, data_dir, "media_requests").collect()}
+    routes = {r.request_id: r.route for r in jobs.route_requests(spark, data_dir).collect()}
     got = {(r.visitor, micros(r.session_start), micros(r.session_end), r.requests, tuple(r.routes))
-           for r in jobs.listener_sessions(spark, sf001).collect()}
+           for r in jobs.listener_sessions(spark, data_dir).collect()}
     assert got == reference_sessions(reqs, routes)
 
 
-def test_visitor_estimate_within_bound(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_visitor_estimate_within_bound(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     exact = {}
     for r in load(spark, sf001, "media_requests").dropDuplicates(["request_id"]).collect():
         v = (r.cookies or {}).get("vradio")

@@ -107,3 +107,14 @@ def test_seed_job_writes_a_version(spark, sf001, tmp_out):
     store = VersionedStore(spark, f"{tmp_out}/store")
     assert store.latest() == version == 1
     assert store.read("documents").count() == jobs.seed_code_descriptions(spark, sf001).count()
+
+
+def test_seed_job_fails_on_cycle_without_writing(spark, tmp_out):
+    # A code tree with a loop, made up for the test.
+    rows = GOLDEN + [(10, 11, "x", True, 1), (11, 10, "y", True, 1)]
+    data_dir = f"{tmp_out}/tables"
+    codes(spark, rows).write.parquet(f"{data_dir}/tariff_codes.parquet")
+    spark.createDataFrame([(3, "old")], "code_id long, description string").write.parquet(f"{data_dir}/code_docs.parquet")
+    with pytest.raises(taxonomy.TreeCycleError):
+        jobs.run_seed(spark, data_dir, f"{tmp_out}/store")
+    assert VersionedStore(spark, f"{tmp_out}/store").latest() is None
