@@ -68,3 +68,18 @@ def test_fold_stream_in_batches_and_replay(spark, sf001, tmp_out):
     before = store.latest()
     feedback_fold.fold_batch(store, spark.read.parquet(f"{landing}/queue-2.parquet"), 2)
     assert store.latest() == before
+
+
+def test_hourly_counts_stream_equals_batch(spark, sf001, tmp_out):
+    from tessera.streaming import hourly
+
+    src = f"{sf001}/play_signals.parquet"
+    landing, events = f"{tmp_out}/in", f"{tmp_out}/events"
+    land(src, landing, "signals", 3, 0, 2)
+    plays.run_event_stream(spark, landing, events, f"{tmp_out}/ev-ckpt", file_glob="signals-*.parquet").awaitTermination()
+    hourly.run_hourly_counts_stream(spark, events, f"{tmp_out}/counts", f"{tmp_out}/c-ckpt").awaitTermination()
+    land(src, landing, "signals", 3, 2, 3)
+    plays.run_event_stream(spark, landing, events, f"{tmp_out}/ev-ckpt", file_glob="signals-*.parquet").awaitTermination()
+    hourly.run_hourly_counts_stream(spark, events, f"{tmp_out}/counts", f"{tmp_out}/c-ckpt").awaitTermination()
+    got = VersionedStore(spark, f"{tmp_out}/counts").read("counts")
+    assert same_rows(got, usage.hourly_play_counts(spark, sf001))
