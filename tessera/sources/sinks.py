@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -26,12 +27,17 @@ def path_exists(spark, path: str) -> bool:
 def append_new_rows(spark, df: DataFrame, path: str, key: list[str], partition_col: str) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
-    Only the partitions that ``df`` touches are read back, so a rerun or a
-    resumed run adds nothing twice and costs a pruned scan, not a full one.
+    Only the partitions that ``df`` touches are read back (their values, one
+    per day, are listed first so the scan is pruned statically), so a rerun or
+    a resumed run adds nothing twice and costs a pruned scan, not a full one.
     """
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path)
-        touched = df.select(partition_col).distinct()
-        known = existing.join(touched, partition_col, "left_semi").select(*key)
-        df = df.join(known, key, "left_anti")
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    cached = df.persist()
+    try:
+        new_rows = cached
+        if path_exists(spark, path):
+            touched = [r[0] for r in cached.select(partition_col).distinct().collect()]
+            existing = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
+            new_rows = cached.join(existing.select(*key), key, "left_anti")
+        new_rows.write.mode("append").partitionBy(partition_col).parquet(path)
+    finally:
+        cached.unpersist()
