@@ -18,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.integrity import check_rows, find_orphans
 from tessera.operators.ordering import kth_smallest, number_rows
 
 # Width of the id ranges joined in parallel before the per-code join.
@@ -170,7 +171,7 @@ def feedback_without_docs(queue: DataFrame, docs: DataFrame) -> DataFrame:
 
 def queue_orphans(queue: DataFrame, codes: DataFrame) -> DataFrame:
     """Queue rows whose code is not in the code tree (NULL codes included)."""
-    return queue.join(codes.select("code_id"), "code_id", "left_anti").select("id", "code_id", "description")
+    return find_orphans(queue, codes, "code_id").select("id", "code_id", "description")
 
 
 def validate_queue(queue: DataFrame, codes: DataFrame) -> DataFrame:
@@ -193,25 +194,6 @@ def validate_queue(queue: DataFrame, codes: DataFrame) -> DataFrame:
 
 def row_checks(queue: DataFrame, docs: DataFrame) -> DataFrame:
     """Key, NULL and length violations of the queue and the document table."""
-
-    def duplicates(df, key, table):
-        return (
-            df.filter(F.col(key).isNotNull()).groupBy(key).count().filter(F.col("count") > 1)
-            .select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), F.lit("duplicate_key").alias("problem"))
-        )
-
-    def where(df, key, table, cond, problem):
-        return df.filter(cond).select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), F.lit(problem).alias("problem"))
-
-    parts = [
-        duplicates(queue, "id", "code_feedback"),
-        where(queue, "id", "code_feedback", F.col("id").isNull(), "null_key"),
-        where(queue, "id", "code_feedback", F.col("code_id").isNull(), "null_code"),
-        where(queue, "id", "code_feedback", F.char_length("description") > MAX_TEXT, "too_long"),
-        duplicates(docs, "code_id", "code_docs"),
-        where(docs, "code_id", "code_docs", F.col("code_id").isNull(), "null_key"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return check_rows(queue, "code_feedback", "id", ["id", "code_id"], {"description": MAX_TEXT}).unionByName(
+        check_rows(docs, "code_docs", "code_id", ["code_id"])
+    )

@@ -184,6 +184,17 @@ def branch_members(codes: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
     return members.withColumn("branch_size", F.count(F.lit(1)).over(Window.partitionBy("root_code_id")))
 
 
+def branch(codes: DataFrame, ancestors: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
+    """Every code below each of the given codes (a ``code_id`` column), with
+    depth (0 for a direct child), its taxable flag and the branch size."""
+    walk = walk or walk_tree(codes)
+    below = closure_from_walk(walk).join(
+        ancestors.select(F.col("code_id").alias("ancestor")).distinct(), "ancestor", "left_semi"
+    )
+    out = below.select(F.col("ancestor").alias("branch_code_id"), F.col("descendant").alias("code_id"), "depth", "is_taxable")
+    return out.withColumn("branch_size", F.count(F.lit(1)).over(Window.partitionBy("branch_code_id")))
+
+
 def tree_view(codes: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
     """One row per reachable code for a tree browser."""
     walk = walk or walk_tree(codes)
