@@ -57,7 +57,7 @@ def fold_accents(text: Column) -> Column:
     return F.regexp_replace(F.translate(text, matching, replacement), r"\p{M}+", "")
 
 
-def terms(text: Column) -> Column:
+def terms(text: Column, stop_words: tuple[str, ...] = STOP_WORDS) -> Column:
     """array<string> of the kept terms of ``text``, in order; empty for NULL."""
     pieces = F.split(F.lower(fold_accents(F.coalesce(text, F.lit("")))), r"[^\p{L}\p{Nd}]+")
     pieces = F.filter(pieces, lambda p: p != "")
@@ -67,7 +67,7 @@ def terms(text: Column) -> Column:
             (F.char_length(p) > 3) & p.endswith("s") & ~p.endswith("ss"), F.regexp_replace(p, "s$", "")
         ).otherwise(p),
     )
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
+    stop = F.array(*[F.lit(w) for w in stop_words])
     return F.filter(folded, lambda t: ~F.array_contains(stop, t))
 
 

@@ -135,18 +135,21 @@ def top_media(events: DataFrame, media_of_request: DataFrame, k: int = 10) -> Da
     )
 
 
-def pacing_ratio(mode: Column) -> Column:
-    return F.when(mode.endswith("radio"), F.lit(RADIO_RATIO)).when(mode == "sample", F.lit(SAMPLE_RATIO)).otherwise(F.lit(OTHER_RATIO))
+def pacing_ratio(mode: Column, ratios: tuple[float, float, float] = (RADIO_RATIO, SAMPLE_RATIO, OTHER_RATIO)) -> Column:
+    """Rate ratio of a stream mode: (radio, sample, other)."""
+    radio, sample, other = ratios
+    return F.when(mode.endswith("radio"), F.lit(radio)).when(mode == "sample", F.lit(sample)).otherwise(F.lit(other))
 
 
-def audit_rate(chunks: DataFrame) -> DataFrame:
+def audit_rate(chunks: DataFrame, ratios: tuple[float, float, float] = (RADIO_RATIO, SAMPLE_RATIO, OTHER_RATIO)) -> DataFrame:
     """Per logged chunk: bytes sent so far, bits ahead of the paced rate and
-    the pause that called for."""
+    the pause that called for. ``ratios`` are the (radio, sample, other) rate
+    ratios."""
     w = Window.partitionBy("request_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     sent = F.sum("bytes").over(w)
     with_sent = chunks.select("request_id", "seq", "elapsed_ms", "bit_rate", "mode", "bytes", sent.alias("sent_bytes"))
-    rate = F.col("bit_rate") * pacing_ratio(F.col("mode"))
-    ahead = F.col("sent_bytes").cast("double") * 8 - F.col("elapsed_ms").cast("double") * F.col("bit_rate") * pacing_ratio(F.col("mode"))
+    rate = F.col("bit_rate") * pacing_ratio(F.col("mode"), ratios)
+    ahead = F.col("sent_bytes").cast("double") * 8 - F.col("elapsed_ms").cast("double") * F.col("bit_rate") * pacing_ratio(F.col("mode"), ratios)
     audited = with_sent.select("*", ahead.alias("ahead_bits"))
     return audited.select(
         "request_id", "seq", F.col("sent_bytes").cast("long").alias("sent_bytes"), "ahead_bits",

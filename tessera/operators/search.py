@@ -16,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import terms
+from tessera.functions.text import STOP_WORDS, terms
 
 K1, B = 1.2, 0.75
 # Largest weight table broadcast to the query side (about 40 bytes a row).
 BROADCAST_WEIGHT_ROWS = 5_000_000
 
 
-def analyze(docs: DataFrame) -> DataFrame:
+def analyze(docs: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
     """(code_id, pos, term): kept term occurrences, pos 1-based per document."""
-    return docs.select("code_id", F.posexplode(terms(F.col("description"))).alias("pos", "term")).select(
+    return docs.select("code_id", F.posexplode(terms(F.col("description"), stop_words)).alias("pos", "term")).select(
         "code_id", (F.col("pos") + 1).cast("int").alias("pos"), "term"
     )
 

@@ -68,12 +68,19 @@ class TreeWalk:
         return self.visited.filter(F.col("level").isNotNull())
 
 
-def walk_tree(codes: DataFrame) -> TreeWalk:
-    """Walk the whole tree from its top codes, one level per join."""
+def walk_tree(codes: DataFrame, marker: int | None = None, include_root: bool = False) -> TreeWalk:
+    """Walk the whole tree from its top codes, one level per join.
+
+    ``marker`` overrides the root marker (default: the smallest parent_id).
+    With ``include_root`` a root's path is its own description after one
+    space instead of ''.
+    """
     checkpoint_dir(codes.sparkSession)
     codes = codes.select("code_id", "parent_id", "description", "is_taxable", "system_id")
     stats = codes.agg(F.min("parent_id").alias("marker"), F.count(F.lit(1)).alias("n")).first()
-    marker, n_codes = stats["marker"], stats["n"]
+    marker, n_codes = (stats["marker"] if marker is None else marker), stats["n"]
+    root_path = F.concat(F.lit(" "), F.col("description")) if include_root else F.lit("")
+    child_root_path = F.concat(F.lit(" "), F.col("c_description")) if include_root else F.lit("")
     marker_lit = F.lit(marker).cast("long")
 
     ids = codes.select(F.col("code_id").alias("known_id"))
@@ -86,7 +93,7 @@ def walk_tree(codes: DataFrame) -> TreeWalk:
         "code_id", "parent_id", "description", "is_taxable", "system_id",
         F.array(F.col("parent_id")).alias("chain"),
         F.when(is_root, F.lit(1)).cast("int").alias("level"),
-        F.when(is_root, F.lit("")).alias("path"),
+        F.when(is_root, root_path).alias("path"),
         source.alias("source"),
     ).persist()
 
@@ -109,7 +116,7 @@ def walk_tree(codes: DataFrame) -> TreeWalk:
             F.col("c_system_id").alias("system_id"),
             F.concat(F.col("chain"), F.array(F.col("code_id"))).alias("chain"),
             F.when(child_is_root, F.lit(1)).when(F.col("level").isNotNull(), F.col("level") + 1).cast("int").alias("level"),
-            F.when(child_is_root, F.lit(""))
+            F.when(child_is_root, child_root_path)
             .when(F.col("level").isNotNull(), F.concat(F.col("path"), F.lit(" "), F.col("c_description")))
             .alias("path"),
             "source",
@@ -162,9 +169,10 @@ def subtree_sizes(codes: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
     )
 
 
-def path_descriptions(codes: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
-    """Inherited description of every reachable code (roots give '')."""
-    walk = walk or walk_tree(codes)
+def path_descriptions(codes: DataFrame, walk: TreeWalk | None = None, include_root: bool = False) -> DataFrame:
+    """Inherited description of every reachable code (roots give '', or their
+    own text with ``include_root``)."""
+    walk = walk or walk_tree(codes, include_root=include_root)
     walk.require_acyclic()
     return walk.reachable.select(
         "code_id", F.lit(walk.marker).cast("long").alias("root_parent_id"), "is_taxable",

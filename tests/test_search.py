@@ -144,3 +144,10 @@ def test_unmatched_search_terms(spark, request, which):
             want[t] += 1
     got = {r.term: r.searches for r in jobs.unmatched_search_terms(spark, data_dir).collect()}
     assert got == dict(want)
+
+
+def test_custom_stop_words(spark):
+    # Text made up for the test.
+    df = spark.createDataFrame([(1, "the red cows of beef")], "code_id long, description string")
+    got = [r.term for r in jobs.search.analyze(df, stop_words=("red",)).orderBy("pos").collect()]
+    assert got == ["the", "cow", "of", "beef"]

@@ -118,3 +118,11 @@ def test_seed_job_fails_on_cycle_without_writing(spark, tmp_out):
     with pytest.raises(taxonomy.TreeCycleError):
         jobs.run_seed(spark, data_dir, f"{tmp_out}/store")
     assert VersionedStore(spark, f"{tmp_out}/store").latest() is None
+
+
+def test_path_options(spark):
+    tree = codes(spark)
+    with_root = {r.code_id: r.description for r in taxonomy.path_descriptions(tree, include_root=True).collect()}
+    assert with_root[1] == " Animals" and with_root[3] == " Animals Bovine cows" and with_root[7] == " Misc"
+    under_one = taxonomy.walk_tree(tree, marker=1).reachable.collect()
+    assert sorted(r.code_id for r in under_one if r.level == 1) == [2, 5]
