@@ -75,13 +75,20 @@ def rounded_amount(price: str, seat_days: str, days_in_month: str) -> Column:
     )
 
 
-def monthly_charge(subscriptions: DataFrame, seats: DataFrame, first_month: str, last_month: str) -> DataFrame:
+def monthly_charge(subscriptions: DataFrame, seats: DataFrame, first_month: str, last_month: str,
+                   customers: DataFrame | None = None) -> DataFrame:
     """One bill per (subscription, month) for every month in the range.
 
     Seat days are summed per (customer, month) first, so the join with
     subscriptions sees one row per customer-month, not one per seat; a customer
-    owning a large share of seats costs no more than any other.
+    owning a large share of seats costs no more than any other. ``customers``
+    (a ``customer_id`` column) limits the bills to those customers, for
+    re-billing a few accounts.
     """
+    if customers is not None:
+        wanted = customers.select("customer_id").distinct()
+        subscriptions = subscriptions.join(wanted, "customer_id", "left_semi")
+        seats = seats.join(wanted, "customer_id", "left_semi")
     usage = (
         seat_active_days(seats, first_month, last_month)
         .groupBy("customer_id", "month")

@@ -92,10 +92,12 @@ def redeem(tokens: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def payable_plays(events: DataFrame) -> DataFrame:
-    """Radio end events per UTC day and mode: payable and free plays."""
+def payable_plays(events: DataFrame, by: tuple[str, ...] = ("play_date", "mode")) -> DataFrame:
+    """Radio end events grouped by ``by`` (columns of the events, or
+    play_date, the UTC day): payable and free plays."""
     ends = events.filter(F.col("mode").isin(*RADIO_MODES) & F.col("elapsed_ms").isNotNull())
-    return ends.groupBy(utc_date(F.col("event_ts")).alias("play_date"), "mode").agg(
+    ends = ends.withColumn("play_date", utc_date(F.col("event_ts")))
+    return ends.groupBy(*by).agg(
         F.count_if(F.col("event_tag").endswith("_complete")).alias("payable"),
         F.count_if(F.col("event_tag").endswith("_incomplete")).alias("free"),
     )

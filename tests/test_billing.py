@@ -90,3 +90,12 @@ def test_run_monthly_billing_replaces_month(spark, sf001, tmp_out):
     jobs.run_monthly_billing(spark, sf001, bills, problems, "2024-02", "2024-02")
     assert spark.read.parquet(bills).count() == first
     assert spark.read.parquet(problems).count() == jobs.seat_validation(spark, sf001).count()
+
+
+def test_billing_limited_to_given_customers(spark, sf001):
+    subs = spark.read.parquet(f"{sf001}/subscriptions.parquet")
+    seats = spark.read.parquet(f"{sf001}/seats.parquet")
+    some = subs.select("customer_id").distinct().orderBy("customer_id").limit(5)
+    part = billing.monthly_charge(subs, seats, "2024-01", "2024-06", customers=some)
+    whole = billing.monthly_charge(subs, seats, "2024-01", "2024-06").join(some, "customer_id", "left_semi")
+    assert sorted(map(tuple, part.collect())) == sorted(map(tuple, whole.select(*part.columns).collect()))
