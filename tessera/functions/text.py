@@ -9,7 +9,8 @@ Spark has no Unicode normalization function, so accent folding is a single
 ``translate`` whose table is derived at import time from the NFD rule in
 ``unicodedata``: every precomposed character maps to its base letter. Marks
 already written separately are removed with a regular expression. Hangul
-syllables, whose NFD is several letters, are left composed.
+syllables, the only characters whose NFD is several letters, are decomposed
+arithmetically, and only in texts that contain them.
 """
 
 from __future__ import annotations
@@ -51,9 +52,46 @@ def accent_fold_table() -> tuple[str, str]:
     return "".join(mapped_from + removed), "".join(mapped_to)
 
 
+# Hangul syllables and the jamo they decompose into (Unicode's algorithmic rule).
+HANGUL_FIRST, HANGUL_LAST = 0xAC00, 0xD7A3
+LEADING_FIRST, VOWEL_FIRST, TRAILING_BASE = 0x1100, 0x1161, 0x11A7
+VOWELS_TIMES_TRAILING, TRAILING_COUNT = 588, 28
+
+
+def _utf32_hex(cp: Column) -> Column:
+    return F.lpad(F.hex(cp), 8, "0")
+
+
+def decompose_hangul(text: Column) -> Column:
+    """Replace each Hangul syllable by its leading, vowel and (if any)
+    trailing jamo. The text is handled as UTF-32, four bytes per code point."""
+    hexed = F.hex(F.encode(text, "UTF-32"))
+    points = F.transform(
+        F.sequence(F.lit(0), (F.length(hexed) / 8).cast("int") - 1),
+        lambda i: F.conv(F.substr(hexed, i * 8 + 1, F.lit(8)), 16, 10).cast("int"),
+    )
+
+    def jamo(cp):
+        index = cp - HANGUL_FIRST
+        leading = F.lit(LEADING_FIRST) + F.floor(index / VOWELS_TIMES_TRAILING)
+        vowel = F.lit(VOWEL_FIRST) + F.floor((index % VOWELS_TIMES_TRAILING) / TRAILING_COUNT)
+        trailing = index % TRAILING_COUNT
+        return F.when(
+            (cp >= HANGUL_FIRST) & (cp <= HANGUL_LAST),
+            F.concat(
+                _utf32_hex(leading), _utf32_hex(vowel),
+                F.when(trailing > 0, _utf32_hex(F.lit(TRAILING_BASE) + trailing)).otherwise(F.lit("")),
+            ),
+        ).otherwise(_utf32_hex(cp))
+
+    return F.decode(F.unhex(F.array_join(F.transform(points, jamo), "")), "UTF-32")
+
+
 def fold_accents(text: Column) -> Column:
-    """NFD with combining marks dropped, for all but Hangul syllables."""
+    """NFD with combining marks dropped."""
     matching, replacement = accent_fold_table()
+    has_hangul = text.rlike(f"[\\x{{{HANGUL_FIRST:X}}}-\\x{{{HANGUL_LAST:X}}}]")
+    text = F.when(has_hangul, decompose_hangul(text)).otherwise(text)
     return F.regexp_replace(F.translate(text, matching, replacement), r"\p{M}+", "")
 
 

@@ -151,3 +151,13 @@ def test_custom_stop_words(spark):
     df = spark.createDataFrame([(1, "the red cows of beef")], "code_id long, description string")
     got = [r.term for r in jobs.search.analyze(df, stop_words=("red",)).orderBy("pos").collect()]
     assert got == ["the", "cow", "of", "beef"]
+
+
+def test_hangul_and_emoji_fold_like_nfd(spark):
+    # Mixed-script texts made up for the test.
+    texts = ["한국어 검색 Café", "김치찌개 😀 résumé", "ㄱ 가각 힣", "plain words only"]
+    df = spark.createDataFrame(list(enumerate(texts)), "code_id long, description string")
+    got = {}
+    for r in jobs.search.analyze(df).orderBy("code_id", "pos").collect():
+        got.setdefault(r.code_id, []).append(r.term)
+    assert got == {i: reference_terms(t) for i, t in enumerate(texts) if reference_terms(t)}
