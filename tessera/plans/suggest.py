@@ -20,3 +20,12 @@ def run_train_model(spark: SparkSession, data_dir: str, model_path: str) -> None
     """Write the model, range-partitioned and sorted by term for lookups."""
     model = code_suggestion_model(spark, data_dir)
     model.repartitionByRange("term").sortWithinPartitions("term").write.mode("overwrite").parquet(model_path)
+
+
+def search_code_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every logged search text, the ``k`` codes the model suggests."""
+    from pyspark.sql import functions as F
+
+    model = code_suggestion_model(spark, data_dir)
+    texts = load(spark, data_dir, "code_searches").select(F.col("query_id").alias("text_id"), F.col("query_text").alias("text"))
+    return suggest.suggest(model, texts, k).withColumnRenamed("text_id", "query_id")

@@ -60,3 +60,43 @@ def test_model_probabilities_sum_to_one(spark):
     texts = spark.createDataFrame([(10, "a red thing"), (11, "goat"), (12, "zzz")], "text_id long, text string")
     got = {r.text_id: r.code_id for r in suggest.suggest(model, texts).collect()}
     assert got == {10: 1, 11: 2}
+
+
+def test_search_suggestions_match_brute_force(spark, sf001):
+    import math
+
+    from tessera.plans.suggest import search_code_suggestions
+    from tests.test_search import reference_terms
+
+    known = {r.code_id for r in load(spark, sf001, "tariff_codes").collect()}
+    examples = [(r.code_id, r.description) for r in load(spark, sf001, "code_feedback").collect()]
+    examples += [(r.code_id, r.description) for r in load(spark, sf001, "code_docs").collect()]
+    examples = [(c, t) for c, t in examples if c in known and t is not None]
+    counts, totals, n_examples = {}, Counter(), Counter()
+    for code, text in examples:
+        n_examples[code] += 1
+        for term in reference_terms(text):
+            counts[(code, term)] = counts.get((code, term), 0) + 1
+            totals[code] += 1
+    vocab = len({t for _, t in counts})
+    by_term = {}
+    for (code, term), n in counts.items():
+        by_term.setdefault(term, []).append((code, n))
+    want = {}
+    for q in load(spark, sf001, "code_searches").collect():
+        words = reference_terms(q.query_text)
+        scores = {}
+        for term in words:
+            for code, n in by_term.get(term, []):
+                scores.setdefault(code, 0.0)
+                scores[code] += math.log((n + 1) / (totals[code] + vocab)) - math.log(1 / (totals[code] + vocab))
+        for code in scores:
+            scores[code] += math.log(n_examples[code] / len(examples)) + len(words) * math.log(1 / (totals[code] + vocab))
+        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        for pos, (code, score) in enumerate(ranked, start=1):
+            want[(q.query_id, pos)] = (code, score)
+    got = {(r.query_id, r.rank_pos): (r.code_id, r.score) for r in search_code_suggestions(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for key, (code, score) in got.items():
+        assert abs(score - want[key][1]) < 1e-6
+        assert code == want[key][0] or abs(score - want[key][1]) < 1e-9
