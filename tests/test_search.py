@@ -161,3 +161,35 @@ def test_hangul_and_emoji_fold_like_nfd(spark):
     for r in jobs.search.analyze(df).orderBy("code_id", "pos").collect():
         got.setdefault(r.code_id, []).append(r.term)
     assert got == {i: reference_terms(t) for i, t in enumerate(texts) if reference_terms(t)}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_lengths_and_idf_match_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    docs = load(spark, data_dir, "code_docs").collect()
+    terms = {d.code_id: reference_terms(d.description) for d in docs}
+    n = len(docs)
+    avg = sum(len(t) for t in terms.values()) / n
+    for r in jobs.document_lengths(spark, data_dir).collect():
+        assert (r.dl, r.n_docs) == (len(terms[r.code_id]), n) and abs(r.avg_dl - avg) < 1e-9
+    df = Counter(t for ts in terms.values() for t in set(ts))
+    got = {r.term: (r.df, r.idf) for r in jobs.term_document_frequency(spark, data_dir).collect()}
+    assert set(got) == set(df)
+    for term, (count, value) in got.items():
+        assert count == df[term] and abs(value - math.log(1 + (n - count + 0.5) / (count + 0.5))) < 1e-12
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_search_codes_filter_after_cut(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    ranked = {(r.query_id, r.rank_pos): r for r in jobs.freetext_rank(spark, data_dir).collect()}
+    systems = {c.code_id: c.system_id for c in load(spark, data_dir, "tariff_codes").collect()}
+    texts = {d.code_id: d.description for d in load(spark, data_dir, "code_docs").collect()}
+    wanted = {q.query_id: q.system_id for q in load(spark, data_dir, "code_searches").collect()}
+    want = {
+        key: (h.code_id, texts[h.code_id], systems[h.code_id], h.score)
+        for key, h in ranked.items()
+        if h.code_id in systems and (wanted[key[0]] is None or systems[h.code_id] == wanted[key[0]])
+    }
+    got = {(r.query_id, r.rank_pos): (r.code_id, r.description, r.system_id, r.score) for r in jobs.search_codes(spark, data_dir).collect()}
+    assert got == want
