@@ -34,12 +34,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: str, admitted_path: str,
                          errors_path: str, checkpoint: str, file_glob: str | None = None,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None, lateness: str = LATENESS):
+    """Admit the request files landing in ``requests_folder`` against the
+    grants, tokens and files in ``data_dir``; rows arrive at most
+    ``lateness`` behind the latest ts seen."""
     grants = load(spark, data_dir, "media_grants")
     tokens = load(spark, data_dir, "download_tokens")
     lengths = load(spark, data_dir, "media_files").select("media_id", "length")
     stream = read_stream(spark, requests_folder, "media_requests", file_glob, max_files_per_trigger)
-    unique = stream.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    unique = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
     authorized = requests.authorize(requests.route(unique), grants, tokens)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -45,12 +45,13 @@ def _merge(store: VersionedStore, updates: DataFrame, batch_id: int) -> None:
         updates.unpersist()
 
 
-def run_hourly_counts_stream(spark: SparkSession, events_folder: str, counts_root: str, checkpoint: str):
+def run_hourly_counts_stream(spark: SparkSession, events_folder: str, counts_root: str, checkpoint: str,
+                             lateness: str = LATENESS):
     """Count events per hour and mode from the event log folder."""
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(events_folder)
     tag = F.col("event_tag")
     counts = (
-        events.withWatermark("event_ts", LATENESS)
+        events.withWatermark("event_ts", lateness)
         .groupBy(F.window("event_ts", "1 hour").alias("w"), "mode")
         .agg(
             F.count_if(tag.endswith("_start")).alias("starts"),

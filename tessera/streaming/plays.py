@@ -25,8 +25,11 @@ LATENESS = "4 hours"
 LONGEST_PLAY = "1 hour"
 
 
-def stream_events(signals: DataFrame, downloads: bool = True) -> DataFrame:
-    marked = signals.withWatermark("ts", LATENESS)
+def stream_events(signals: DataFrame, downloads: bool = True, lateness: str = LATENESS,
+                  longest_play: str = LONGEST_PLAY) -> DataFrame:
+    """Usage events of a signal stream whose rows arrive at most ``lateness``
+    behind the latest ts seen, for plays at most ``longest_play`` long."""
+    marked = signals.withWatermark("ts", lateness)
     is_start = F.col("kind") == "start"
     # Events that need one signal: one de-duplication over all signals.
     unique = marked.dropDuplicatesWithinWatermark(["request_id", "kind"])
@@ -42,7 +45,7 @@ def stream_events(signals: DataFrame, downloads: bool = True) -> DataFrame:
     s = marked.filter(is_start).select(F.col("request_id").alias("s_id"), F.col("mode").alias("s_mode"), F.col("ts").alias("s_ts"))
     e = marked.filter(~is_start).select(F.col("request_id").alias("e_id"), F.col("ts").alias("e_ts"), F.col("outcome").alias("e_outcome"))
     paired = s.join(
-        e, F.expr(f"s_id = e_id AND e_ts >= s_ts AND e_ts <= s_ts + INTERVAL {LONGEST_PLAY}")
+        e, F.expr(f"s_id = e_id AND e_ts >= s_ts AND e_ts <= s_ts + INTERVAL {longest_play}")
     ).select(
         F.col("s_id").alias("request_id"), F.col("s_mode").alias("mode"),
         # Recomputed so that only the end time carries the watermark.
@@ -55,10 +58,13 @@ def stream_events(signals: DataFrame, downloads: bool = True) -> DataFrame:
 
 
 def run_event_stream(spark: SparkSession, signals_folder: str, events_path: str, checkpoint: str,
-                     downloads: bool = True, file_glob: str | None = None, max_files_per_trigger: int | None = None):
+                     downloads: bool = True, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                     lateness: str = LATENESS, longest_play: str = LONGEST_PLAY):
+    """Append usage events from the signal files in ``signals_folder`` to the
+    event log at ``events_path``, partitioned by event_date."""
     signals = read_stream(spark, signals_folder, "play_signals", file_glob, max_files_per_trigger)
     return (
-        stream_events(signals, downloads).repartition("event_date").writeStream.format("parquet")
+        stream_events(signals, downloads, lateness, longest_play).repartition("event_date").writeStream.format("parquet")
         .option("path", events_path).option("checkpointLocation", checkpoint)
         .partitionBy("event_date").outputMode("append")
         .trigger(availableNow=True).start()
