@@ -83,3 +83,46 @@ def test_hourly_counts_stream_equals_batch(spark, sf001, tmp_out):
     hourly.run_hourly_counts_stream(spark, events, f"{tmp_out}/counts", f"{tmp_out}/c-ckpt").awaitTermination()
     got = VersionedStore(spark, f"{tmp_out}/counts").read("counts")
     assert same_rows(got, usage.hourly_play_counts(spark, sf001))
+
+
+def test_late_rows_and_copies_across_batches(spark, tmp_out):
+    import datetime as dt
+
+    # Delivery signals made up for the test, landing in three files.
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def at(minutes, seconds=0):
+        return t0 + dt.timedelta(minutes=minutes, seconds=seconds)
+
+    schema = "request_id long, mode string, kind string, ts timestamp, outcome string, token_id long"
+    files = [
+        [(1, "artist_radio", "start", at(0), None, None), (2, "lib", "start", at(10), None, None),
+         (5, "download", "start", at(11), None, 7)],
+        [(3, "artist_radio", "start", at(180), None, None), (1, "artist_radio", "end", at(40), "eof", None),
+         (2, "lib", "start", at(10), None, None), (5, "download", "end", at(15), "eof", 7)],
+        [(4, "sample_link", "start", at(240), None, None), (2, "lib", "end", at(20), "disconnect", None),
+         (3, "artist_radio", "end", at(180, 20), "disconnect", None), (1, "artist_radio", "end", at(40), "eof", None)],
+    ]
+    import pyarrow as pa
+
+    arrow_schema = pa.schema([("request_id", pa.int64()), ("mode", pa.string()), ("kind", pa.string()),
+                              ("ts", pa.timestamp("us", tz="UTC")), ("outcome", pa.string()), ("token_id", pa.int64())])
+    landing = f"{tmp_out}/in"
+    os.makedirs(landing)
+    for i, rows in enumerate(files):
+        pq.write_table(pa.Table.from_pylist([dict(zip(arrow_schema.names, r)) for r in rows], schema=arrow_schema),
+                       f"{landing}/signals-{i}.parquet")
+        time.sleep(0.05)
+    out = f"{tmp_out}/events"
+    plays.run_event_stream(spark, landing, out, f"{tmp_out}/ckpt", file_glob="signals-*.parquet",
+                           max_files_per_trigger=1).awaitTermination()
+    from tessera.operators import delivery
+
+    every = spark.read.schema(schema).parquet(*[f"{landing}/signals-{i}.parquet" for i in range(3)])
+    batch = delivery.with_event_date(delivery.events_from_pairs(delivery.pair_signals(every)))
+    got = spark.read.parquet(out)
+    assert same_rows(got, batch)
+    assert sorted((r.request_id, r.event_tag) for r in got.collect()) == [
+        (1, "artist_radio_complete"), (1, "artist_radio_start"), (2, "lib_complete"), (2, "lib_start"),
+        (3, "artist_radio_incomplete"), (3, "artist_radio_start"), (4, "sample_link"),
+        (5, "download_complete"), (5, "download_start")]
