@@ -29,13 +29,15 @@ def training_texts(feedback: DataFrame, docs: DataFrame, codes: DataFrame) -> Da
 
 def train(examples: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Model rows (code_id, term, term_count, log_prob, log_prior, unseen_log_prob)."""
-    tokenized = examples.select("code_id", terms(F.col("text")).alias("t"))
-    per_code = tokenized.groupBy("code_id").agg(
-        F.count(F.lit(1)).alias("examples"), F.sum(F.size("t")).cast("long").alias("total")
-    )
-    counts = tokenized.select("code_id", F.explode("t").alias("term")).groupBy("code_id", "term").agg(
+    counts = examples.select("code_id", F.explode(terms(F.col("text"))).alias("term")).groupBy("code_id", "term").agg(
         F.count(F.lit(1)).alias("term_count")
     )
+    # Text is analyzed once: per-code totals come from the term counts, and
+    # example counts need no analysis.
+    totals = counts.groupBy("code_id").agg(F.sum("term_count").cast("long").alias("total"))
+    per_code = examples.groupBy("code_id").agg(F.count(F.lit(1)).alias("examples")).join(totals, "code_id", "left").select(
+        "code_id", "examples", F.coalesce("total", F.lit(0)).alias("total")
+    )
     vocabulary = counts.select("term").distinct().agg(F.count(F.lit(1))).scalar()
     all_examples = per_code.agg(F.sum("examples")).scalar()
     denominator = F.col("total") + F.lit(smoothing) * vocabulary
