@@ -2,7 +2,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from tessera.plans import feedback, media, usage
 from tessera.sources.store import VersionedStore
