@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import terms
 
 SMOOTHING = 1.0
+# Largest model broadcast to the texts being scored (about 40 bytes a row).
+BROADCAST_MODEL_ROWS = 5_000_000
 
 
 def training_texts(feedback: DataFrame, docs: DataFrame, codes: DataFrame) -> DataFrame:
@@ -54,13 +56,22 @@ def train(examples: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     )
 
 
-def suggest(model: DataFrame, texts: DataFrame, k: int = 1) -> DataFrame:
+def suggest(model: DataFrame, texts: DataFrame, k: int = 1, broadcast_rows: int = BROADCAST_MODEL_ROWS) -> DataFrame:
     """Best ``k`` codes per (text_id, text): text_id, rank_pos, code_id, score.
-    Texts without a known term get no suggestion."""
+    Texts without a known term get no suggestion.
+
+    Every code sharing a term with a text is scored. Text terms are
+    hash-partitioned by text_id once and the model is broadcast when its
+    counted size allows, so the candidates, their sums and the top-k stay in
+    the text's partition; beyond the limit the model is shuffled by term.
+    """
+    model = model.select("term", "code_id", "log_prob", "log_prior", "unseen_log_prob").persist()
+    rows = model.count()
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     occurrences = texts.select("text_id", terms(F.col("text")).alias("t")).select(
         "text_id", F.size("t").alias("n_terms"), F.explode("t").alias("term")
-    )
-    hits = occurrences.join(model, "term")
+    ).repartition(parts, "text_id")
+    hits = occurrences.join(F.broadcast(model) if rows <= broadcast_rows else model, "term")
     scored = hits.groupBy("text_id", "code_id").agg(
         (F.first("log_prior") + F.first("n_terms") * F.first("unseen_log_prob")
          + F.sum(F.col("log_prob") - F.col("unseen_log_prob"))).alias("score")
