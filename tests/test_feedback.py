@@ -106,3 +106,33 @@ def test_fold_failure_commits_nothing(spark, sf001, tmp_out):
     with pytest.raises(Exception):
         jobs.fold_once(store, queue=broken, cutoff=1)
     assert store.latest() == 1
+
+
+def test_weekly_fold_retries_once(spark, sf001, tmp_out, monkeypatch):
+    real = jobs.fold_once
+    calls = []
+
+    def flaky(store, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("first attempt fails")
+        return real(store, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "fold_once", flaky)
+    root = f"{tmp_out}/store"
+    final = jobs.run_weekly_fold(spark, sf001, root)
+    store = VersionedStore(spark, root)
+    assert len(calls) == 2 and final == store.latest() == 3
+    assert store.meta(final)["indexed"] == 2 and store.read("queue").count() == 0
+
+
+def test_weekly_fold_gives_up_after_the_retry(spark, sf001, tmp_out, monkeypatch):
+    def broken(store, *args, **kwargs):
+        raise RuntimeError("always fails")
+
+    monkeypatch.setattr(jobs, "fold_once", broken)
+    root = f"{tmp_out}/store"
+    with pytest.raises(RuntimeError):
+        jobs.run_weekly_fold(spark, sf001, root)
+    store = VersionedStore(spark, root)
+    assert store.latest() == 1 and not store.meta().get("indexed")
