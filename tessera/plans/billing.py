@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import billing
-from tessera.sources.sinks import write_partitions
+from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
 # The billed months when a caller names none.
@@ -49,17 +49,20 @@ def seat_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_billing(
-    spark: SparkSession, data_dir: str, bills_path: str, problems_path: str,
+    spark: SparkSession, data_dir: str, store_root: str,
     first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH,
-) -> None:
-    """Write the bills partitioned by month and the seat problem report.
+) -> int:
+    """Commit the bills, partitioned by month, and the seat problem report as
+    one new version of the billing store; returns the version.
 
-    Only the billed months' partitions are replaced, so rerunning a month
-    replaces its bills and leaves other months alone.
+    Only the billed months are replaced, so rerunning a month replaces its
+    bills and leaves other months alone. Earlier files are never removed.
     """
-    seat_validation(spark, data_dir).write.mode("overwrite").parquet(problems_path)
     bills = monthly_charge(spark, data_dir, first_month, last_month)
-    write_partitions(bills.repartition("month"), bills_path, "month")
+    return VersionedStore(spark, store_root).commit(
+        replace={"seat_problems": seat_validation(spark, data_dir)},
+        replace_partitions={"bills": (bills.repartition("month"), "month")},
+    )
 
 
 def customer_monthly_invoice(spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:

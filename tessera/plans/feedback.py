@@ -89,13 +89,15 @@ def ingest_code_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.filter(F.col("reason").isNull()).drop("reason")
 
 
-def run_ingest(spark: SparkSession, data_dir: str, queue_path: str, quarantine_path: str) -> None:
-    """Write valid queue rows as the queue table and invalid ones, with their
-    reason, to the quarantine. Rows are checked once and split from one
-    checkpoint, so both outputs come from the same read."""
+def run_ingest(spark: SparkSession, data_dir: str, store_root: str) -> int:
+    """Commit valid queue rows as the queue table and invalid ones, with their
+    reason, as the quarantine, in one version of the store. Rows are checked
+    once and split from one checkpoint, so both come from the same read."""
     checked = feedback.validate_queue(_queue(spark, data_dir), load(spark, data_dir, "tariff_codes")).checkpoint()
-    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(queue_path)
-    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    return VersionedStore(spark, store_root).commit(replace={
+        "queue": checked.filter(F.col("reason").isNull()).drop("reason"),
+        "quarantine": checked.filter(F.col("reason").isNotNull()),
+    })
 
 
 def _empty_archive(spark):

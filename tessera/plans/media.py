@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
 from tessera.operators import media, requests
-from tessera.sources.sinks import write_partitions
+from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
 
@@ -58,14 +58,17 @@ def media_request_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.admissions(authorized_requests(spark, data_dir), load(spark, data_dir, "media_files").select("media_id", "length"))
 
 
-def run_request_admission(spark: SparkSession, data_dir: str, admitted_path: str, errors_path: str) -> None:
-    """Daily job: write admitted responses partitioned by request date and the
-    error log; rerunning a date replaces that date's partitions."""
+def run_request_admission(spark: SparkSession, data_dir: str, store_root: str) -> int:
+    """Daily job: commit admitted responses and the error log, both
+    partitioned by request date, as one new version of the admission store;
+    rerunning a date replaces that date. Returns the version."""
     authorized = authorized_requests(spark, data_dir).checkpoint()
     lengths = load(spark, data_dir, "media_files").select("media_id", "length")
-    write_partitions(requests.admissions(authorized, lengths), admitted_path, "request_date")
     errors = requests.refusal_log(authorized).withColumn("request_date", utc_date(F.col("ts")))
-    write_partitions(errors, errors_path, "request_date")
+    return VersionedStore(spark, store_root).commit(replace_partitions={
+        "admitted": (requests.admissions(authorized, lengths).repartition("request_date"), "request_date"),
+        "errors": (errors.repartition("request_date"), "request_date"),
+    })
 
 
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

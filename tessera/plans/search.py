@@ -27,13 +27,14 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.postings(_docs(spark, data_dir)).select("term", "code_id", "tf")
 
 
-def run_build_index(spark: SparkSession, data_dir: str, postings_path: str, lengths_path: str) -> None:
-    """Write the postings, range-partitioned and sorted by term, and the
-    document lengths, as the search index."""
+def run_build_index(spark: SparkSession, data_dir: str, store_root: str) -> int:
+    """Commit the postings, range-partitioned and sorted by term, and the
+    document lengths as a new version of the search index store."""
+    from tessera.sources.store import VersionedStore
+
     docs = _docs(spark, data_dir)
-    post = search.postings(docs)
-    post.repartitionByRange("term").sortWithinPartitions("term", "code_id").write.mode("overwrite").parquet(postings_path)
-    search.document_lengths(docs).write.mode("overwrite").parquet(lengths_path)
+    post = search.postings(docs).repartitionByRange("term").sortWithinPartitions("term", "code_id")
+    return VersionedStore(spark, store_root).commit(replace={"postings": post, "doc_lengths": search.document_lengths(docs)})
 
 
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

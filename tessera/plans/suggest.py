@@ -16,10 +16,13 @@ def code_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest.train(examples)
 
 
-def run_train_model(spark: SparkSession, data_dir: str, model_path: str) -> None:
-    """Write the model, range-partitioned and sorted by term for lookups."""
-    model = code_suggestion_model(spark, data_dir)
-    model.repartitionByRange("term").sortWithinPartitions("term").write.mode("overwrite").parquet(model_path)
+def run_train_model(spark: SparkSession, data_dir: str, store_root: str) -> int:
+    """Commit the model, range-partitioned and sorted by term for lookups, as
+    a new version of the model store."""
+    from tessera.sources.store import VersionedStore
+
+    model = code_suggestion_model(spark, data_dir).repartitionByRange("term").sortWithinPartitions("term")
+    return VersionedStore(spark, store_root).commit(replace={"model": model})
 
 
 def search_code_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -51,10 +51,13 @@ def redeem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.redeem(load(spark, data_dir, "download_tokens"), download_events(spark, data_dir))
 
 
-def run_redeem_tokens(spark: SparkSession, data_dir: str, tokens_path: str) -> None:
-    """Write the updated token table."""
+def run_redeem_tokens(spark: SparkSession, data_dir: str, store_root: str) -> int:
+    """Commit the updated token table as a new version of the token store."""
+    from tessera.sources.store import VersionedStore
+
     redeemed = redeem_tokens(spark, data_dir)
-    redeemed.select("token_id", F.col("uses_after").alias("uses"), "max_uses").write.mode("overwrite").parquet(tokens_path)
+    tokens = redeemed.select("token_id", F.col("uses_after").alias("uses"), "max_uses")
+    return VersionedStore(spark, store_root).commit(replace={"tokens": tokens})
 
 
 def payable_plays(spark: SparkSession, data_dir: str) -> DataFrame:

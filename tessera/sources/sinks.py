@@ -1,4 +1,4 @@
-"""Writers: partition replacement and appends that skip rows already written."""
+"""Appends that skip rows already written."""
 
 from __future__ import annotations
 
@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def path_exists(spark, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,9 +4,11 @@ Jobs that change several tables together (documents, archive and queue in the
 feedback fold) write the changed tables into a new version folder and then
 write a commit marker holding the version's manifest: for every table, the
 folders that make it up. Unchanged tables point at older folders instead of
-being copied, and an append-only table gains one folder per commit. Readers
-take the newest committed manifest, so a failed run leaves nothing visible and
-the previous version stays intact. One writer at a time is assumed.
+being copied, and an append-only table gains one folder per commit. A table
+partitioned by a column can have some partition values replaced: the new
+folder holds them and older folders stop serving them. Readers take the newest
+committed manifest, so a failed run leaves nothing visible and the previous
+version stays intact. Nothing is ever deleted. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
@@ -64,12 +67,24 @@ class VersionedStore:
     def read(self, table: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
         folders = self.manifest(version)["tables"][table]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*[f"{self.root}/{f}" for f in folders])
+        plain = [f"{self.root}/{f}" for f in folders if isinstance(f, str)]
+        parts = []
+        if plain:
+            parts.append(reader.parquet(*plain))
+        for entry in (f for f in folders if isinstance(f, dict)):
+            df = reader.parquet(f"{self.root}/{entry['path']}")
+            parts.append(df.filter(F.col(entry["column"]).cast("string").isin(entry["values"])))
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out
 
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
-               meta: dict | None = None) -> int:
+               meta: dict | None = None, replace_partitions: dict[str, tuple[DataFrame, str]] | None = None) -> int:
         """Write a new version: ``replace`` tables get a fresh folder, ``append``
-        tables add one folder to their list, others keep their folders."""
+        tables add one folder to their list, ``replace_partitions`` tables
+        (DataFrame, partition column) take over the partition values they hold
+        from older folders; other tables keep their folders."""
         current = self.manifest()
         tables = {k: list(v) for k, v in current["tables"].items()}
         # A folder left by a failed run is never reused or removed.
@@ -81,6 +96,19 @@ class VersionedStore:
         for name, df in (append or {}).items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{rel}/{name}")
             tables[name] = tables.get(name, []) + [f"{rel}/{name}"]
+        for name, (df, column) in (replace_partitions or {}).items():
+            df = df.persist()
+            try:
+                values = sorted(str(r[0]) for r in df.select(F.col(column).cast("string")).distinct().collect())
+                df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{rel}/{name}")
+            finally:
+                df.unpersist()
+            kept = []
+            for entry in tables.get(name, []):
+                left = [v for v in entry["values"] if v not in values]
+                if left:
+                    kept.append({**entry, "values": left})
+            tables[name] = kept + [{"path": f"{rel}/{name}", "column": column, "values": values}]
         merged_meta = dict(current.get("meta", {}))
         merged_meta.update(meta or {})
         out = self._fs.create(self._Path(self._marker(version)), False)

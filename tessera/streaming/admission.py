@@ -3,10 +3,9 @@
 Copies of a request are dropped with ``dropDuplicatesWithinWatermark`` on
 request_id under a seven-hour watermark (rows arrive at most that late), so
 state stays bounded. Grants, tokens and file lengths are static tables joined
-to every micro-batch. Each batch writes its admitted and error rows into
-partitions keyed by (request_date, batch_id) with dynamic overwrite, so a
-batch replayed after a restart replaces its own output instead of adding it
-twice.
+to every micro-batch. Each batch appends its admitted and error rows to the
+admission store in one commit that records the batch id; a batch replayed
+after a restart finds its id recorded and adds nothing.
 """
 
 from __future__ import annotations
@@ -17,23 +16,15 @@ from pyspark.sql import functions as F
 from tessera.functions.clock import utc_date
 from tessera.operators import requests
 from tessera.session import scratch_path
+from tessera.sources.store import VersionedStore
 from tessera.sources.streams import read_stream
 from tessera.sources.tables import load
 
 LATENESS = "7 hours"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .repartition("request_date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("request_date", "batch_id").parquet(path)
-    )
-
-
-def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: str, admitted_path: str,
-                         errors_path: str, checkpoint: str, file_glob: str | None = None,
+def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: str, store_root: str,
+                         checkpoint: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None, lateness: str = LATENESS):
     """Admit the request files landing in ``requests_folder`` against the
     grants, tokens and files in ``data_dir``; rows arrive at most
@@ -45,12 +36,21 @@ def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: st
     unique = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
     authorized = requests.authorize(requests.route(unique), grants, tokens)
 
+    store = VersionedStore(spark, store_root)
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        if store.meta().get("last_batch_id", -1) >= batch_id:
+            return
         batch = batch.persist()
         try:
-            _write_batch(requests.admissions(batch, lengths), admitted_path, batch_id)
             errors = requests.refusal_log(batch).withColumn("request_date", utc_date(F.col("ts")))
-            _write_batch(errors, errors_path, batch_id)
+            store.commit(
+                append={
+                    "admitted": requests.admissions(batch, lengths).repartition("request_date"),
+                    "errors": errors.repartition("request_date"),
+                },
+                meta={"last_batch_id": batch_id},
+            )
         finally:
             batch.unpersist()
 
@@ -62,14 +62,10 @@ def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: st
     )
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
-
-
 def request_admission_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted requests after streaming the whole request log."""
     root = scratch_path(spark, "admission-stream")
-    run_admission_stream(spark, data_dir, data_dir, f"{root}/admitted", f"{root}/errors", f"{root}/checkpoint").awaitTermination()
-    out = read_output(spark, f"{root}/admitted")
+    run_admission_stream(spark, data_dir, data_dir, f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    out = VersionedStore(spark, f"{root}/store").read("admitted")
     return out.select("request_id", "request_date", "route", "mode", "media_id", "token_id",
                       "content_type", "attachment_name", "content_length")

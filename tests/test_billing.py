@@ -84,12 +84,17 @@ def test_matches_reference_sql(spark, request, name, which):
 
 
 def test_run_monthly_billing_replaces_month(spark, sf001, tmp_out):
-    bills, problems = f"{tmp_out}/bills", f"{tmp_out}/problems"
-    jobs.run_monthly_billing(spark, sf001, bills, problems, "2024-01", "2024-02")
-    first = spark.read.parquet(bills).count()
-    jobs.run_monthly_billing(spark, sf001, bills, problems, "2024-02", "2024-02")
-    assert spark.read.parquet(bills).count() == first
-    assert spark.read.parquet(problems).count() == jobs.seat_validation(spark, sf001).count()
+    from tessera.sources.store import VersionedStore
+
+    root = f"{tmp_out}/billing"
+    jobs.run_monthly_billing(spark, sf001, root, "2024-01", "2024-02")
+    store = VersionedStore(spark, root)
+    first = sorted(map(tuple, store.read("bills").select("subscription_id", "month", "amount_cents").collect()))
+    jobs.run_monthly_billing(spark, sf001, root, "2024-02", "2024-03")
+    again = sorted(map(tuple, store.read("bills").select("subscription_id", "month", "amount_cents").collect()))
+    assert [r for r in again if r[1] != "2024-03"] == first
+    assert {r[1] for r in again} == {"2024-01", "2024-02", "2024-03"}
+    assert store.read("seat_problems").count() == jobs.seat_validation(spark, sf001).count()
 
 
 def test_billing_limited_to_given_customers(spark, sf001):

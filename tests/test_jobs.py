@@ -3,14 +3,16 @@
 from pyspark.sql import functions as F
 
 from tessera.plans import feedback, media, search, usage
+from tessera.sources.store import VersionedStore
 
 
 def test_request_admission_job_rerun_replaces(spark, sf001, tmp_out):
-    admitted, errors = f"{tmp_out}/admitted", f"{tmp_out}/errors"
-    media.run_request_admission(spark, sf001, admitted, errors)
-    media.run_request_admission(spark, sf001, admitted, errors)
-    assert spark.read.parquet(admitted).count() == media.media_request_admission(spark, sf001).count()
-    assert spark.read.parquet(errors).count() == media.rejected_requests(spark, sf001).count()
+    root = f"{tmp_out}/admission"
+    media.run_request_admission(spark, sf001, root)
+    media.run_request_admission(spark, sf001, root)
+    store = VersionedStore(spark, root)
+    assert store.read("admitted").count() == media.media_request_admission(spark, sf001).count()
+    assert store.read("errors").count() == media.rejected_requests(spark, sf001).count()
 
 
 def test_event_log_and_request_log_skip_written_rows(spark, sf001, tmp_out):
@@ -26,20 +28,21 @@ def test_event_log_and_request_log_skip_written_rows(spark, sf001, tmp_out):
 
 
 def test_ingest_splits_every_row(spark, odd, tmp_out):
-    queue, quarantine = f"{tmp_out}/queue", f"{tmp_out}/quarantine"
-    feedback.run_ingest(spark, odd, queue, quarantine)
+    root = f"{tmp_out}/ingest"
+    feedback.run_ingest(spark, odd, root)
     total = spark.read.parquet(f"{odd}/code_feedback.parquet").count()
-    kept, held = spark.read.parquet(queue), spark.read.parquet(quarantine)
+    store = VersionedStore(spark, root)
+    kept, held = store.read("queue"), store.read("quarantine")
     assert kept.count() + held.count() == total
     assert held.filter(F.col("reason").isNull()).count() == 0
     assert {r.reason for r in held.select("reason").distinct().collect()} <= {"null_code", "unknown_code", "too_long", "duplicate_id"}
 
 
 def test_index_and_tokens_written(spark, sf001, tmp_out):
-    search.run_build_index(spark, sf001, f"{tmp_out}/postings", f"{tmp_out}/lengths")
-    assert spark.read.parquet(f"{tmp_out}/postings").count() == search.build_search_index(spark, sf001).count()
+    search.run_build_index(spark, sf001, f"{tmp_out}/index")
+    assert VersionedStore(spark, f"{tmp_out}/index").read("postings").count() == search.build_search_index(spark, sf001).count()
     usage.run_redeem_tokens(spark, sf001, f"{tmp_out}/tokens")
-    tokens = spark.read.parquet(f"{tmp_out}/tokens")
+    tokens = VersionedStore(spark, f"{tmp_out}/tokens").read("tokens")
     before = spark.read.parquet(f"{sf001}/download_tokens.parquet")
     assert tokens.count() == before.count()
     added = tokens.agg(F.sum("uses")).first()[0] - before.agg(F.sum("uses")).first()[0]

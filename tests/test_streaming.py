@@ -41,14 +41,14 @@ def test_admission_stream_resumes(spark, sf001, tmp_out):
     src = f"{sf001}/media_requests.parquet"
     landing = f"{tmp_out}/in"
     land(src, landing, "requests", 3, 0, 1)
-    args = (spark, landing, sf001, f"{tmp_out}/admitted", f"{tmp_out}/errors", f"{tmp_out}/ckpt")
+    args = (spark, landing, sf001, f"{tmp_out}/store", f"{tmp_out}/ckpt")
     admission.run_admission_stream(*args, file_glob="requests-*.parquet", max_files_per_trigger=1).awaitTermination()
     land(src, landing, "requests", 3, 1, 3)
     admission.run_admission_stream(*args, file_glob="requests-*.parquet", max_files_per_trigger=1).awaitTermination()
-    admitted = admission.read_output(spark, f"{tmp_out}/admitted")
-    assert same_rows(admitted, media.media_request_admission(spark, sf001))
-    errors = admission.read_output(spark, f"{tmp_out}/errors").drop("request_date")
-    assert same_rows(errors, media.rejected_requests(spark, sf001))
+    store = VersionedStore(spark, f"{tmp_out}/store")
+    assert same_rows(store.read("admitted"), media.media_request_admission(spark, sf001))
+    assert same_rows(store.read("errors").drop("request_date"), media.rejected_requests(spark, sf001))
+    assert store.meta()["last_batch_id"] >= 2
 
 
 def test_fold_stream_in_batches_and_replay(spark, sf001, tmp_out):
