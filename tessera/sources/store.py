@@ -73,7 +73,10 @@ class VersionedStore:
             parts.append(reader.parquet(*plain))
         for entry in (f for f in folders if isinstance(f, dict)):
             df = reader.parquet(f"{self.root}/{entry['path']}")
-            parts.append(df.filter(F.col(entry["column"]).cast("string").isin(entry["values"])))
+            served = F.col(entry["column"]).cast("string").isin(entry["values"])
+            if entry.get("nulls"):
+                served = served | F.col(entry["column"]).isNull()
+            parts.append(df.filter(served))
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df)
@@ -99,16 +102,18 @@ class VersionedStore:
         for name, (df, column) in (replace_partitions or {}).items():
             df = df.persist()
             try:
-                values = sorted(str(r[0]) for r in df.select(F.col(column).cast("string")).distinct().collect())
+                found = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
+                values, nulls = sorted(v for v in found if v is not None), None in found
                 df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{rel}/{name}")
             finally:
                 df.unpersist()
             kept = []
             for entry in tables.get(name, []):
                 left = [v for v in entry["values"] if v not in values]
-                if left:
-                    kept.append({**entry, "values": left})
-            tables[name] = kept + [{"path": f"{rel}/{name}", "column": column, "values": values}]
+                still_nulls = entry.get("nulls", False) and not nulls
+                if left or still_nulls:
+                    kept.append({**entry, "values": left, "nulls": still_nulls})
+            tables[name] = kept + [{"path": f"{rel}/{name}", "column": column, "values": values, "nulls": nulls}]
         merged_meta = dict(current.get("meta", {}))
         merged_meta.update(meta or {})
         out = self._fs.create(self._Path(self._marker(version)), False)
