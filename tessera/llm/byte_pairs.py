@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding with a given rank table.
 
 Every piece of the split pattern is encoded by itself. All vocabulary tokens in it are
-found in one Aho-Corasick pass over its bytes, read as Latin-1 characters. From the end
+found in one Aho-Corasick pass over its bytes, read as Latin-1 characters. From the start
 of the piece, the longest token is tried first; a token is accepted if byte-pair merging
-would leave it and its right neighbour apart. That test depends on the two tokens only
+would leave it and its left neighbour apart. That test depends on the two tokens only
 and is remembered, and a position that turned out to be no token border is never tried
 again, so the work grows linearly with the piece.
 """
@@ -11,6 +11,8 @@ again, so the work grows linearly with the piece.
 from __future__ import annotations
 
 import base64
+import itertools
+import re
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -25,8 +27,9 @@ from pyspark.sql import types as T
 from tessera.llm.texts import slice_texts, text_slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONE_SPACE = re.compile(r" (?=\s|$)")
 #: Entries that a worker remembers per table before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 NEVER = 1 << 40
 
 
@@ -42,8 +45,9 @@ class Coder:
             if len(token) == 1 or self.half(i):
                 self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def half(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None if merging never makes it."""
@@ -90,69 +94,88 @@ class Coder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
-        ending: list[list[tuple[int, int]]] = [[] for _ in range(len(piece) + 1)]
+        starting: list[list[tuple[int, int]]] = [[] for _ in piece]
         for end, found in self.automaton.iter(piece.decode("latin-1")):
-            ending[end + 1].append(found)
-        at, out, no_border, apart = len(piece), [], set(), self.apart
-        choices = [iter(ending[at])]
-        while at:
-            for token, size in choices[-1]:
-                if at - size in no_border:
+            starting[end + 1 - found[1]].append(found)  # the longest last
+        at, size, out, no_border, apart = 0, len(piece), [], set(), self.apart
+        while at < size:
+            here = starting[at]
+            while here:
+                found = here.pop()
+                if at + found[1] in no_border:
                     continue
                 if out:
-                    pair = (token, out[-1][0])
+                    pair = out[-1][0] << 32 | found[0]
                     fits = apart.get(pair)
                     if fits is None:
-                        if len(apart) > 4 * REMEMBERED:
+                        if len(apart) > REMEMBERED:
                             apart.clear()
-                        fits = apart[pair] = self.stay_apart(*pair)
+                        fits = apart[pair] = self.stay_apart(out[-1][0], found[0])
                     if not fits:
                         continue
-                out.append((token, size))
-                at -= size
-                choices.append(iter(ending[at]))
+                out.append(found)
+                at += found[1]
                 break
             else:
                 no_border.add(at)
-                choices.pop()
-                at += out.pop()[1]
-        return tuple(token for token, _ in reversed(out))
+                at -= out.pop()[1]
+        return tuple([found[0] for found in out])
+
+    def remembered(self, text: str) -> tuple[int, ...] | None:
+        found = self.known.get(text)
+        if found is None and (found := self.older.get(text)) is not None:
+            self.known[text] = found
+        return found
 
     def remember(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
+        """Keep the ids of a short text; what has not been asked for since ``REMEMBERED``
+        others came goes first."""
         if len(text) < 60:
             if len(self.known) > REMEMBERED:
-                self.known.clear()
+                self.older, self.known = self.known, {}
             self.known[text] = ids
         return ids
 
     def encode_pieces(self, text: str) -> tuple[int, ...]:
         ids: list[int] = []
         for piece in self.pattern.findall(text):
-            ids += self.known.get(piece) or self.remember(piece, self.encode_piece(piece.encode("utf-8")))
+            ids += self.remembered(piece) or self.remember(piece, self.encode_piece(piece.encode("utf-8")))
         return tuple(ids)
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text.
+    def encode_chunk(self, chunk: str | tuple[str]) -> tuple[int, ...]:
+        """The ids of a word with the space before it, or of a text held in a tuple."""
+        if isinstance(chunk, tuple):
+            return self.encode_pieces(chunk[0])
+        spaced = " " + chunk
+        return self.remembered(spaced) or self.remember(
+            spaced, self.encode_piece(spaced.encode("utf-8")) if chunk.isalpha() else self.encode_pieces(spaced)
+        )
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids start and end.
 
         A space before a character that is no white space always starts a piece, so
-        most texts can be cut there first and whole words looked up.
+        texts are cut there and every distinct word is encoded once. Texts with other
+        spaces are encoded in one go.
         """
-        start, *rest = text.split(" ")
-        ids = list(self.encode_pieces(start))
-        known = self.known
-        for word in rest:
-            spaced = " " + word
-            found = known.get(spaced)
-            if found is None:
-                if not word or word[0].isspace():  # several white spaces in a row
-                    return list(self.encode_pieces(text))
-                found = self.encode_piece(spaced.encode("utf-8")) if word.isalpha() else self.encode_pieces(spaced)
-                self.remember(spaced, found)
-            ids += found
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        chunks: list[str | tuple[str]] = []
+        bounds = [0]
+        for text in texts:
+            if LONE_SPACE.search(text):
+                chunks.append((text,))
+            else:
+                start, *rest = text.split(" ")
+                chunks.append((start,))
+                chunks += rest
+            bounds.append(len(chunks))
+        index = {c: i for i, c in enumerate(dict.fromkeys(chunks))}
+        place = np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks))
+        encoded = [self.encode_chunk(c) for c in index]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int32, int(sizes.sum()))
+        starts, taken = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        return ids[np.repeat(starts - ends[:-1], taken) + np.arange(ends[-1])], ends[bounds]
 
 
 def read_ranks(path: str) -> bytes:
@@ -161,18 +184,31 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+_TABLES: dict[str, dict[int, bytes]] = {}
 _CODERS: dict[str, Coder] = {}
 
 
+def token_table(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id; a worker reads the table once and keeps it between tasks."""
+    digest = hashlib.sha256(rank_file).hexdigest()
+    if digest not in _TABLES:
+        _TABLES[digest] = {int(b): base64.b64decode(a) for a, b in map(bytes.split, rank_file.splitlines())}
+    return _TABLES[digest]
+
+
 def coder(rank_file: bytes) -> Coder:
-    """The coder of a rank file; a worker builds it once and keeps it between tasks."""
+    """The coder of a rank file, also kept between tasks."""
     digest = hashlib.sha256(rank_file).hexdigest()
     if digest not in _CODERS:
         _CODERS.clear()
-        _CODERS[digest] = Coder({base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())})
+        _CODERS[digest] = Coder({t: i for i, t in token_table(rank_file).items()})
     return _CODERS[digest]
 
 
+def decode(ids: Iterable[int], tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids))
+
+
 def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """All columns but ``text``, with ``ids``: the token ids of the whole text.
 
@@ -185,8 +221,9 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
         table = coder(rank_file)
         for batch in batches:
             for part in text_slices(batch):
-                ids = [np.array(table.encode(t), np.int32) for t in slice_texts(part)]
-                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [pa.array(ids, pa.list_(pa.int32()))], names=schema.names)
+                ids, bounds = table.encode(slice_texts(part))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), lists], names=schema.names)
 
     return docs.select(*[f.name for f in kept], "text").mapInArrow(run, schema)
 
@@ -196,8 +233,8 @@ def decoded(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = coder(rank_file)
+        tokens = token_table(rank_file)
         for batch in batches:
-            yield pa.array([table.decode(x or ()) for x in batch.to_pylist()], pa.binary())
+            yield pa.array([decode(x.as_py() or (), tokens) for x in batch], pa.binary())
 
     return run(ids)
