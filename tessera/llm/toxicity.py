@@ -53,7 +53,7 @@ NEGATING = Transducer({
     **{(n, s): (0, 0.5) for n in (1, 2, 3) for s in (INSULT, THREAT)}, **{(n, NEGATION): (0, 1) for n in (1, 2, 3)},
 })
 REPORTING = Transducer({(0, REPORT): (1, 1), (1, INSULT): (1, 0.7), (1, THREAT): (1, 0.7)})
-AIMING = Transducer({(0, TARGET): (1, 1), (1, INSULT): (1, 1.5), (0, THREAT): (2, 0), (1, THREAT): (1, 1), (2, TARGET): (1, 1)})
+AIMING = Transducer({(0, TARGET): (1, 1), (1, REPORT): (0, 1), (1, INSULT): (1, 1.5), (0, THREAT): (2, 0), (1, THREAT): (1, 1), (2, TARGET): (1, 1)})
 
 
 def compose(parts: list[Transducer]) -> dict[tuple[int, int], tuple[int, float]]:
