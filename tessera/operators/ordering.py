@@ -9,44 +9,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def kth_smallest(df: DataFrame, col: str, k: int, exact_limit: int = 1_000_000, accuracy: int = 10_000):
+def kth_smallest(df: DataFrame, col: str, k: int, accuracy: int = 10_000):
     """Exact k-th smallest non-NULL value of ``col`` (1-based).
 
-    Each round asks ``percentile_approx`` for two values bracketing rank k
-    (its rank error is at most n/accuracy), counts the rows below and inside
-    the bracket in the same pass, and narrows to the bracket. Once at most
-    ``exact_limit`` rows remain, they are ordered and the answer taken with
-    an offset. Every step is a distributed aggregate.
+    Each round takes an approximate value at rank k and one on either side, counts
+    the rows around them in one pass, and goes on with the part that holds rank k.
+    The middle value itself is always settled, so the search ends, and every step
+    is a distributed aggregate however many rows are equal.
     """
-    values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    below, lo, hi = 0, None, None
-    slack = 2.0 / accuracy
+    v = F.col("v")
+    left = df.select(F.col(col).alias("v")).filter(v.isNotNull())
+    rank, slack = k, 2.0 / accuracy
     while True:
-        window = values
-        if lo is not None:
-            window = values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-        n = window.count()
-        rank = k - below
+        n = left.count()
         if rank < 1 or rank > n:
-            raise ValueError(f"rank {k} outside the {n + below} values")
-        if n <= exact_limit:
-            return window.orderBy("v").offset(rank - 1).limit(1).first()["v"]
-        p = rank / n
-        bounds = window.agg(
-            F.percentile_approx("v", [max(p - slack, 0.0), min(p + slack, 1.0)], accuracy).alias("b")
-        ).first()["b"]
-        new_lo, new_hi = bounds[0], bounds[1]
-        counts = window.agg(
-            F.count_if(F.col("v") < new_lo).alias("under"),
-            F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside"),
+            raise ValueError(f"rank {k} is outside the values")
+        shares = [min(max(rank / n + d, 0.0), 1.0) for d in (-slack, 0.0, slack)]
+        low, middle, high = left.agg(F.percentile_approx("v", shares, accuracy).alias("b")).first()["b"]
+        seen = left.agg(
+            F.count_if(v < low).alias("under_low"), F.count_if(v < middle).alias("under"),
+            F.count_if(v <= middle).alias("up_to"), F.count_if(v <= high).alias("up_to_high"),
         ).first()
-        if counts["under"] < rank <= counts["under"] + counts["inside"] and counts["inside"] < n:
-            below += counts["under"]
-            lo, hi = new_lo, new_hi
+        if seen["under"] < rank <= seen["up_to"]:
+            return middle
+        if rank <= seen["under"]:
+            left = left.filter(v < middle)
+            if rank > seen["under_low"]:
+                left, rank = left.filter(v >= low), rank - seen["under_low"]
         else:
-            slack *= 4
-            if slack >= 1:
-                exact_limit = n
+            left, rank = left.filter(v > middle), rank - seen["up_to"]
+            if rank + seen["up_to"] <= seen["up_to_high"]:
+                left = left.filter(v <= high)
 
 
 def number_rows(df: DataFrame, order_col: str, start_after: int, name: str, rows_per_partition: int = 2_000_000) -> DataFrame:

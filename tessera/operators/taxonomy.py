@@ -51,15 +51,19 @@ class TreeWalk:
     root, NULL when no root lies above), path (inherited description, '' for
     roots, NULL when unreachable or below a NULL description) and source
     ('marker', 'null' or 'orphan': how the top code's parent looks).
-    ``unvisited`` holds the codes on or below a cycle.
+    ``unvisited`` holds the codes on or below a cycle, except a root that is its own
+    parent: the walk starts there too, and ``own_parents`` counts such roots.
     """
 
     visited: DataFrame
     unvisited: DataFrame
     unvisited_count: int
     marker: int | None
+    own_parents: int = 0
 
     def require_acyclic(self) -> None:
+        if self.own_parents:
+            raise TreeCycleError(f"{self.own_parents} root codes are their own parent")
         if self.unvisited_count:
             raise TreeCycleError(f"{self.unvisited_count} codes lie on or below a cycle of parent links")
 
@@ -84,7 +88,8 @@ def walk_tree(codes: DataFrame, marker: int | None = None, include_root: bool =
     marker_lit = F.lit(marker).cast("long")
 
     ids = codes.select(F.col("code_id").alias("known_id"))
-    tops = codes.join(ids, codes.parent_id == ids.known_id, "left_anti")
+    own_parent = (F.col("code_id") == F.col("parent_id")) & (F.col("parent_id") == marker_lit)
+    tops = codes.join(ids, (codes.parent_id == ids.known_id) & ~F.coalesce(own_parent, F.lit(False)), "left_anti")
     is_root = F.col("parent_id") == marker_lit
     source = (
         F.when(F.col("parent_id").isNull(), "null").when(is_root, "marker").otherwise("orphan")
@@ -97,7 +102,7 @@ def walk_tree(codes: DataFrame, marker: int | None = None, include_root: bool =
         source.alias("source"),
     ).persist()
 
-    children = codes.filter(F.col("parent_id").isNotNull()).select(
+    children = codes.filter(F.col("parent_id").isNotNull() & ~own_parent).select(
         F.col("code_id").alias("c_code_id"), F.col("parent_id").alias("c_parent_id"),
         F.col("description").alias("c_description"), F.col("is_taxable").alias("c_is_taxable"),
         F.col("system_id").alias("c_system_id"),
@@ -130,7 +135,7 @@ def walk_tree(codes: DataFrame, marker: int | None = None, include_root: bool =
     for level in levels[1:]:
         visited = visited.unionByName(level)
     unvisited = codes.join(visited.select("code_id"), "code_id", "left_anti").persist()
-    return TreeWalk(visited, unvisited, unvisited.count(), marker)
+    return TreeWalk(visited, unvisited, unvisited.count(), marker, codes.filter(own_parent).count())
 
 
 def closure_from_walk(walk: TreeWalk) -> DataFrame:
@@ -189,7 +194,9 @@ def branch_members(codes: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
     members = below.select(
         root.alias("root_code_id"), "code_id", (F.col("level") - 2).cast("int").alias("depth"), "is_taxable"
     )
-    return members.withColumn("branch_size", F.count(F.lit(1)).over(Window.partitionBy("root_code_id")))
+    return members.join(members.groupBy("root_code_id").agg(F.count(F.lit(1)).alias("branch_size")), "root_code_id").select(
+        *members.columns, "branch_size"
+    )
 
 
 def branch(codes: DataFrame, ancestors: DataFrame, walk: TreeWalk | None = None) -> DataFrame:
@@ -200,7 +207,9 @@ def branch(codes: DataFrame, ancestors: DataFrame, walk: TreeWalk | None = None)
         ancestors.select(F.col("code_id").alias("ancestor")).distinct(), "ancestor", "left_semi"
     )
     out = below.select(F.col("ancestor").alias("branch_code_id"), F.col("descendant").alias("code_id"), "depth", "is_taxable")
-    return out.withColumn("branch_size", F.count(F.lit(1)).over(Window.partitionBy("branch_code_id")))
+    return out.join(out.groupBy("branch_code_id").agg(F.count(F.lit(1)).alias("branch_size")), "branch_code_id").select(
+        *out.columns, "branch_size"
+    )
 
 
 def tree_view(codes: DataFrame, walk: TreeWalk | None = None) -> DataFrame:

@@ -61,7 +61,7 @@ def run_monthly_billing(
     bills = monthly_charge(spark, data_dir, first_month, last_month)
     return VersionedStore(spark, store_root).commit(
         replace={"seat_problems": seat_validation(spark, data_dir)},
-        replace_partitions={"bills": (bills.repartition("month"), "month")},
+        replace_partitions={"bills": (bills.hint("rebalance", "month"), "month")},
     )
 
 

@@ -66,8 +66,8 @@ def run_request_admission(spark: SparkSession, data_dir: str, store_root: str) -
     lengths = load(spark, data_dir, "media_files").select("media_id", "length")
     errors = requests.refusal_log(authorized).withColumn("request_date", utc_date(F.col("ts")))
     return VersionedStore(spark, store_root).commit(replace_partitions={
-        "admitted": (requests.admissions(authorized, lengths).repartition("request_date"), "request_date"),
-        "errors": (errors.repartition("request_date"), "request_date"),
+        "admitted": (requests.admissions(authorized, lengths).hint("rebalance", "request_date"), "request_date"),
+        "errors": (errors.hint("rebalance", "request_date"), "request_date"),
     })
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_media(spark: SparkSession, path: str, file_glob: str = "*", id_pattern: str = r"(\d+)[^/]*$") -> DataFrame:
+def read_media(spark: SparkSession, path: str, file_glob: str = "*", id_pattern: str = r"(?:^|/)(\d+)[^/]*$") -> DataFrame:
     """Files under ``path`` as rows of media_id, length and content.
 
     media_id is the number the file name starts with (NULL when it has none).

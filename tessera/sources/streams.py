@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.sources.schemas import SCHEMAS
 
 
+def watermark_delay(lateness: str) -> str:
+    """The watermark delay that keeps rows up to and including ``lateness`` behind
+    the latest time seen; Spark drops a row that lies exactly on the watermark."""
+    return f"{lateness} 1 second"
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.

@@ -17,7 +17,7 @@ from tessera.functions.clock import utc_date
 from tessera.operators import requests
 from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
-from tessera.sources.streams import read_stream
+from tessera.sources.streams import read_stream, watermark_delay
 from tessera.sources.tables import load
 
 LATENESS = "7 hours"
@@ -33,7 +33,7 @@ def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: st
     tokens = load(spark, data_dir, "download_tokens")
     lengths = load(spark, data_dir, "media_files").select("media_id", "length")
     stream = read_stream(spark, requests_folder, "media_requests", file_glob, max_files_per_trigger)
-    unique = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    unique = stream.withWatermark("ts", watermark_delay(lateness)).dropDuplicatesWithinWatermark(["request_id"])
     authorized = requests.authorize(requests.route(unique), grants, tokens)
 
     store = VersionedStore(spark, store_root)
@@ -46,8 +46,8 @@ def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: st
             errors = requests.refusal_log(batch).withColumn("request_date", utc_date(F.col("ts")))
             store.commit(
                 append={
-                    "admitted": requests.admissions(batch, lengths).repartition("request_date"),
-                    "errors": errors.repartition("request_date"),
+                    "admitted": requests.admissions(batch, lengths).hint("rebalance", "request_date"),
+                    "errors": errors.hint("rebalance", "request_date"),
                 },
                 meta={"last_batch_id": batch_id},
             )

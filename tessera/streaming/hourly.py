@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
+from tessera.sources.streams import watermark_delay
 from tessera.streaming import plays
 
 # Events reach the log at most this long after later events of the same hour.
@@ -51,7 +52,7 @@ def run_hourly_counts_stream(spark: SparkSession, events_folder: str, counts_roo
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(events_folder)
     tag = F.col("event_tag")
     counts = (
-        events.withWatermark("event_ts", lateness)
+        events.withWatermark("event_ts", watermark_delay(lateness))
         .groupBy(F.window("event_ts", "1 hour").alias("w"), "mode")
         .agg(
             F.count_if(tag.endswith("_start")).alias("starts"),

@@ -6,8 +6,8 @@ events are emitted as the signal arrives. Playback end events need the play's
 start: starts and ends are paired with a stream-stream join on request_id
 bounded to one hour of play, so join state is dropped once the watermark
 passes, and pairs repeated by logged copies are dropped after the join.
-Events are grouped by event_date before the sink, so each micro-batch writes
-one file per day rather than one per task and day. A start whose end never
+Events are grouped by event_date and a few hash values of request_id before the
+sink, so each micro-batch writes few files per day and no task gets a whole day. A start whose end never
 comes yields its start event only. Events go to a Parquet file sink, whose
 commit log makes the output exactly once across restarts.
 """
@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from tessera.operators import delivery
 from tessera.session import scratch_path
-from tessera.sources.streams import read_stream
+from tessera.sources.streams import read_stream, watermark_delay
 
 LATENESS = "4 hours"
 LONGEST_PLAY = "1 hour"
+TASKS_PER_DATE = 4
 
 
 def stream_events(signals: DataFrame, downloads: bool = True, lateness: str = LATENESS,
                   longest_play: str = LONGEST_PLAY) -> DataFrame:
     """Usage events of a signal stream whose rows arrive at most ``lateness``
     behind the latest ts seen, for plays at most ``longest_play`` long."""
-    marked = signals.withWatermark("ts", lateness)
+    marked = signals.withWatermark("ts", watermark_delay(lateness))
     is_start = F.col("kind") == "start"
     # Events that need one signal: one de-duplication over all signals.
     unique = marked.dropDuplicatesWithinWatermark(["request_id", "kind"])
@@ -64,7 +65,8 @@ def run_event_stream(spark: SparkSession, signals_folder: str, events_path: str,
     event log at ``events_path``, partitioned by event_date."""
     signals = read_stream(spark, signals_folder, "play_signals", file_glob, max_files_per_trigger)
     return (
-        stream_events(signals, downloads, lateness, longest_play).repartition("event_date").writeStream.format("parquet")
+        stream_events(signals, downloads, lateness, longest_play)
+        .repartition("event_date", F.pmod(F.xxhash64("request_id"), F.lit(TASKS_PER_DATE))).writeStream.format("parquet")
         .option("path", events_path).option("checkpointLocation", checkpoint)
         .partitionBy("event_date").outputMode("append")
         .trigger(availableNow=True).start()

@@ -47,7 +47,7 @@ def test_kth_smallest_narrowing(spark):
     from tessera.operators.ordering import kth_smallest
 
     for k in (1, 2, 25_000, 49_999, 50_000):
-        assert kth_smallest(df, "id", k, exact_limit=100, accuracy=100) == (k - 1) * 7 + 3
+        assert kth_smallest(df, "id", k, accuracy=100) == (k - 1) * 7 + 3
 
 
 def test_number_rows_is_gapless(spark):

@@ -322,3 +322,21 @@ def test_download_turns(spark):
     sizes = spark.createDataFrame([(1, 0), (2, 655360), (3, 655361)], "media_id long, file_bytes long")
     got = {r.request_id: (r.chunks, r.turns) for r in media.download_plan(admitted, sizes).collect()}
     assert got == {1: (0, 1), 2: (10, 2), 3: (11, 2)}
+
+
+def test_media_ids_come_from_the_start_of_the_name(spark, tmp_out):
+    from tessera.sources.media import read_media
+
+    for name in ("12.mp3", "7-live.wav", "song.mp3", "take2.wav"):
+        with open(f"{tmp_out}/{name}", "wb") as f:
+            f.write(b"made up")
+    assert sorted(r.media_id or 0 for r in read_media(spark, tmp_out).select("media_id").collect()) == [0, 0, 7, 12]
+
+
+def test_a_start_fraction_too_large_for_an_offset_gives_no_preview(spark):
+    from tessera.operators.media import previews
+
+    grants = spark.createDataFrame([(1, "sample_link", "9" * 20, 128), (1, "sample_link", "0.5", 128)],
+                                   "media_id long, mode string, data string, bit_rate int")
+    files = spark.createDataFrame([(1, 10, bytearray(b"0123456789"))], "media_id long, length long, content binary")
+    assert [(r.start_offset, bytes(r.preview)) for r in previews(grants, files).collect()] == [(5, b"56789")]

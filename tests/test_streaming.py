@@ -125,3 +125,23 @@ def test_late_rows_and_copies_across_batches(spark, tmp_out):
         (1, "artist_radio_complete"), (1, "artist_radio_start"), (2, "lib_complete"), (2, "lib_start"),
         (3, "artist_radio_incomplete"), (3, "artist_radio_start"), (4, "sample_link"),
         (5, "download_complete"), (5, "download_start")]
+
+
+def test_rows_exactly_at_the_lateness_bound_are_kept(spark, tmp_out):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Signals made up for the test: the third file's row is exactly four hours behind.
+    t0 = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    landing = f"{tmp_out}/in"
+    os.makedirs(landing)
+    kinds = pa.schema([("request_id", pa.int64()), ("mode", pa.string()), ("kind", pa.string()),
+                       ("ts", pa.timestamp("us", tz="UTC")), ("outcome", pa.string()), ("token_id", pa.int64())])
+    for i, ts in enumerate([t0, t0, t0 - dt.timedelta(hours=4)]):
+        row = {"request_id": i, "mode": "lib", "kind": "start", "ts": ts, "outcome": None, "token_id": None}
+        pq.write_table(pa.Table.from_pylist([row], schema=kinds), f"{landing}/signals-{i}.parquet")
+        time.sleep(0.05)
+    plays.run_event_stream(spark, landing, f"{tmp_out}/events", f"{tmp_out}/ckpt", file_glob="signals-*.parquet",
+                           max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.request_id for r in spark.read.parquet(f"{tmp_out}/events").collect()) == [0, 1, 2]

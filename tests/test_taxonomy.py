@@ -126,3 +126,13 @@ def test_path_options(spark):
     assert with_root[1] == " Animals" and with_root[3] == " Animals Bovine cows" and with_root[7] == " Misc"
     under_one = taxonomy.walk_tree(tree, marker=1).reachable.collect()
     assert sorted(r.code_id for r in under_one if r.level == 1) == [2, 5]
+
+
+def test_a_root_may_be_its_own_parent_in_reports_only(spark, tmp_out):
+    rows = [(1, 1), (2, 1), (3, 2), (4, None), (5, 6), (6, 5), (7, 99)]
+    table = [(c, p, "text", True, 1) for c, p in rows]
+    spark.createDataFrame(table, SCHEMA).write.parquet(f"{tmp_out}/tariff_codes.parquet")
+    got = {r.code_id: r.problem for r in jobs.tree_integrity_report(spark, tmp_out).collect()}
+    assert got == brute_force_report(table) == {4: "null_parent", 5: "cycle", 6: "cycle", 7: "orphan"}
+    with pytest.raises(Exception, match="own parent"):
+        jobs.code_closure(spark, tmp_out)
