@@ -14,7 +14,7 @@ import base64
 import itertools
 import re
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -29,7 +29,7 @@ from tessera.llm.texts import slice_texts, text_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONE_SPACE = re.compile(r" (?=\s|$)")
 #: Entries that a worker remembers per table before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NEVER = 1 << 40
 
 
@@ -173,9 +173,8 @@ class Coder:
         encoded = [self.encode_chunk(c) for c in index]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int32, int(sizes.sum()))
-        starts, taken = (np.cumsum(sizes) - sizes)[place], sizes[place]
-        ends = np.concatenate([[0], np.cumsum(taken)])
-        return ids[np.repeat(starts - ends[:-1], taken) + np.arange(ends[-1])], ends[bounds]
+        ids, ends = gathered(ids, (np.cumsum(sizes) - sizes)[place], sizes[place])
+        return ids, ends[bounds]
 
 
 def read_ranks(path: str) -> bytes:
@@ -205,8 +204,10 @@ def coder(rank_file: bytes) -> Coder:
     return _CODERS[digest]
 
 
-def decode(ids: Iterable[int], tokens: dict[int, bytes]) -> bytes:
-    return b"".join(map(tokens.__getitem__, ids))
+def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces ``values[start:start + size]`` one after another, and where each begins and ends."""
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
@@ -234,7 +235,16 @@ def decoded(ids: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_table(rank_file)
+        sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
+        letters, starts = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8), np.cumsum(sizes) - sizes
         for batch in batches:
-            yield pa.array([decode(x.as_py() or (), tokens) for x in batch], pa.binary())
+            made = []
+            for lo in range(0, len(batch), 256):
+                part = batch.slice(lo, 256).fill_null([])
+                flat = part.flatten().to_numpy()
+                text, ends = gathered(letters, starts[flat], sizes[flat])
+                rows = np.concatenate([[0], np.cumsum(part.value_lengths().to_numpy())])
+                made.append(pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends[rows].astype(np.int32)), pa.py_buffer(text)]))
+            yield pa.concat_arrays(made) if made else pa.array([], pa.binary())
 
     return run(ids)
