@@ -3,8 +3,8 @@
 The tree is fitted on a bounded sample; every vector is then filed under its leaf. A
 query walks the tree best bin first: a priority queue holds the open branches by how
 well their centres match, and leaves are visited in that order. How many leaves it takes
-is calibrated against exact answers within the sample, doubling the visits until the
-wanted recall is reached. Visited leaves are searched completely.
+is calibrated against exact answers within the sample, widening the visits step by step
+until the wanted recall is reached. Visited leaves are searched completely.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from tessera.llm.texts import staged
 SAMPLE = 50_000
 BRANCHES = 8
 #: Vectors that a leaf should hold, and that one task searches at a time.
-LEAF, BLOCK = 256, 4096
+LEAF, BLOCK = 1024, 8192
 NEAREST = 20
-RECALL = 0.97
+RECALL = 0.95
 CALIBRATION = 256
 
 
@@ -110,7 +110,7 @@ def calibrate(tree: Tree, sample: np.ndarray, nearest: int, recall: float) -> in
         rank.append([order[leaf[t]] for t in true])
     places = np.array(rank)
     while visits < leaves and places.size and (places < visits).mean() < recall:
-        visits *= 2
+        visits += 1 + visits // 8
     return min(visits, leaves)
 
 
@@ -160,27 +160,36 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
 
     filed = staged(good.mapInArrow(file, "vec_id long, embedding array<double>, leaf long"), "leaves")
     counts = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().collect()}  # a row per leaf of the sample's tree
-    blocks = {leaf: -(-c // BLOCK) for leaf, c in counts.items()}
+    # Neighbouring leaves are searched together, so a query gets one answer from all of them.
+    shelf, blocks, before = {}, {}, 0
+    for leaf in sorted(counts):
+        shelf[leaf], before = before // BLOCK, before + counts[leaf]
+        blocks[shelf[leaf]] = blocks.get(shelf[leaf], 0) + counts[leaf]
+    blocks = {k: -(-c // BLOCK) for k, c in blocks.items()}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves, parts = [], [], []
+            rows, shelves, parts = [], [], []
             for i, query in enumerate(batch.column("embedding").to_numpy(zero_copy_only=False)):
-                held = 0
+                held, wanted = 0, set()
                 for seen, leaf in enumerate(tree.visit(query)):
                     if seen >= visits and held > nearest:
                         break
                     held += counts.get(leaf, 0)
-                    for part in range(blocks.get(leaf, 0)):
-                        rows.append(i), leaves.append(leaf), parts.append(part)
+                    if leaf in shelf:
+                        wanted.add(shelf[leaf])
+                for k in sorted(wanted):
+                    rows += [i] * blocks[k]
+                    shelves += [k] * blocks[k]
+                    parts += range(blocks[k])
             asked = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())], names=["query_id", "embedding", "leaf", "block"])
+            yield pa.RecordBatch.from_arrays([*asked.columns, pa.array(shelves, pa.int64()), pa.array(parts, pa.int64())], names=["query_id", "embedding", "shelf", "block"])
 
     asked = usable(queries).join(filed.select(F.size("embedding").alias("n")).limit(1), F.size("embedding") == F.col("n"), "left_semi")
-    probes = asked.repartition(spark.sparkContext.defaultParallelism).mapInArrow(ask, "query_id long, embedding array<double>, leaf long, block long")
-    of_leaf = spark.createDataFrame([(k, v) for k, v in blocks.items()], "leaf long, blocks long")
+    probes = asked.repartition(spark.sparkContext.defaultParallelism).mapInArrow(ask, "query_id long, embedding array<double>, shelf long, block long")
+    of_leaf = spark.createDataFrame([(leaf, k, blocks[k]) for leaf, k in shelf.items()], "leaf long, shelf long, blocks long")
     dealt = filed.join(F.broadcast(of_leaf), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
-    found = probes.groupBy("leaf", "block").cogroup(dealt.groupBy("leaf", "block")).applyInArrow(
+    found = probes.groupBy("shelf", "block").cogroup(dealt.groupBy("shelf", "block")).applyInArrow(
         lambda q, b: _top(q, b, nearest), "query_id long, vec_id long, score double"
     )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
