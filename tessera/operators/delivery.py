@@ -18,6 +18,7 @@ RADIO_MODES = ("release_radio", "people_radio", "person_radio", "artist_radio",
 # Non-radio stream modes logged as started and completed.
 PLAIN_MODES = ("lib", "sample")
 PAYABLE_MS = 30_000
+MINUTE_US, DAY_US = 60_000_000, 86_400_000_000
 # Pacing ratios applied to a stream's bit rate.
 RADIO_RATIO, SAMPLE_RATIO, OTHER_RATIO = 1.0, 1.5, 1.25
 
@@ -137,6 +138,50 @@ def top_media(events: DataFrame, media_of_request: DataFrame, k: int = 10) -> Da
     )
 
 
+def reconcile(authorized: DataFrame, signals: DataFrame) -> DataFrame:
+    """One row per request that was admitted or has a start or end signal, with
+    the first state that applies: not_admitted, never_served, no_end, no_start, served."""
+    kind = F.col("kind")
+    signalled = signals.filter(kind.isin("start", "end")).groupBy("request_id").agg(
+        F.max(kind == "start").alias("has_start"), F.max(kind == "end").alias("has_end")
+    )
+    admitted = authorized.filter(F.col("status") == "ok").select("request_id", F.lit(True).alias("admitted"))
+    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("admitted", "has_start", "has_end")]
+    state = (
+        F.when(~F.col("admitted"), "not_admitted").when(~F.col("has_start") & ~F.col("has_end"), "never_served")
+        .when(~F.col("has_end"), "no_end").when(~F.col("has_start"), "no_start").otherwise("served")
+    )
+    return admitted.join(signalled, "request_id", "full").select("request_id", *flags).withColumn("state", state)
+
+
+def daily_peaks(pairs: DataFrame) -> DataFrame:
+    """Per UTC day: the most deliveries in progress at one instant, and the first such instant.
+
+    Deliveries are cut at midnight, so every day counts from zero. Changes are summed
+    per instant, then per minute; the running count inside a minute starts from the
+    minutes before it, so a busy day is spread over many tasks.
+    """
+    done = pairs.filter(F.col("end_ts") > F.col("start_ts"))
+    last = utc_date(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    cut = done.select("start_ts", "end_ts", F.explode(F.sequence(utc_date(F.col("start_ts")), last)).alias("day"))
+    day_start = F.unix_date("day").cast("long") * DAY_US
+    begin, end = F.greatest(F.unix_micros("start_ts"), day_start), F.unix_micros("end_ts")
+    steps = F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least(end, day_start + DAY_US).alias("at"), F.lit(-1).alias("change")),
+    )
+    changes = cut.select("day", F.explode(steps).alias("s")).groupBy("day", F.col("s.at").alias("at")).agg(F.sum("s.change").alias("change"))
+    changes = changes.withColumn("minute", F.floor(F.col("at") / MINUTE_US))
+    before = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = changes.groupBy("day", "minute").agg(F.sum("change").alias("change")).select(
+        "day", "minute", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried")
+    )
+    inside = Window.partitionBy("day", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = changes.withColumn("inside", F.sum("change").over(inside)).join(carried, ["day", "minute"])
+    best = running.groupBy("day").agg(F.max(F.struct((F.col("inside") + F.col("carried")).alias("peak"), (-F.col("at")).alias("ago"))).alias("m"))
+    return best.select("day", F.col("m.peak").alias("peak"), F.timestamp_micros(-F.col("m.ago")).alias("peak_at"))
+
+
 def pacing_ratio(mode: Column, ratios: tuple[float, float, float] = (RADIO_RATIO, SAMPLE_RATIO, OTHER_RATIO)) -> Column:
     """Rate ratio of a stream mode: (radio, sample, other)."""
     radio, sample, other = ratios

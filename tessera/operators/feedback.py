@@ -192,6 +192,14 @@ def validate_queue(queue: DataFrame, codes: DataFrame) -> DataFrame:
     return flagged.select("id", "code_id", "description", reason.alias("reason"))
 
 
+def check_new_texts(texts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Newly arrived texts (text_id, code_id, description) with ``reason``: NULL
+    when the text may be queued, else unknown_code or too_long."""
+    known = codes.select("code_id", F.lit(True).alias("_known"))
+    reason = F.when(F.col("_known").isNull(), "unknown_code").when(F.char_length("description") > MAX_TEXT, "too_long")
+    return texts.join(known, "code_id", "left").select("text_id", "code_id", "description", reason.alias("reason"))
+
+
 def row_checks(queue: DataFrame, docs: DataFrame) -> DataFrame:
     """Key, NULL and length violations of the queue and the document table."""
     return check_rows(queue, "code_feedback", "id", ["id", "code_id"], {"description": MAX_TEXT}).unionByName(

@@ -144,9 +144,9 @@ def describe(admitted: DataFrame, media_lengths: DataFrame) -> DataFrame:
     )
 
 
-def resolve_clients(requests: DataFrame) -> DataFrame:
+def resolve_clients(requests: DataFrame, *keep: str) -> DataFrame:
     """Visitor id (the visitor cookie, else a stable id derived from the
-    request id), client address and its IPv4 number."""
+    request id), client address and its IPv4 number, beside the columns to ``keep``."""
     has_visitor = F.coalesce(F.map_contains_key("cookies", F.lit(VISITOR_COOKIE)), F.lit(False))
     digest = F.sha2(F.concat(F.lit("visitor:"), F.col("request_id").cast("string")), 256)
     new_id = F.concat_ws(
@@ -160,6 +160,7 @@ def resolve_clients(requests: DataFrame) -> DataFrame:
         (~has_visitor).alias("is_new"),
         address.alias("client_address"),
         ipv4_number(address).alias("ip_number"),
+        *keep,
     )
 
 
@@ -239,12 +240,21 @@ def sessions(routed: DataFrame, gap_minutes: int = 30, fragment_hours: int = 1)
     )
 
 
-def grant_usage(authorized: DataFrame, clients: DataFrame, grants: DataFrame) -> DataFrame:
+def viral_downloads(routed: DataFrame, events: DataFrame) -> DataFrame:
+    """Who received which media by a viral download that was sent to its end."""
+    clients = resolve_clients(routed.filter(F.col("route") == "viral"), "trid", "email")
+    done = events.filter(F.col("event_tag") == "viral_download").select("request_id", F.col("event_ts").alias("completed_at"))
+    return clients.join(done, "request_id").select(
+        "request_id", F.col("trid").try_cast("long").alias("media_id"), "email", "visitor_id", "is_new", "ip_number", "completed_at"
+    )
+
+
+def grant_usage(authorized: DataFrame, grants: DataFrame) -> DataFrame:
     """How widely each matched grant is used: requests, admissions, expired
     uses, returning visitors, addresses and first and last use."""
-    keyed = authorized.join(grants.select("grant_key", F.col("mode").alias("grant_mode")), "grant_key")
-    with_client = keyed.join(clients, "request_id")
-    return with_client.groupBy("grant_key", "grant_mode").agg(
+    used = resolve_clients(authorized, "grant_key", "status", "ts")
+    keyed = used.join(grants.select("grant_key", F.col("mode").alias("grant_mode")), "grant_key")
+    return keyed.groupBy("grant_key", "grant_mode").agg(
         F.count_distinct("request_id").alias("requests"),
         F.count_if(F.col("status") == "ok").alias("admitted"),
         F.count_if(F.col("status") == "expired").alias("expired"),

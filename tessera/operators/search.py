@@ -123,6 +123,26 @@ def search(hits: DataFrame, docs: DataFrame, codes: DataFrame, queries: DataFram
     )
 
 
+def click_quality(queries: DataFrame, choices: DataFrame, feedback: DataFrame, hits: DataFrame) -> DataFrame:
+    """How often the top hit of a search is the code that the customer chose afterwards.
+
+    A choice made before its search, or without a known search or feedback row, does not
+    count; of several, the latest does. ``queries`` carry ``search_date``.
+    """
+    sent = feedback.select(F.col("id").alias("feedback_id"), F.col("code_id").alias("chosen"))
+    linked = choices.join(queries.select("query_id", "searched_at"), "query_id").join(sent, "feedback_id")
+    chosen = linked.filter(F.col("chosen_at") >= F.col("searched_at")).groupBy("query_id").agg(
+        F.max_by("chosen", F.struct("chosen_at", "feedback_id")).alias("chosen")
+    )
+    top = hits.groupBy("query_id").agg(F.min_by("code_id", "rank_pos").alias("top"))
+    joined = queries.select("query_id", "search_date").join(chosen, "query_id", "left").join(top, "query_id", "left")
+    counted = joined.groupBy("search_date").agg(
+        F.count(F.lit(1)).alias("searches"), F.count("chosen").alias("with_choice"),
+        F.count_if(F.col("top") == F.col("chosen")).alias("top_hits"),
+    )
+    return counted.withColumn("top_hit_share", F.col("top_hits") / F.col("searches"))
+
+
 def zero_hits(hits: DataFrame, queries: DataFrame) -> DataFrame:
     """Queries with no ranked hit, their sorted distinct terms and the reason."""
     missing = queries.join(hits.select("query_id").distinct(), "query_id", "left_anti")
@@ -133,13 +153,23 @@ def zero_hits(hits: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
-def refresh_postings(old_postings: DataFrame, old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Postings of ``new_docs`` computed by re-indexing only the documents
-    whose text differs from ``old_docs``; equal to a full rebuild."""
+def changed_documents(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
+    """code_id of the documents whose text differs between the two tables."""
     old = old_docs.select("code_id", F.col("description").alias("old_text"))
-    changed = new_docs.join(old, "code_id", "full").filter(
+    return new_docs.join(old, "code_id", "full").filter(
         ~F.col("description").eqNullSafe(F.col("old_text"))
     ).select("code_id")
+
+
+def refresh_lengths(old_lengths: DataFrame, changed: DataFrame, new_docs: DataFrame) -> DataFrame:
+    """Lengths of ``new_docs``; only the ``changed`` documents and new ones are analyzed."""
+    kept = old_lengths.join(changed, "code_id", "left_anti").join(new_docs.select("code_id"), "code_id", "left_semi")
+    return kept.unionByName(document_lengths(new_docs.join(kept.select("code_id"), "code_id", "left_anti")))
+
+
+def refresh_postings(old_postings: DataFrame, changed: DataFrame, new_docs: DataFrame) -> DataFrame:
+    """Postings of ``new_docs`` computed by re-indexing only the ``changed``
+    documents; equal to a full rebuild."""
     kept = old_postings.join(changed, "code_id", "left_anti")
     fresh = postings(new_docs.join(changed, "code_id", "left_semi"))
     return kept.unionByName(fresh).select("term", "code_id", "dl", "tf")

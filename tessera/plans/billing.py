@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import billing
+from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
@@ -65,6 +66,14 @@ def run_monthly_billing(
     )
 
 
+def committed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bills that the billing job commits, by month."""
+    root = scratch_path(spark, "billing")
+    run_monthly_billing(spark, data_dir, root)
+    like = monthly_charge(spark, data_dir)
+    return VersionedStore(spark, root).read("bills", schema=like.schema).select(like.columns)
+
+
 def customer_monthly_invoice(spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
     """Per customer and month: subscriptions, seat days and invoice total."""
     return billing.customer_invoices(monthly_charge(spark, data_dir, first_month, last_month))

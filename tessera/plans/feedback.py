@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import with_normalized_text
 from tessera.operators import feedback, search
+from tessera.operators.ordering import number_rows
+from tessera.plans import taxonomy
+from tessera.session import scratch_path
 from tessera.sources.schemas import SCHEMAS
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
@@ -54,8 +57,48 @@ def purge_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_feedback_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document table after folding all queued feedback."""
-    return append_feedback(spark, data_dir)
+    """The committed document table after the weekly job has folded all queued feedback."""
+    root = scratch_path(spark, "weekly-fold")
+    run_weekly_fold(spark, data_dir, root)
+    return VersionedStore(spark, root).read("documents")
+
+
+def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored postings after the weekly job, which re-indexes only changed documents."""
+    root = scratch_path(spark, "index-refresh")
+    run_weekly_fold(spark, data_dir, root)
+    return VersionedStore(spark, root).read("postings").select("term", "code_id", "tf")
+
+
+def queue_new_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue after this week's fold and the arrival of new texts."""
+    root = scratch_path(spark, "new-feedback")
+    run_weekly_fold(spark, data_dir, root)
+    run_queue_texts(spark, data_dir, root)
+    return VersionedStore(spark, root).read("queue")
+
+
+def recurring_feedback_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document table after seeding, a first fold, newly queued texts and a second fold."""
+    root = scratch_path(spark, "recurring-fold")
+    taxonomy.run_seed(spark, data_dir, root)
+    run_weekly_fold(spark, data_dir, root)
+    run_queue_texts(spark, data_dir, root)
+    run_weekly_fold(spark, data_dir, root)
+    return VersionedStore(spark, root).read("documents")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search answered from the stored index, after the fold but
+    before the index refresh, and again after it."""
+    store = init_store(spark, data_dir, scratch_path(spark, "stored-index"))
+    searches = load(spark, data_dir, "code_searches")
+    fold_once(store)
+    before = search.rank(store.read("postings"), store.read("doc_lengths"), searches)
+    refresh_index(store)
+    after = search.rank(store.read("postings"), store.read("doc_lengths"), searches)
+    phases = [d.select(F.lit(p).alias("phase"), "*") for p, d in (("before_refresh", before), ("after_refresh", after))]
+    return phases[0].unionByName(phases[1])
 
 
 def feedback_volume_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,27 +143,36 @@ def run_ingest(spark: SparkSession, data_dir: str, store_root: str) -> int:
     })
 
 
+def committed_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue table that the ingest job commits, beside its quarantine."""
+    root = scratch_path(spark, "feedback-ingest")
+    run_ingest(spark, data_dir, root)
+    return VersionedStore(spark, root).read("queue")
+
+
 def _empty_archive(spark):
     return spark.createDataFrame([], "history_id long, source_id long, code_id long, description string")
 
 
 def init_store(spark: SparkSession, data_dir: str, store_root: str, with_queue: bool = True) -> VersionedStore:
-    """Create the document store from the tables when it has no version yet:
-    documents, queue (empty when the queue arrives as a stream), an empty
-    archive and the search index."""
+    """Fill a document store that has no queue yet from the tables: documents
+    (unless they were seeded before), queue (empty when the queue arrives as a
+    stream), an empty archive and the search index."""
     store = VersionedStore(spark, store_root)
-    if store.latest() is None:
-        docs = load(spark, data_dir, "code_docs")
+    if not store.has("queue"):
+        seeded = store.has("documents")
+        docs = store.read("documents") if seeded else load(spark, data_dir, "code_docs")
         queue = _queue(spark, data_dir) if with_queue else spark.createDataFrame([], SCHEMAS["code_feedback"])
         store.commit(
             replace={
-                "documents": docs,
+                **({} if seeded else {"documents": docs}),
                 "queue": queue,
                 "archive": _empty_archive(spark),
                 "postings": search.postings(docs),
                 "doc_lengths": search.document_lengths(docs),
             },
-            meta={"last_archive_id": 0},
+            same={"indexed_documents": "documents"},
+            meta={"last_archive_id": 0, "last_feedback_id": feedback.last_id(queue) or 0},
         )
     return store
 
@@ -142,36 +194,74 @@ def fold_once(store: VersionedStore, queue: DataFrame | None = None, cutoff: int
     return store.commit(
         replace={"documents": new_docs, "queue": remaining},
         append={"archive": archived},
-        meta={"last_archive_id": last_archive + added, "last_cutoff": cutoff, "folded_from": base, **(extra_meta or {})},
+        meta={
+            "last_archive_id": last_archive + added, "last_cutoff": cutoff,
+            "last_feedback_id": max(cutoff, store.meta(base).get("last_feedback_id", 0)), **(extra_meta or {}),
+        },
     )
 
 
-def refresh_index(store: VersionedStore, folded: int) -> int:
-    """Bring the postings up to date with the documents of version ``folded``,
-    re-indexing only documents whose text changed in that fold."""
-    before = store.meta(folded)["folded_from"]
-    new_docs = store.read("documents", folded)
-    postings = search.refresh_postings(store.read("postings", folded), store.read("documents", before), new_docs)
+def refresh_index(store: VersionedStore) -> int:
+    """Bring the search index up to date with the newest documents, re-indexing
+    only those whose text differs from what was last indexed, however many folds
+    ago that was. Does nothing when the index is up to date. Returns the newest version."""
+    newest = store.latest()
+    tables = store.manifest(newest)["tables"]
+    if tables["documents"] == tables["indexed_documents"]:
+        return newest
+    docs = store.read("documents", newest)
+    changed = search.changed_documents(store.read("indexed_documents", newest), docs).checkpoint()
     return store.commit(
-        replace={"postings": postings, "doc_lengths": search.document_lengths(new_docs)},
-        meta={"indexed": folded},
+        replace={
+            "postings": search.refresh_postings(store.read("postings", newest), changed, docs),
+            "doc_lengths": search.refresh_lengths(store.read("doc_lengths", newest), changed, docs),
+        },
+        same={"indexed_documents": "documents"},
+        meta={"indexed": newest},
     )
 
 
+def queue_texts(store: VersionedStore, texts: DataFrame, codes: DataFrame) -> int:
+    """Queue newly arrived texts (text_id, code_id, description) under ids that
+    continue from the last one issued; texts that may not be queued go to the
+    quarantine with a reason. Texts up to the last text_id taken are skipped, so a
+    rerun queues nothing twice. Returns the newest version."""
+    meta = store.meta()
+    if "last_text_id" in meta:
+        texts = texts.filter(F.col("text_id") > meta["last_text_id"])
+    newest = texts.agg(F.max("text_id")).first()[0]
+    if newest is None:
+        return store.latest()
+    checked = feedback.check_new_texts(texts, codes).checkpoint()
+    valid = checked.filter(F.col("reason").isNull()).drop("reason")
+    issued = meta["last_feedback_id"]
+    return store.commit(
+        append={
+            "queue": number_rows(valid, "text_id", issued, "id").select("id", "code_id", "description"),
+            "quarantine": checked.filter(F.col("reason").isNotNull()),
+        },
+        meta={"last_text_id": newest, "last_feedback_id": issued + valid.count()},
+    )
+
+
+def run_queue_texts(spark: SparkSession, data_dir: str, store_root: str) -> int:
+    """Queue the new ``goods_texts`` in the document store."""
+    store = init_store(spark, data_dir, store_root)
+    return queue_texts(store, load(spark, data_dir, "goods_texts"), load(spark, data_dir, "tariff_codes"))
+
+
 def run_weekly_fold(spark: SparkSession, data_dir: str, store_root: str, retries: int = 1) -> int:
     """The weekly job: fold everything queued (retried once on failure), then
-    refresh the search index only if the fold committed. Returns the store's
-    newest version."""
+    bring the search index up to date, also when an earlier run folded but
+    failed to do so. Returns the store's newest version."""
     store = init_store(spark, data_dir, store_root)
     error = None
     for _ in range(retries + 1):
         try:
-            folded = fold_once(store)
+            fold_once(store)
             break
         except Exception as exc:  # a failed attempt leaves no committed version
             error = exc
     else:
         raise error
-    if folded is None:
-        return store.latest()
-    return refresh_index(store, folded)
+    return refresh_index(store)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
 from tessera.operators import media, requests
+from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
@@ -71,6 +72,14 @@ def run_request_admission(spark: SparkSession, data_dir: str, store_root: str) -
     })
 
 
+def committed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admitted requests that the daily job commits, beside its error log."""
+    root = scratch_path(spark, "admission")
+    run_request_admission(spark, data_dir, root)
+    like = media_request_admission(spark, data_dir)
+    return VersionedStore(spark, root).read("admitted", schema=like.schema).select(like.columns)
+
+
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log with copies collapsed and the UTC request date added."""
     return unique_requests(spark, data_dir).withColumn("request_date", utc_date(F.col("ts")))
@@ -85,6 +94,14 @@ def run_ingest_request_log(spark: SparkSession, data_dir: str, log_path: str) ->
     append_new_rows(spark, ingest_request_log(spark, data_dir), log_path, ["request_id"], "request_date")
 
 
+def written_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log as the ingest job writes it, by request date."""
+    path = scratch_path(spark, "request-log")
+    run_ingest_request_log(spark, data_dir, path)
+    like = ingest_request_log(spark, data_dir)
+    return spark.read.schema(like.schema).parquet(path).select(like.columns)
+
+
 def rejections_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused requests and sessions per day and status."""
     return requests.refusals_by_day(authorized_requests(spark, data_dir))
@@ -102,9 +119,7 @@ def listener_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grant_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each grant is used, by whom and after expiry."""
-    return requests.grant_usage(
-        authorized_requests(spark, data_dir), resolve_clients(spark, data_dir), load(spark, data_dir, "media_grants")
-    )
+    return requests.grant_usage(authorized_requests(spark, data_dir), load(spark, data_dir, "media_grants"))
 
 
 def media_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

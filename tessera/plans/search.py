@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import feedback, search
+from tessera.functions.clock import utc_date
+from tessera.operators import search
+from tessera.session import scratch_path
+from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
 # Terms reported by the frequent-term job.
@@ -30,13 +33,18 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_index(spark: SparkSession, data_dir: str, store_root: str) -> int:
     """Commit the postings, range-partitioned and sorted by term, and the
     document lengths as a new version of the search index store."""
-    from tessera.sources.store import VersionedStore
-
     docs = _docs(spark, data_dir)
     post = search.postings(docs).repartitionByRange("term").sortWithinPartitions("term", "code_id")
     return VersionedStore(spark, store_root).commit(replace={"postings": post, "doc_lengths": search.document_lengths(docs)})
 
 
+def committed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that the indexing job commits."""
+    root = scratch_path(spark, "search-index")
+    run_build_index(spark, data_dir, root)
+    return VersionedStore(spark, root).read("postings").select("term", "code_id", "tf")
+
+
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms per document with corpus size and mean length."""
     return search.lengths_with_stats(search.document_lengths(_docs(spark, data_dir)))
@@ -66,19 +74,19 @@ def search_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_click_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: searches, those followed by a choice, and those whose top hit was the choice."""
+    return search.click_quality(
+        load(spark, data_dir, "code_searches").withColumn("search_date", utc_date(F.col("searched_at"))),
+        load(spark, data_dir, "search_choices"), load(spark, data_dir, "code_feedback"), search_codes(spark, data_dir),
+    )
+
+
 def search_zero_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches without results and why."""
     return search.zero_hits(_ranked(spark, data_dir), load(spark, data_dir, "code_searches"))
 
 
-def refresh_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings after the weekly fold, re-indexing only changed documents."""
-    docs = _docs(spark, data_dir)
-    queue = load(spark, data_dir, "code_feedback")
-    folded = feedback.append_feedback(docs, feedback.concat_feedback(queue, feedback.last_id(queue)))
-    return search.refresh_postings(search.postings(docs), docs, folded).select("term", "code_id", "tf")
-
-
 def approx_top_feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent terms of pending feedback."""
     queue = load(spark, data_dir, "code_feedback").filter(F.col("description").isNotNull())

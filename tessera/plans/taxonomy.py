@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import taxonomy
+from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
@@ -59,12 +60,22 @@ def run_seed(spark: SparkSession, data_dir: str, store_root: str) -> int:
     """Seed the document store once from the code tree; returns the version.
 
     The walk runs (and fails on a cycle) before anything is written, and the
-    new table becomes visible only when its version is committed.
+    new table becomes visible only when its version is committed. A store that
+    was seeded before stays as it is.
     """
     store = VersionedStore(spark, store_root)
-    docs = store.read("documents") if store.latest() is not None else load(spark, data_dir, "code_docs")
+    if store.meta().get("seeded"):
+        return store.latest()
+    docs = store.read("documents") if store.has("documents") else load(spark, data_dir, "code_docs")
     seeded = taxonomy.merge_descriptions(docs, taxonomy.path_descriptions(load(spark, data_dir, "tariff_codes")))
-    return store.commit(replace={"documents": seeded})
+    return store.commit(replace={"documents": seeded}, meta={"seeded": True})
+
+
+def committed_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document table that the seeding job commits."""
+    root = scratch_path(spark, "seed")
+    run_seed(spark, data_dir, root)
+    return VersionedStore(spark, root).read("documents")
 
 
 def feedback_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
-from tessera.operators import delivery
+from tessera.operators import delivery, requests
 from tessera.plans import media as media_jobs
+from tessera.session import scratch_path
 from tessera.sources.sinks import append_new_rows
+from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
 
@@ -46,18 +48,56 @@ def run_usage_event_log(spark: SparkSession, data_dir: str, log_path: str) -> No
     append_new_rows(spark, usage_event_log(spark, data_dir), log_path, ["request_id", "event_tag"], "event_date")
 
 
+def written_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage event log as the job writes it, by event date."""
+    path = scratch_path(spark, "event-log")
+    run_usage_event_log(spark, data_dir, path)
+    like = usage_event_log(spark, data_dir)
+    return spark.read.schema(like.schema).parquet(path).select(like.columns)
+
+
+def viral_download_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of completed viral downloads: media, email, visitor and address."""
+    root = scratch_path(spark, "viral-downloads")
+    run_viral_download_log(spark, data_dir, root)
+    return spark.read.parquet(root).drop("completed_date")
+
+
+def run_viral_download_log(spark: SparkSession, data_dir: str, log_path: str) -> None:
+    """Append completed viral downloads to the log, skipping those it holds already."""
+    routed = requests.route(media_jobs.unique_requests(spark, data_dir))
+    log = requests.viral_downloads(routed, download_events(spark, data_dir))
+    append_new_rows(spark, log.withColumn("completed_date", utc_date(F.col("completed_at"))), log_path, ["request_id"], "completed_date")
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted requests against delivery signals: what was never served, never ended or never admitted."""
+    return delivery.reconcile(media_jobs.authorized_requests(spark, data_dir), load(spark, data_dir, "play_signals"))
+
+
+def peak_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most simultaneous deliveries of each day, and when that number was first reached."""
+    return delivery.daily_peaks(_pairs(spark, data_dir))
+
+
 def redeem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens after charging completed downloads."""
     return delivery.redeem(load(spark, data_dir, "download_tokens"), download_events(spark, data_dir))
 
 
 def run_redeem_tokens(spark: SparkSession, data_dir: str, store_root: str) -> int:
-    """Commit the updated token table as a new version of the token store."""
-    from tessera.sources.store import VersionedStore
-
+    """Commit the updated token table, and what was charged to each token, as a
+    new version of the token store."""
     redeemed = redeem_tokens(spark, data_dir)
     tokens = redeemed.select("token_id", F.col("uses_after").alias("uses"), "max_uses")
-    return VersionedStore(spark, store_root).commit(replace={"tokens": tokens})
+    return VersionedStore(spark, store_root).commit(replace={"tokens": tokens, "redemptions": redeemed})
+
+
+def committed_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the redemption job charged to each token."""
+    root = scratch_path(spark, "tokens")
+    run_redeem_tokens(spark, data_dir, root)
+    return VersionedStore(spark, root).read("redemptions")
 
 
 def payable_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ SCHEMAS = {
     "code_docs": _struct(("code_id", L), ("description", S)),
     "code_feedback": _struct(("id", L), ("code_id", L), ("description", S)),
     "code_searches": _struct(("query_id", L), ("query_text", S), ("system_id", I), ("top_n", I), ("searched_at", TS)),
+    "search_choices": _struct(("feedback_id", L), ("query_id", L), ("chosen_at", TS)),
+    "goods_texts": _struct(("text_id", L), ("code_id", L), ("description", S)),
     "subscriptions": _struct(("id", L), ("customer_id", L), ("monthly_price_in_cents", L)),
     "seats": _struct(("id", L), ("name", S), ("customer_id", L), ("activated_on", D), ("deactivated_on", D)),
     "media_files": _struct(("media_id", L), ("length", L), ("content", T.BinaryType())),

@@ -14,12 +14,15 @@ version stays intact. Nothing is ever deleted. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
+#: Folder value that Spark writes for a NULL partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class VersionedStore:
@@ -43,8 +46,13 @@ class VersionedStore:
         return [v for v in self._folders() if self._fs.exists(self._Path(self._marker(v)))]
 
     def latest(self) -> int | None:
-        found = self.versions()
-        return found[-1] if found else None
+        return next((v for v in reversed(self._folders()) if self._fs.exists(self._Path(self._marker(v)))), None)
+
+    def _partition_values(self, path: str, column: str) -> tuple[list[str], bool]:
+        """The values of ``column`` that the folders below ``path`` hold, and whether NULL is among them."""
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(path))]
+        found = [unquote(n.split("=", 1)[1]) for n in names if n.startswith(f"{column}=")]
+        return sorted(v for v in found if v != NULL_PARTITION), NULL_PARTITION in found
 
     def manifest(self, version: int | None = None) -> dict:
         version = self.latest() if version is None else version
@@ -83,11 +91,13 @@ class VersionedStore:
         return out
 
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
-               meta: dict | None = None, replace_partitions: dict[str, tuple[DataFrame, str]] | None = None) -> int:
+               meta: dict | None = None, replace_partitions: dict[str, tuple[DataFrame, str]] | None = None,
+               same: dict[str, str] | None = None) -> int:
         """Write a new version: ``replace`` tables get a fresh folder, ``append``
         tables add one folder to their list, ``replace_partitions`` tables
         (DataFrame, partition column) take over the partition values they hold
-        from older folders; other tables keep their folders."""
+        from older folders; ``same`` lets a table name stand for what another
+        table holds in this version; other tables keep their folders."""
         current = self.manifest()
         tables = {k: list(v) for k, v in current["tables"].items()}
         # A folder left by a failed run is never reused or removed.
@@ -100,13 +110,8 @@ class VersionedStore:
             df.write.mode("errorifexists").parquet(f"{self.root}/{rel}/{name}")
             tables[name] = tables.get(name, []) + [f"{rel}/{name}"]
         for name, (df, column) in (replace_partitions or {}).items():
-            df = df.persist()
-            try:
-                found = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
-                values, nulls = sorted(v for v in found if v is not None), None in found
-                df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{rel}/{name}")
-            finally:
-                df.unpersist()
+            df.write.mode("errorifexists").partitionBy(column).parquet(f"{self.root}/{rel}/{name}")
+            values, nulls = self._partition_values(f"{self.root}/{rel}/{name}", column)
             kept = []
             for entry in tables.get(name, []):
                 left = [v for v in entry["values"] if v not in values]
@@ -114,6 +119,8 @@ class VersionedStore:
                 if left or still_nulls:
                     kept.append({**entry, "values": left, "nulls": still_nulls})
             tables[name] = kept + [{"path": f"{rel}/{name}", "column": column, "values": values, "nulls": nulls}]
+        for name, source in (same or {}).items():
+            tables[name] = list(tables[source])
         merged_meta = dict(current.get("meta", {}))
         merged_meta.update(meta or {})
         out = self._fs.create(self._Path(self._marker(version)), False)

@@ -3,8 +3,8 @@
 Each micro-batch is folded under its own largest id: documents, archive and
 queue are committed together as one store version that records the batch id,
 and the search index is refreshed after the commit. A batch whose id is
-already recorded (replayed after a restart) is skipped, so replays change
-nothing.
+already recorded (replayed after a restart) is not folded again, but an index
+that a crash left behind is still brought up to date.
 """
 
 from __future__ import annotations
@@ -18,15 +18,13 @@ from tessera.sources.streams import read_stream
 
 
 def fold_batch(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
-    if store.meta().get("last_batch_id", -1) >= batch_id:
-        return
-    batch = batch.persist()
-    try:
-        folded = fold_jobs.fold_once(store, queue=batch, extra_meta={"last_batch_id": batch_id})
-    finally:
-        batch.unpersist()
-    if folded is not None:
-        fold_jobs.refresh_index(store, folded)
+    if store.meta().get("last_batch_id", -1) < batch_id:
+        batch = batch.persist()
+        try:
+            fold_jobs.fold_once(store, queue=batch, extra_meta={"last_batch_id": batch_id})
+        finally:
+            batch.unpersist()
+    fold_jobs.refresh_index(store)
 
 
 def run_fold_stream(spark: SparkSession, queue_folder: str, store_root: str, checkpoint: str,

@@ -98,7 +98,7 @@ def test_refresh_equals_rebuild(spark, sf001):
     from tessera.operators import search
     from tessera.plans import feedback
 
-    refreshed = jobs.refresh_search_index(spark, sf001)
+    refreshed = feedback.refresh_search_index(spark, sf001)
     rebuilt = search.postings(feedback.weekly_feedback_fold(spark, sf001)).select("term", "code_id", "tf")
     assert refreshed.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(refreshed).count() == 0
 
