@@ -14,6 +14,11 @@ from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
 
+VIRAL_LOG = (
+    "request_id long, media_id long, email string, visitor_id string, is_new boolean, ip_number long, completed_at timestamp"
+)
+
+
 def _pairs(spark, data_dir):
     return delivery.pair_signals(load(spark, data_dir, "play_signals"))
 
@@ -60,7 +65,7 @@ def viral_download_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of completed viral downloads: media, email, visitor and address."""
     root = scratch_path(spark, "viral-downloads")
     run_viral_download_log(spark, data_dir, root)
-    return spark.read.parquet(root).drop("completed_date")
+    return spark.read.schema(VIRAL_LOG).parquet(root)
 
 
 def run_viral_download_log(spark: SparkSession, data_dir: str, log_path: str) -> None:
