@@ -124,16 +124,18 @@ def authorize(routed: DataFrame, grants: DataFrame, tokens: DataFrame) -> DataFr
     )
 
 
-def describe(admitted: DataFrame, media_lengths: DataFrame) -> DataFrame:
+def describe(admitted: DataFrame, files: DataFrame) -> DataFrame:
     """Content type, attachment name and content length of admitted requests.
 
-    ``media_lengths`` needs only (media_id, length); the file bytes are never read.
+    ``files`` holds (media_id, length, is_wav). Viral downloads have no grant that
+    names their format, so it comes from the file itself.
     """
     r = F.col("route")
-    joined = admitted.join(media_lengths.select("media_id", F.col("length").alias("file_length")), "media_id", "left")
+    joined = admitted.join(files.select("media_id", F.col("length").alias("file_length"), "is_wav"), "media_id", "left")
     content_type = (
         F.when((r == "stream") & (F.col("mode") == "waveform"), "application/xml")
         .when((r == "download") & (F.col("media_tag") == "wav"), "audio/x-wav")
+        .when((r == "viral") & F.col("is_wav"), "audio/x-wav")
         .otherwise("audio/mpeg")
     )
     length = F.when(r == "sample", F.expr(f"CAST({OPENING_SECONDS} * bit_rate * 1000 div 8 AS BIGINT)")).otherwise(F.col("file_length"))
@@ -141,7 +143,7 @@ def describe(admitted: DataFrame, media_lengths: DataFrame) -> DataFrame:
         "*", content_type.alias("content_type"),
         F.when(r == "download", F.col("save_to_file")).alias("attachment_name"),
         length.cast("long").alias("content_length"),
-    )
+    ).drop("is_wav")
 
 
 def resolve_clients(requests: DataFrame, *keep: str) -> DataFrame:
@@ -171,9 +173,9 @@ def refusal_log(authorized: DataFrame) -> DataFrame:
     )
 
 
-def admissions(authorized: DataFrame, media_lengths: DataFrame) -> DataFrame:
+def admissions(authorized: DataFrame, files: DataFrame) -> DataFrame:
     """Admitted requests with their response description and request date."""
-    described = describe(authorized.filter(F.col("status") == "ok"), media_lengths)
+    described = describe(authorized.filter(F.col("status") == "ok"), files)
     return described.select(
         "request_id", utc_date(F.col("ts")).alias("request_date"), "route", "mode", "media_id", "token_id",
         "content_type", "attachment_name", "content_length",

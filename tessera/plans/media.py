@@ -40,7 +40,7 @@ def authorize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content type, attachment name and length of admitted requests."""
     admitted = authorized_requests(spark, data_dir).filter(F.col("status") == "ok")
-    described = requests.describe(admitted, load(spark, data_dir, "media_files").select("media_id", "length"))
+    described = requests.describe(admitted, media.file_facts(load(spark, data_dir, "media_files")))
     return described.select("request_id", "route", "mode", "media_id", "content_type", "attachment_name", "content_length")
 
 
@@ -56,7 +56,7 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_request_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted requests with their response description and request date."""
-    return requests.admissions(authorized_requests(spark, data_dir), load(spark, data_dir, "media_files").select("media_id", "length"))
+    return requests.admissions(authorized_requests(spark, data_dir), media.file_facts(load(spark, data_dir, "media_files")))
 
 
 def run_request_admission(spark: SparkSession, data_dir: str, store_root: str) -> int:
@@ -64,10 +64,10 @@ def run_request_admission(spark: SparkSession, data_dir: str, store_root: str) -
     partitioned by request date, as one new version of the admission store;
     rerunning a date replaces that date. Returns the version."""
     authorized = authorized_requests(spark, data_dir).checkpoint()
-    lengths = load(spark, data_dir, "media_files").select("media_id", "length")
+    files = media.file_facts(load(spark, data_dir, "media_files"))
     errors = requests.refusal_log(authorized).withColumn("request_date", utc_date(F.col("ts")))
     return VersionedStore(spark, store_root).commit(replace_partitions={
-        "admitted": (requests.admissions(authorized, lengths).hint("rebalance", "request_date"), "request_date"),
+        "admitted": (requests.admissions(authorized, files).hint("rebalance", "request_date"), "request_date"),
         "errors": (errors.hint("rebalance", "request_date"), "request_date"),
     })
 

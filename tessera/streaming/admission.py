@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
-from tessera.operators import requests
+from tessera.operators import media, requests
 from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
 from tessera.sources.streams import read_stream, watermark_delay
@@ -31,7 +31,7 @@ def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: st
     ``lateness`` behind the latest ts seen."""
     grants = load(spark, data_dir, "media_grants")
     tokens = load(spark, data_dir, "download_tokens")
-    lengths = load(spark, data_dir, "media_files").select("media_id", "length")
+    files = media.file_facts(load(spark, data_dir, "media_files"))
     stream = read_stream(spark, requests_folder, "media_requests", file_glob, max_files_per_trigger)
     unique = stream.withWatermark("ts", watermark_delay(lateness)).dropDuplicatesWithinWatermark(["request_id"])
     authorized = requests.authorize(requests.route(unique), grants, tokens)
@@ -46,7 +46,7 @@ def run_admission_stream(spark: SparkSession, requests_folder: str, data_dir: st
             errors = requests.refusal_log(batch).withColumn("request_date", utc_date(F.col("ts")))
             store.commit(
                 append={
-                    "admitted": requests.admissions(batch, lengths).hint("rebalance", "request_date"),
+                    "admitted": requests.admissions(batch, files).hint("rebalance", "request_date"),
                     "errors": errors.hint("rebalance", "request_date"),
                 },
                 meta={"last_batch_id": batch_id},

@@ -32,8 +32,8 @@ def read_schemas(plan, table):
 def test_columns_are_pruned_at_the_scan(spark, sf001):
     seats = read_schemas(plan_of(billing.monthly_charge(spark, sf001)), "seats")
     assert seats and all("name:" not in s for s in seats)
-    files = read_schemas(plan_of(media.describe_responses(spark, sf001)), "media_files")
-    assert files and all("content" not in s for s in files)
+    signals = read_schemas(plan_of(usage.payable_plays(spark, sf001)), "play_signals")
+    assert signals and all("token_id" not in s for s in signals)
 
 
 def test_cutoff_is_pushed_into_the_scan(spark, sf001):
