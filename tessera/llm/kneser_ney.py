@@ -1,13 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model, counted by Spark.
+"""Interpolated modified Kneser-Ney n-gram model, counted by Spark.
 
 The model is a set of sorted hash arrays in the shared folder, one file per bucket.
 Workers map the files into memory and search them, so the model may be larger than
 their memory. Tokens are lower-cased words and one end per text.
 
-Counting takes two passes. The first counts words; a word's place in the sorted arrays
-is its number from then on. The second counts pairs of neighbouring words, dealt out by
-the first word; pairs of very frequent first words are dealt out by the second word
-instead, so no bucket gets all of them.
+Counting first numbers the words by their places in the sorted arrays. Then it counts
+the longest runs of words, dealt out by the last word but one. So a bucket knows all
+that follows a context, and passes on how many words precede each shorter run, which are
+the counts of the next lower order. Very frequent words are dealt out by another word of
+the run instead, so no bucket gets all of them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ import os
 import tempfile
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -36,6 +38,8 @@ START, END = b"", b"\n"  # neither can be a word
 GATHERED = 4_000_000
 FREQUENT = 256
 ADDED = 0.1
+#: Words of the longest runs counted.
+ORDER = 3
 
 
 def save_array(folder: str, name: str, values: np.ndarray) -> None:
@@ -92,8 +96,15 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) & ~np.uint64(255)
 
 
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """Hash of each run of two or more words; ``grams`` has a row per place in the run."""
+    return reduce(_mixed, grams)
+
+
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket with the positions that belong to it."""
+    if len(buckets) and buckets.max() < 1 << 15:
+        buckets = buckets.astype(np.int16)  # sorts much faster
     order = np.argsort(buckets, kind="stable")
     found, starts = np.unique(buckets[order], return_index=True)
     for bucket, at in zip(found.tolist(), np.split(order, starts[1:])):
@@ -104,17 +115,51 @@ def _joined(table: pa.Table, column: str, kind) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(column)])
 
 
+def _save_counts(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Sorted keys with their counts in the lowest byte; counts from 255 stand in a second array."""
+    save_array(folder, name, np.sort(keys | np.minimum(counts, 255).astype(np.uint64)))
+    many = np.flatnonzero(counts >= 255)
+    large = np.empty(len(many), [("key", np.uint64), ("count", np.int64)])
+    large["key"], large["count"] = keys[many], counts[many]
+    save_array(folder, f"{name}-large", np.sort(large, order="key"))
+
+
+def _lowest_bytes(folder: str, name: str, keys: np.ndarray) -> np.ndarray:
+    """The byte stored with each key, 0 for keys that are not there."""
+    known, out = map_array(folder, name), np.zeros(len(keys), np.int64)
+    order = np.argsort(keys)  # neighbouring searches touch neighbouring pages
+    keys = keys[order]
+    held = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)]
+    out[order] = np.where(held & ~np.uint64(255) == keys, held & np.uint64(255), 0)
+    return out
+
+
+def _saved_counts(folder: str, name: str, keys: np.ndarray) -> np.ndarray:
+    out = _lowest_bytes(folder, name, keys)
+    if (many := np.flatnonzero(out == 255)).size:
+        large = map_array(folder, f"{name}-large")
+        out[many] = large["count"][np.searchsorted(large["key"], keys[many])]
+    return out
+
+
+#: What follows a context: the sum of the counts, and how many are 1, 2 and more.
+FOLLOWED = [("key", np.uint64), ("total", np.int64), ("ones", np.uint32), ("twos", np.uint32), ("more", np.uint32)]
+
+
 @dataclass
 class KneserNey:
     """Where the arrays lie, and the numbers that hold for the whole model."""
 
     folder: str
     bits: int
+    order: int = ORDER
     offsets: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     tokens: int = 0
     words: int = 0
     frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    #: By the length of the runs: their discounts, and the buckets that hold any.
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)
+    held: dict[int, frozenset[int]] = field(default_factory=dict)
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     pairs: int = 0
     reserve: float = 0.0
@@ -141,34 +186,58 @@ class KneserNey:
                 out[at] = map_array(self.folder, f"{name}-{bucket}")[numbers[at] - self.offsets[bucket]]
         return out
 
-    def pair_bucket(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        own = np.searchsorted(self.offsets, first, "right") - 1
-        return np.where(np.isin(first, self.frequent), second % (1 << self.bits), own)
-
-    def pair_counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(first), np.int64)
-        keys = _mixed(first, second)
-        for bucket, at in _by_bucket(self.pair_bucket(first, second)):
-            known = map_array(self.folder, f"pairs-{bucket}")
-            at = at[np.argsort(keys[at])]  # neighbouring searches touch neighbouring pages
-            place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
-            held = known[place]
-            out[at] = np.where(held & ~np.uint64(255) == keys[at], held & np.uint64(255), 0)
-            if (many := at[out[at] == 255]).size:
-                large = map_array(self.folder, f"large-{bucket}")
-                out[many] = large["count"][np.searchsorted(large["key"], keys[many])]
+    def gram_bucket(self, grams: np.ndarray) -> np.ndarray:
+        own = np.searchsorted(self.offsets, grams[-2], "right") - 1
+        other = grams[0] if len(grams) > 2 else grams[1]
+        return np.where(np.isin(grams[-2], self.frequent), other % (1 << self.bits), own)
+
+    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
+        out, keys = np.zeros(pairs.shape[1], np.int64), _keys(pairs)
+        for bucket, at in _by_bucket(self.gram_bucket(pairs)):
+            if bucket in self.held[2]:
+                out[at] = _saved_counts(self.folder, f"grams-2-{bucket}", keys[at])
         return out
 
-    def log_probability(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of the model's probability of each word number after another one."""
+    def pair_probability(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
         follows = self.of_words(words, "follows").astype(np.int64)
         lower = np.maximum(follows - self.word_discounts[np.minimum(follows, 3)], 0) / max(1, self.pairs) + self.reserve / (self.words + 1)
         total = self.of_words(before, "total")
         known = np.flatnonzero((words >= 0) & (before >= 0) & (total > 0))
         count = np.zeros(len(words), np.int64)
-        count[known] = self.pair_counts(before[known], words[known])
-        own = np.maximum(count - self.pair_discounts[np.minimum(count, 3)], 0) / np.maximum(total, 1)
-        return np.log10(own + np.where(total > 0, self.of_words(before, "backoff"), 1) * lower)
+        count[known] = self.pair_counts(np.stack([before[known], words[known]]))
+        own = np.maximum(count - self.discounts[2][np.minimum(count, 3)], 0) / np.maximum(total, 1)
+        return own + np.where(total > 0, self.of_words(before, "backoff"), 1) * lower
+
+    def gram_probability(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Probability of the last word after all others of its run, from ``lower``, that after all but the first."""
+        n, out = len(grams), lower.copy()
+        known = np.flatnonzero((grams[:-1] >= 0).all(axis=0))
+        grams = grams[:, known]
+        contexts = _keys(grams[:-1])
+        for bucket, at in _by_bucket(self.gram_bucket(grams)):
+            if bucket not in self.held[n]:
+                continue
+            total = _lowest_bytes(self.folder, f"contexts-{n}-{bucket}", contexts[at])
+            at, total = at[total > 0], total[total > 0]
+            left = np.full(len(at), self.discounts[n][1])
+            if (mixed := np.flatnonzero(total == 255)).size:
+                followed = map_array(self.folder, f"followed-{n}-{bucket}")
+                followed = followed[np.searchsorted(followed["key"], contexts[at[mixed]])]
+                total[mixed] = followed["total"]
+                left[mixed] = self.discounts[n][1:] @ [followed[x] for x in ("ones", "twos", "more")] / followed["total"]
+            count = _saved_counts(self.folder, f"grams-{n}-{bucket}", _mixed(contexts[at], grams[-1, at]))
+            out[known[at]] = np.maximum(count - self.discounts[n][np.minimum(count, 3)], 0) / total + left * lower[known[at]]
+        return out
+
+    def log_probability(self, words: np.ndarray, before: np.ndarray, *earlier: np.ndarray) -> np.ndarray:
+        """log10 of the model's probability of each word number after another one and,
+        the nearest first, those ``earlier`` than that."""
+        pairs, place = _distinct(before, words)
+        out, grams = self.pair_probability(pairs[1], pairs[0])[place], np.stack([before, words])
+        for first in earlier:
+            grams = np.concatenate([first[None], grams])
+            out = self.gram_probability(grams, out)
+        return np.log10(out)
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -222,50 +291,90 @@ def _count_words(docs: DataFrame, model: KneserNey) -> None:
     model.frequent = np.array([model.offsets[r.bucket] + t for r in rows for t, n in zip(r.top, r.often) if n > least], np.int64)
 
 
-def _stream(texts: list[str], model: KneserNey) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of all tokens, of the token before each, and the tokens of each text."""
+def _stream(texts: list[str], model: KneserNey) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all tokens in the last row, those of the tokens before them in the rows above; the tokens of each text."""
     tokens = [_tokens(t) for t in texts]
     sizes = np.array([len(t) for t in tokens], np.int64)
     index = {w: i for i, w in enumerate(dict.fromkeys([START, *(w for t in tokens for w in t)]))}
     known = model.numbers(list(index))
-    now = known[np.fromiter((index[w] for t in tokens for w in t), np.int64, int(sizes.sum()))]
-    before = np.concatenate([[0], now[:-1]])
-    before[np.cumsum(sizes) - sizes] = known[0]
-    return now, before, sizes
+    grams = np.full((model.order, int(sizes.sum())), known[0])
+    grams[-1] = known[np.fromiter((index[w] for t in tokens for w in t), np.int64, grams.shape[1])]
+    starts = np.cumsum(sizes) - sizes
+    for row in range(model.order - 2, -1, -1):
+        grams[row, 1:] = grams[row + 1, :-1]
+        grams[row, starts] = known[0]
+    return grams, sizes
+
+
+COUNTS = "bucket long, heads binary, runs binary, others binary, counts binary"
 
 
-def _count_pairs(docs: DataFrame, model: KneserNey) -> None:
+def _count_grams(docs: DataFrame, model: KneserNey) -> None:
     kind = np.uint32 if model.offsets[-1] < 1 << 32 else np.uint64
+    names = [c.split()[0] for c in COUNTS.split(", ")]
 
-    def passed_on(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for bucket, at in _by_bucket(model.pair_bucket(first, second)):
-            heads, starts = np.unique(first[at], return_index=True)
-            columns = [heads.astype(kind), np.diff([*starts, len(at)]).astype(np.uint32), second[at].astype(kind), counts[at].astype(np.uint32)]
-            yield pa.RecordBatch.from_arrays([pa.array([bucket]), *(pa.array([c.tobytes()]) for c in columns)], names=["bucket", "heads", "runs", "second", "counts"])
+    def passed_on(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+        for bucket, at in _by_bucket(model.gram_bucket(grams)):
+            heads, starts = np.unique(grams[0, at], return_index=True)
+            columns = [heads.astype(kind), np.diff(starts, append=len(at)).astype(np.uint32), grams[1:, at].T.astype(kind), counts[at].astype(np.uint32)]
+            yield bucket, *(c.tobytes() for c in columns)
+
+    def received(table: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
+        heads = np.repeat(_joined(table, "heads", kind), _joined(table, "runs", np.uint32))
+        others = _joined(table, "others", kind).reshape(-1, n - 1).T
+        return _summed(np.concatenate([heads[None], others]).astype(np.int64), _joined(table, "counts", np.uint32).astype(np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[np.ndarray] = []
+
+        def all_held() -> Iterator[pa.RecordBatch]:
+            grams = np.concatenate(held, axis=1)
+            held.clear()
+            for row in passed_on(*_summed(grams)):
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], names=names)
+
         for batch in batches:
             for part in text_slices(batch):
-                now, before, _ = _stream(slice_texts(part), model)
-                held.append((before, now))
-                if sum(len(h[0]) for h in held) > GATHERED:
-                    yield from passed_on(*_summed(*map(np.concatenate, zip(*held))))
-                    held.clear()
+                held.append(_stream(slice_texts(part), model)[0])
+                if sum(h.shape[1] for h in held) > GATHERED:
+                    yield from all_held()
         if held:
-            yield from passed_on(*_summed(*map(np.concatenate, zip(*held))))
+            yield from all_held()
+
+    def occurring(bucket: int, counts: np.ndarray) -> np.ndarray:
+        """The bucket, and how many runs in it occur 0, 1, ... and at least 5 times."""
+        return np.array([bucket, *np.bincount(np.minimum(counts, 5), minlength=6)])
+
+    def save_longer(n: int) -> Callable[[pa.Table], pa.Table]:
+        def save(table: pa.Table) -> pa.Table:
+            bucket = table.column("bucket")[0].as_py()
+            if bucket < 0:
+                return table  # what longer runs have told
+            grams, counts = received(table, n)
+            contexts = _keys(grams[:-1])
+            _save_counts(model.folder, f"grams-{n}-{bucket}", _mixed(contexts, grams[-1]), counts)
+            starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
+            followed = np.empty(len(starts), FOLLOWED)
+            followed["key"] = contexts[starts]
+            for name, x in (("total", counts), ("ones", counts == 1), ("twos", counts == 2), ("more", counts > 2)):
+                followed[name] = np.add.reduceat(x.astype(np.int64), starts)
+            # Most contexts are followed by single words only, whose number says all.
+            single = (followed["total"] == followed["ones"]) & (followed["total"] < 255)
+            save_array(model.folder, f"contexts-{n}-{bucket}", np.sort(followed["key"] | np.where(single, followed["total"], 255).astype(np.uint64)))
+            save_array(model.folder, f"followed-{n}-{bucket}", np.sort(followed[~single], order="key"))
+            rows = [(-n, b"", b"", b"", occurring(bucket, counts).tobytes()), *passed_on(*_summed(grams[1:]))]
+            return pa.table(dict(zip(names, map(list, zip(*rows)))))
+
+        return save
 
     def save(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
-        heads = np.repeat(_joined(table, "heads", kind), _joined(table, "runs", np.uint32)).astype(np.int64)
-        first, second, counts = _summed(heads, _joined(table, "second", kind).astype(np.int64), _joined(table, "counts", np.uint32).astype(np.int64))
-        keys = _mixed(first, second)
-        save_array(model.folder, f"pairs-{bucket}", np.sort(keys | np.minimum(counts, 255).astype(np.uint64)))
-        many = np.flatnonzero(counts >= 255)
-        large = np.empty(len(many), [("key", np.uint64), ("count", np.int64)])
-        large["key"], large["count"] = keys[many], counts[many]
-        save_array(model.folder, f"large-{bucket}", np.sort(large, order="key"))
-        rows = [(-1, np.bincount(np.minimum(counts, 5), minlength=6), np.zeros(0, np.int64))]
+        if bucket < 0:
+            told = [np.frombuffer(x.as_buffer(), np.int64).tolist() for x in table.column("counts")]
+            return pa.table({"bucket": [bucket] * len(told), "ids": told, "numbers": pa.array([[]] * len(told), pa.list_(pa.int64()))})
+        (first, second), counts = received(table, 2)
+        _save_counts(model.folder, f"grams-2-{bucket}", _mixed(first, second), counts)
+        rows = [(-2, occurring(bucket, counts), np.zeros(0, np.int64))]
         ids, starts = np.unique(first, return_index=True)
         sums = [np.add.reduceat(x, starts) for x in (counts, counts == 1, counts == 2, counts > 2)] if len(ids) else [ids] * 4
         for to, at in _by_bucket(np.searchsorted(model.offsets, ids, "right") - 1):
@@ -275,10 +384,16 @@ def _count_pairs(docs: DataFrame, model: KneserNey) -> None:
             rows.append((to, ids[at], follows[at]))
         return pa.table({"bucket": [r[0] for r in rows], "ids": [r[1].tolist() for r in rows], "numbers": [r[2].tolist() for r in rows]})
 
-    made = docs.select("text").mapInArrow(count, "bucket long, heads binary, runs binary, second binary, counts binary")
+    made = docs.select("text").mapInArrow(count, COUNTS)
+    for n in range(model.order, 2, -1):
+        made = made.groupBy("bucket").applyInArrow(save_longer(n), COUNTS)
     parts = staged(made.groupBy("bucket").applyInArrow(save, "bucket long, ids array<long>, numbers array<long>"), "parts")
-    seen = np.array([r.ids for r in parts.where("bucket < 0").select("ids").collect()]).reshape(-1, 6).sum(axis=0)
-    model.pair_discounts, model.pairs = discounts(seen[1:5]), int(seen.sum())
+    told = parts.where("bucket < 0").select("bucket", "ids").collect()  # a row per bucket and length
+    for n in range(2, model.order + 1):
+        seen = np.array([r.ids for r in told if r.bucket == -n], np.int64).reshape(-1, 7)
+        model.held[n], model.discounts[n] = frozenset(seen[:, 0].tolist()), discounts(seen[:, 2:6].sum(axis=0))
+        if n == 2:
+            model.pairs = int(seen[:, 1:].sum())
 
     def finish(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
@@ -291,7 +406,7 @@ def _count_pairs(docs: DataFrame, model: KneserNey) -> None:
             else:
                 sums[:, at] += numbers.reshape(4, -1)
         save_array(model.folder, f"total-{bucket}", sums[0])
-        save_array(model.folder, f"backoff-{bucket}", (model.pair_discounts[1:] @ sums[1:] / np.maximum(1, sums[0])).astype(np.float32))
+        save_array(model.folder, f"backoff-{bucket}", (model.discounts[2][1:] @ sums[1:] / np.maximum(1, sums[0])).astype(np.float32))
         save_array(model.folder, f"follows-{bucket}", follows)
         return pa.table({"seen": [np.bincount(np.minimum(follows, 5), minlength=6).tolist()]})
 
@@ -302,25 +417,28 @@ def _count_pairs(docs: DataFrame, model: KneserNey) -> None:
     model.reserve = float(taken / model.pairs) if model.pairs else 1.0
 
 
-def _summed(first: np.ndarray, second: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in order, with the sum of their counts (1 each if none are given)."""
-    small = not len(first) or max(first.max(), second.max()) < 1 << 32
-    if small and counts is None:
-        keys, counts = np.unique(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64), return_counts=True)
-        return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), counts
-    order = np.argsort(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)) if small else np.lexsort((second, first))
-    first, second = first[order], second[order]
-    starts = np.flatnonzero(np.concatenate([[len(first) > 0], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])[: len(first)])
-    counts = np.ones(len(first), np.int64) if counts is None else counts[order]
-    return first[starts], second[starts], np.add.reduceat(counts, starts) if len(starts) else counts
-
-
-def fit(docs: DataFrame) -> KneserNey:
-    """Count the model on the whole texts of all given rows; a NULL text is one end."""
+def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, with the sum of their counts (1 each if none are given)."""
+    bits = int(grams.max()).bit_length() if grams.size else 0
+    if small := bits * len(grams) <= 64:
+        keys = reduce(lambda key, row: key << np.uint64(bits) | row, grams.astype(np.uint64))
+        if counts is None:
+            keys, counts = np.unique(keys, return_counts=True)
+            shifts = np.arange(len(grams) - 1, -1, -1, dtype=np.uint64)[:, None] * np.uint64(bits)
+            return (keys >> shifts & np.uint64((1 << bits) - 1)).astype(np.int64), counts
+    order = np.argsort(keys) if small else np.lexsort(grams[::-1])
+    grams = grams[:, order]
+    starts = np.flatnonzero(np.concatenate([[True], (grams[:, 1:] != grams[:, :-1]).any(axis=0)])[: len(order)])
+    counts = np.ones(len(order), np.int64) if counts is None else counts[order]
+    return grams[:, starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
+def fit(docs: DataFrame, order: int = ORDER) -> KneserNey:
+    """Count runs of up to ``order`` words, at least 2, on the whole texts of all given rows; a NULL text is one end."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = KneserNey(scratch_path(docs.sparkSession, "kneser-ney"), max(0, (buckets - 1).bit_length()))
+    model = KneserNey(scratch_path(docs.sparkSession, "kneser-ney"), max(0, (buckets - 1).bit_length()), order)
     _count_words(docs, model)
-    _count_pairs(docs, model)
+    _count_grams(docs, model)
     return model
 
 
@@ -337,10 +455,9 @@ def lm_scores(docs: DataFrame, model: KneserNey) -> DataFrame:
     """
 
     def compute(texts: list[str]) -> list[np.ndarray]:
-        now, before, sizes = _stream(texts, model)
-        starts = np.cumsum(sizes) - sizes
-        pairs, place = _distinct(before, now)
-        score = np.add.reduceat(model.log_probability(pairs[1], pairs[0])[place], starts)
+        grams, sizes = _stream(texts, model)
+        now, starts = grams[-1], np.cumsum(sizes) - sizes
+        score = np.add.reduceat(model.log_probability(*grams[::-1]), starts)
         distinct, at = np.unique(now, return_inverse=True)
         count = model.of_words(distinct, "count")[at]
         base = np.log10((count + ADDED) / (model.tokens + ADDED * (model.words + 1)))

@@ -163,3 +163,19 @@ def test_language_model_is_a_distribution_and_beats_unigrams(spark):
     assert math.isclose(rows[0].base_score, base)
     empty = kneser_ney.fit(documents(spark, texts).limit(0))
     assert all(np.isfinite(r.score) for r in kneser_ney.lm_scores(documents(spark, texts[:3]), empty).collect())
+
+
+def test_language_model_uses_two_words_of_context(spark):
+    # The word after "x" depends on the word before it.
+    texts = ["a x b", "c x d"] * 50
+    model = kneser_ney.fit(documents(spark, texts))
+    right, wrong = sorted(kneser_ney.lm_scores(documents(spark, ["a x b", "a x d"]), model).collect())
+    assert right.score > wrong.score + 1
+    words = model.numbers([b"a", b"b", b"c", b"d", b"x", kneser_ney.END, b"unseen"])
+    for first in words:
+        for second in words:
+            held = model.log_probability(words, np.full(7, second), np.full(7, first))
+            assert math.isclose((10**held).sum(), 1, abs_tol=1e-5)
+    pairs = kneser_ney.fit(documents(spark, texts), order=2)
+    right, wrong = sorted(kneser_ney.lm_scores(documents(spark, ["a x b", "a x d"]), pairs).collect())
+    assert math.isclose(right.score, wrong.score)
