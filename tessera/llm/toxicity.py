@@ -105,10 +105,10 @@ class Matcher:
         for start in sorted(found):
             if start < done:
                 continue
-            begin = max(text.rfind(mark, done, start) for mark in ".!?;:\n") + 1
+            begin = max(done, *(text.rfind(mark, done, start) + 1 for mark in ".!?;:\n"))
             stop = CLAUSE_END.search(text, start)
             done = stop.end() if stop else len(text)
-            weight = self.clause(text, max(begin, 0), done, found)
+            weight = self.clause(text, begin, done, found)
             total, clauses = total + weight, clauses + (weight > 0)
         return total, clauses
 

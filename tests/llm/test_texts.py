@@ -46,6 +46,12 @@ def test_grammar_weighs_context():
     assert score("i will kill you") > score("i will kill time") == 0
 
 
+def test_neighbouring_clauses_count_once():
+    score = toxicity.Matcher({"idiot": 2.0, "moron": 3.0}).score
+    parts = ["you idiot.", " moron.", " not an idiot!", " a moron"]
+    assert score("".join(parts)) == (sum(score(p)[0] for p in parts), 4)
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(2)
     kinds = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "eit"], "cc": ["oux", "elle", "ais"]}
