@@ -26,7 +26,7 @@ BRANCHES = 8
 #: Vectors that a leaf should hold, and that one task searches at a time.
 LEAF, BLOCK = 1024, 8192
 NEAREST = 20
-RECALL = 0.95
+RECALL = 0.97
 CALIBRATION = 256
 
 

@@ -1,5 +1,6 @@
 """Near duplicates, shards, mixing, neighbours and language-model scores on small tables."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -139,6 +140,17 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(few.limit(0), few).count() == 0
 
 
+def test_visited_leaves_hold_nearly_all_neighbours():
+    sample = np.random.default_rng(11).normal(size=(4000, 8))
+    tree = neighbours.grow(sample, 20)
+    visits = neighbours.calibrate(tree, sample, 20, neighbours.RECALL)
+    leaf, found = tree.leaf_of(sample), []
+    for q in np.linspace(0, 3999, neighbours.CALIBRATION).astype(int):
+        true = [i for i in np.argsort(-(sample @ sample[q])) if i != q][:20]
+        found.append(np.isin(leaf[true], list(itertools.islice(tree.visit(sample[q]), visits))).mean())
+    assert np.mean(found) >= 0.97
+
+
 def test_language_model_is_a_distribution_and_beats_unigrams(spark):
     rng = random.Random(10)
     follows = {w: rng.sample("abcdefgh", 3) for w in "abcdefgh"}
