@@ -22,7 +22,8 @@ DATE = r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]([./])
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])"
 PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"
-CARD = r"(?<![0-9])(?:[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{13,19})(?![0-9])"
+#: Digits that may be a card number, or four and more groups of which some may be one.
+CARD = r"(?<![0-9])(?:[0-9]{4}(?:(?: [0-9]{4}(?![0-9])){3,}+|(?:-[0-9]{4}(?![0-9])){3,}+)|[0-9]{13,19}(?![0-9]))"
 VALUE = "|".join([SECRET, EMAIL, DATE, ADDRESS, PHONE, SOCIAL, CARD])
 
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days: 1900 to 2099
@@ -87,14 +88,42 @@ def _checksum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, d: total + d) % 10
 
 
+def _digits(text: Column) -> Column:
+    return F.translate(text, " -", "")
+
+
+def _valid(number: Column) -> Column:
+    """Whether the last digit is the right check digit of those before it."""
+    digits = _digits(number)
+    return (_checksum(F.substr(digits, F.lit(1), F.length(digits) - 1)) + F.right(digits, F.lit(1)).cast("int")) % 10 == 0
+
+
 def _card(value: Column, key: str) -> Column:
-    """All digits but the last are permuted; the last keeps its distance from the right
-    check digit, so valid numbers stay valid and others stay invalid."""
-    body = F.substr(value, F.lit(1), F.length(value) - 1)
-    only = lambda text: F.regexp_replace(text, "[^0-9]", "")
-    made = _permuted_text(body, key)
-    last = F.pmod(F.right(value, F.lit(1)).cast("int") + _checksum(only(body)) - _checksum(only(made)), F.lit(10))
-    return F.concat(made, last.cast("string"))
+    """Another valid number: all digits but the last are permuted, the last is their check digit."""
+    made = _permuted_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
+    return F.concat(made, F.pmod(-_checksum(_digits(made)), F.lit(10)).cast("string"))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """``value`` with its valid card numbers replaced; other numbers, such as times or
+    orders, stay. Groups of digits are read one by one, as a card may follow a year."""
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit("").alias("done"), F.lit("").alias("held"))
+
+    def step(state: Column, group: Column) -> Column:
+        now = F.concat(state["held"], group)
+        number, first = F.rtrim(now, F.lit(" -")), F.regexp_extract(now, "^[0-9]+[ -]?", 0)
+        whole = F.length(_digits(now)) >= 13
+        card = whole & _valid(number)
+        settled = F.when(card, F.concat(_card(number, key), F.substr(now, F.length(number) + 1))).when(whole, first).otherwise("")
+        held = F.when(card, "").when(whole, F.substr(now, F.length(first) + 1)).otherwise(now)
+        full = F.length(state["done"]) > 4000  # a long text is not copied for each group
+        return F.struct(
+            F.when(full, F.concat(state["parts"], F.array(state["done"]))).otherwise(state["parts"]).alias("parts"),
+            F.concat(F.when(full, "").otherwise(state["done"]), settled).alias("done"), held.alias("held"),
+        )
+
+    groups = F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0))
+    return F.aggregate(groups, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), s["done"], s["held"]))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -123,7 +152,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), F.concat(_permuted_text(F.regexp_replace(value, r"\.[^.@]*$", ""), key), F.regexp_extract(value, r"\.[^.@]*$", 0)))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
-        .when(value.rlike(r"^[0-9]{4}[0-9 -]{8,14}[0-9]$"), _card(value, key))
+        .when(value.rlike(f"^(?:{CARD})$"), _cards(value, key))
         .when(value.startswith("+"), F.concat(F.substr(value, F.lit(1), at), _permuted_text(F.substr(value, at + 1), key)))
         .when(value.rlike("^[0-9A-Fa-f]{32,}$"), _permuted_text(value, key, letters=6))
         .otherwise(_permuted_text(value, key))

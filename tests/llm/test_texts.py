@@ -100,7 +100,7 @@ def luhn(number):
 
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up numbers and addresses.
-    values = ["4111 1111 1111 1111", "5500000000000004", "1234567812345678", "2001-02-28", "24/12/1999", "10.20.30.40", "+1 (017) 555-7713", "078-05-1120", "jo.doe@mail.example.com", "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"]
+    values = ["4111 1111 1111 1111", "5500000000000004", "1234567812345670", "2001-02-28", "24/12/1999", "10.20.30.40", "+1 (017) 555-7713", "078-05-1120", "jo.doe@mail.example.com", "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"]
     texts = [f"é {v}, and {v}." for v in values] + [None, "", "version 2.0 of 2001 costs 15"]
     done = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
     assert done[-3:] == texts[-3:]
@@ -109,11 +109,23 @@ def test_pseudonyms_keep_format_and_links(spark):
         assert first == second != value
         if "." not in value or "@" in value:
             assert re.sub("[0-9]", "9", re.sub("[a-z]", "a", first)).split("@")[0] == re.sub("[0-9]", "9", re.sub("[a-z]", "a", value)).split("@")[0]
-    assert [luhn(re.fullmatch(r"é (.*), and .*", t)[1]) for t in done[:3]] == [True, True, luhn(values[2])]
+    assert [luhn(re.fullmatch(r"é (.*), and .*", t)[1]) for t in done[:3]] == [True, True, True]
     other = pseudonyms.pseudonymise(table(spark, texts), "other key").orderBy("doc_id").collect()
     assert all(a != b.text for a, b in zip(done[:10], other))
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    # Made-up numbers: a time, an order and groups that fail the checksum, then a card among other groups.
+    kept = ["at 1700000000123 ms", "order 1234567812345678", "1234 5678 1234 5678", "1990 1991 1992 1993 1994 " * 3000]
+    mixed = ["in 2024 4111 1111 1111 1111 2025", "4111-1111-1111-1111-20245"]
+    assert not any(luhn(re.sub("[^0-9]", "", t)) for t in kept[:3])
+    done = [r.text for r in pseudonyms.pseudonymise(table(spark, kept + mixed), "key").orderBy("doc_id").collect()]
+    assert done[:3] == kept[:3] and len(done[3]) == len(kept[3])
+    card = re.fullmatch("in 2024 ([0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}) 2025", done[4])[1]
+    assert luhn(card.replace(" ", "")) and card != "4111 1111 1111 1111"
+    assert done[5] == card.replace(" ", "-") + "-20245" or luhn(done[5][:19].replace("-", "")) and done[5][:19] != mixed[1][:19]
+
+
 def test_address_permutation_has_no_collisions(spark):
     rows = [f"10.0.{i // 256}.{i % 256}" for i in range(3000)]
     assert pseudonyms.pseudonymise(table(spark, rows), "key").select("text").distinct().count() == 3000
