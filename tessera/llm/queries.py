@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, kneser_ney, language, mixing, neighbours, pseudonyms, quality, sharding, simhash, toxicity
+from tessera.llm import (
+    byte_pairs, clustering, kneser_ney, language, minhash, mixing, negatives, neighbours, pseudonyms, quality, sharding, simhash, toxicity,
+)
 from tessera.llm.texts import remainder
 from tessera.sources.tables import load
 
@@ -96,3 +98,21 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = load(spark, data_dir, "documents"), remainder("doc_id", 10) == 0
     scored = kneser_ney.lm_scores(docs, kneser_ney.fit(docs.where(~held_out)))
     return _held_out(scored, held_out, *[f.name for f in kneser_ney.FIELDS])
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding. Each seventh row counts under the next
+    label, so that some near vectors carry another label, as in data labelled with mistakes."""
+    vectors = load(spark, data_dir, "embeddings")
+    moved = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return negatives.hard_negatives(moved, moved.where("vec_id % 50 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance, and the sums that tell how tight the clusters are."""
+    return clustering.clusters(load(spark, data_dir, "embeddings"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return minhash.near_duplicates(load(spark, data_dir, "documents"))
