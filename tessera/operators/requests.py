@@ -8,7 +8,7 @@ checked in a fixed order; the first failed check is its status.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import ticks, utc_date
@@ -203,39 +203,46 @@ def daily_visitors(requests: DataFrame, relative_error: float = 0.01) -> DataFra
     )
 
 
-def sessions(routed: DataFrame, gap_minutes: int = 30, fragment_hours: int = 1) -> DataFrame:
-    """Group each visitor's requests into sessions split by gaps over
-    ``gap_minutes``.
+def _joined(df: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Number the runs of (first_us, last_us) spans within ``keys`` that no gap over ``gap_minutes`` splits."""
+    w = Window.partitionBy(*keys).orderBy("first_us")
+    prev_end = F.max("last_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(prev_end.isNull() | (F.col("first_us") - prev_end > gap_minutes * 60_000_000), 1).otherwise(0)
+    return df.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
-    Sessions are first cut within (visitor, hour) fragments in parallel, so a
-    visitor with a very large share of requests is spread over many tasks;
-    fragments are then merged per visitor, which touches one row per fragment.
-    """
-    from pyspark.sql import Window
 
-    gap = gap_minutes * 60 * 1_000_000
-    frag = fragment_hours * 3_600_000_000
+def visits(routed: DataFrame, gap_minutes: int = 30, fragment_hours: int = 1) -> DataFrame:
+    """Spans of requests within each (visitor, hour): visitor, first_us, last_us, requests, routes.
+
+    Cutting by the hour spreads a visitor with a very large share of requests over many tasks.
+    """
     cookie = F.try_element_at("cookies", F.lit(VISITOR_COOKIE))
+    us = F.unix_micros("ts")
     rows = routed.select(
         F.when(cookie.isNotNull() & (cookie != ""), cookie).otherwise(F.concat(F.lit("session:"), F.col("session_id"))).alias("visitor"),
-        F.unix_micros("ts").alias("us"), "ts", "route",
-    ).withColumn("fragment", F.floor(F.col("us") / frag))
+        us.alias("first_us"), us.alias("last_us"), "route", F.floor(us / (fragment_hours * 3_600_000_000)).alias("fragment"),
+    )
+    return _joined(rows, ["visitor", "fragment"], gap_minutes).groupBy("visitor", "fragment", "_sid").agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+        F.count(F.lit(1)).alias("requests"), F.collect_set("route").alias("routes"),
+    ).drop("fragment", "_sid")
 
-    def cut(df, keys, start_col, end_col):
-        w = Window.partitionBy(*keys).orderBy(start_col)
-        prev_end = F.max(end_col).over(w.rowsBetween(Window.unboundedPreceding, -1))
-        starts = F.when(prev_end.isNull() | (F.col(start_col) - prev_end > gap), 1).otherwise(0)
-        return df.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
-    local = cut(rows, ["visitor", "fragment"], "us", "us").groupBy("visitor", "fragment", "_sid").agg(
-        F.min("us").alias("first_us"), F.max("us").alias("last_us"),
-        F.count(F.lit(1)).alias("requests"), F.collect_set("route").alias("routes"),
-    )
-    merged = cut(local, ["visitor"], "first_us", "last_us").groupBy("visitor", "_sid").agg(
+def merge_visits(spans: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions, in the columns of ``visits``, that spans of the same visitor form together."""
+    return _joined(spans, ["visitor"], gap_minutes).groupBy("visitor", "_sid").agg(
         F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
         F.sum("requests").cast("long").alias("requests"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("routes")))).alias("routes"),
-    )
+    ).drop("_sid")
+
+
+def sessions(routed: DataFrame, gap_minutes: int = 30, fragment_hours: int = 1) -> DataFrame:
+    """Group each visitor's requests into sessions split by gaps over ``gap_minutes``."""
+    return with_session_times(merge_visits(visits(routed, gap_minutes, fragment_hours), gap_minutes))
+
+
+def with_session_times(merged: DataFrame) -> DataFrame:
     return merged.select(
         "visitor", F.timestamp_micros("first_us").alias("session_start"), F.timestamp_micros("last_us").alias("session_end"),
         "requests", "routes",

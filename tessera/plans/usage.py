@@ -65,7 +65,7 @@ def viral_download_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of completed viral downloads: media, email, visitor and address."""
     root = scratch_path(spark, "viral-downloads")
     run_viral_download_log(spark, data_dir, root)
-    return spark.read.schema(VIRAL_LOG).parquet(root)
+    return spark.read.schema(VIRAL_LOG).parquet(root).drop("completed_date")
 
 
 def run_viral_download_log(spark: SparkSession, data_dir: str, log_path: str) -> None:

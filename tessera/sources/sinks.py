@@ -19,7 +19,8 @@ def append_new_rows(spark, df: DataFrame, path: str, key: list[str], partition_c
     Only the partitions that ``df`` touches are read back (their values, one
     per day, are listed first so the scan is pruned statically), so a rerun or
     a resumed run adds nothing twice and costs a pruned scan, not a full one.
-    The first run writes straight through.
+    The first run writes straight through; if it was stopped before any row was
+    written, the next one finds an empty table.
     """
     if not path_exists(spark, path):
         df.write.partitionBy(partition_col).parquet(path)
@@ -27,7 +28,7 @@ def append_new_rows(spark, df: DataFrame, path: str, key: list[str], partition_c
     cached = df.persist()
     try:
         touched = [r[0] for r in cached.select(partition_col).distinct().collect()]
-        existing = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
+        existing = spark.read.schema(df.schema).parquet(path).filter(F.col(partition_col).isin(touched))
         new_rows = cached.join(existing.select(*key), key, "left_anti")
         new_rows.write.mode("append").partitionBy(partition_col).parquet(path)
     finally:

@@ -29,8 +29,9 @@ TASKS_PER_DATE = 4
 def stream_events(signals: DataFrame, downloads: bool = True, lateness: str = LATENESS,
                   longest_play: str = LONGEST_PLAY) -> DataFrame:
     """Usage events of a signal stream whose rows arrive at most ``lateness``
-    behind the latest ts seen, for plays at most ``longest_play`` long."""
-    marked = signals.withWatermark("ts", watermark_delay(lateness))
+    behind the latest ts seen, for plays at most ``longest_play`` long. Signals
+    that are neither a start nor an end say nothing about an event."""
+    marked = signals.filter(F.col("kind").isin("start", "end")).withWatermark("ts", watermark_delay(lateness))
     is_start = F.col("kind") == "start"
     # Events that need one signal: one de-duplication over all signals.
     unique = marked.dropDuplicatesWithinWatermark(["request_id", "kind"])

@@ -34,9 +34,8 @@ def test_read_media_files(spark, tmp_out):
         with open(os.path.join(folder, f"{media_id}.mp3"), "wb") as f:
             f.write(payload)
     got = {r.media_id: (r.length, bytes(r.content)) for r in read_media(spark, folder, "*.mp3").collect()}
-    # Spark's file sources skip zero-length files.
-    assert got == {7: (3, b"abc")}
-    assert [r.length for r in read_media(spark, folder).select("media_id", "length").collect()] == [3]
+    assert got == {7: (3, b"abc"), 12: (0, b"")}
+    assert sorted(r.length for r in read_media(spark, folder).select("media_id", "length").collect()) == [0, 3]
 
 
 def test_preview_in_whole_buffers(spark):

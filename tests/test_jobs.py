@@ -47,3 +47,15 @@ def test_index_and_tokens_written(spark, sf001, tmp_out):
     assert tokens.count() == before.count()
     added = tokens.agg(F.sum("uses")).first()[0] - before.agg(F.sum("uses")).first()[0]
     assert added == usage.redeem_tokens(spark, sf001).agg(F.sum("completions")).first()[0]
+
+
+def test_logs_resume_after_a_first_write_that_was_stopped(spark, sf001, tmp_out):
+    import os
+
+    os.makedirs(f"{tmp_out}/log/_temporary")  # what a stopped write leaves
+    media.run_ingest_request_log(spark, sf001, f"{tmp_out}/log")
+    assert spark.read.parquet(f"{tmp_out}/log").count() == media.unique_requests(spark, sf001).count()
+
+
+def test_viral_download_log_has_the_declared_columns(spark, sf001):
+    assert usage.viral_download_log(spark, sf001).columns == ["request_id", "media_id", "email", "visitor_id", "is_new", "ip_number", "completed_at"]

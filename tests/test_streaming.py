@@ -145,3 +145,15 @@ def test_rows_exactly_at_the_lateness_bound_are_kept(spark, tmp_out):
     plays.run_event_stream(spark, landing, f"{tmp_out}/events", f"{tmp_out}/ckpt", file_glob="signals-*.parquet",
                            max_files_per_trigger=1).awaitTermination()
     assert sorted(r.request_id for r in spark.read.parquet(f"{tmp_out}/events").collect()) == [0, 1, 2]
+
+
+def test_signals_of_another_kind_make_no_event(spark, tmp_out):
+    import datetime as dt
+
+    # Signals made up for the test: a pause is neither a start nor an end.
+    t0 = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(1, "people_radio", "start", t0, None, None), (1, "people_radio", "pause", t0 + dt.timedelta(minutes=5), "eof", None),
+            (2, "download", "pause", t0, "eof", 7)]
+    spark.createDataFrame(rows, "request_id long, mode string, kind string, ts timestamp, outcome string, token_id long").write.parquet(f"{tmp_out}/in")
+    plays.run_event_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out", f"{tmp_out}/ckpt", file_glob="*.parquet").awaitTermination()
+    assert [(r.request_id, r.event_tag) for r in spark.read.parquet(f"{tmp_out}/out").collect()] == [(1, "people_radio_start")]
