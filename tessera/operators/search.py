@@ -13,14 +13,13 @@ scores are rounded to 6 places and ties broken by code_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import STOP_WORDS, terms
+from tessera.operators.topn import top_matches
 
 K1, B = 1.2, 0.75
-# Largest weight table broadcast to the query side (about 40 bytes a row).
-BROADCAST_WEIGHT_ROWS = 5_000_000
 
 
 def analyze(docs: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
@@ -75,37 +74,24 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 
 def term_weights(post: DataFrame, docs: DataFrame) -> DataFrame:
-    """(term, code_id, weight): each posting's BM25 contribution, which does
+    """(term, code_id, dl, weight): each posting's BM25 contribution, which does
     not depend on the query, so searching is a sum of weights."""
     n_docs, avg_dl = corpus_stats(post, docs)
     per_term = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / avg_dl)
     weight = idf(F.col("df"), n_docs) * tf * F.lit(K1 + 1) / (tf + norm)
-    return post.join(per_term, "term").select("term", "code_id", weight.alias("weight"))
+    return post.join(per_term, "term").select("term", "code_id", "dl", weight.alias("weight"))
 
 
-def rank(post: DataFrame, docs: DataFrame, queries: DataFrame,
-         broadcast_rows: int = BROADCAST_WEIGHT_ROWS) -> DataFrame:
+def rank(post: DataFrame, docs: DataFrame, queries: DataFrame) -> DataFrame:
     """Best ``top_n`` matches per query: query_id, rank_pos, code_id, score.
 
-    Query terms are hash-partitioned by query_id once; the weights are
-    broadcast when their counted size allows, so candidates, their sums and
-    the top-n window all stay in the query's partition and a term found in
-    most documents is spread over the queries that use it. Beyond the size
-    limit the weights are shuffled by term instead (AQE splits hot terms).
+    The weights are worked out once; searches then need no shuffle, and
+    documents that cannot reach a query's n-th score are not scored.
     """
-    weights = term_weights(post, docs).persist()
-    rows = weights.count()
-    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    q = query_terms(queries).repartition(parts, "query_id")
-    side = F.broadcast(weights) if rows <= broadcast_rows else weights
-    scored = q.join(side, "term").groupBy("query_id", "top_n", "code_id").agg(
-        F.round(F.sum("weight"), 6).alias("score")
-    )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("code_id"))
-    ranked = scored.withColumn("rank_pos", F.row_number().over(order))
-    return ranked.filter(F.col("rank_pos") <= F.col("top_n")).select("query_id", "rank_pos", "code_id", "score")
+    asked = queries.select("query_id", "top_n", F.array_distinct(terms(F.col("query_text"))).alias("terms"))
+    return top_matches(term_weights(post, docs), asked)
 
 
 def search(hits: DataFrame, docs: DataFrame, codes: DataFrame, queries: DataFrame) -> DataFrame:
@@ -143,9 +129,11 @@ def click_quality(queries: DataFrame, choices: DataFrame, feedback: DataFrame, h
     return counted.withColumn("top_hit_share", F.col("top_hits") / F.col("searches"))
 
 
-def zero_hits(hits: DataFrame, queries: DataFrame) -> DataFrame:
-    """Queries with no ranked hit, their sorted distinct terms and the reason."""
-    missing = queries.join(hits.select("query_id").distinct(), "query_id", "left_anti")
+def zero_hits(post: DataFrame, queries: DataFrame) -> DataFrame:
+    """Queries that find nothing, their sorted distinct terms and the reason. Whether a
+    query has a hit shows from its terms alone, so nothing is ranked."""
+    found = query_terms(queries.filter(F.col("top_n") > 0)).join(post.select("term").distinct(), "term", "left_semi")
+    missing = queries.join(found.select("query_id").distinct(), "query_id", "left_anti")
     t = F.array_sort(F.array_distinct(terms(F.col("query_text"))))
     return missing.select(
         "query_id", "query_text", t.alias("terms"),

@@ -84,7 +84,7 @@ def search_click_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_zero_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches without results and why."""
-    return search.zero_hits(_ranked(spark, data_dir), load(spark, data_dir, "code_searches"))
+    return search.zero_hits(search.postings(_docs(spark, data_dir)), load(spark, data_dir, "code_searches"))
 
 
 def approx_top_feedback_terms(spark: SparkSession, data_dir: str) -> DataFrame:
