@@ -149,20 +149,6 @@ def changed_documents(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
     ).select("code_id")
 
 
-def refresh_lengths(old_lengths: DataFrame, changed: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Lengths of ``new_docs``; only the ``changed`` documents and new ones are analyzed."""
-    kept = old_lengths.join(changed, "code_id", "left_anti").join(new_docs.select("code_id"), "code_id", "left_semi")
-    return kept.unionByName(document_lengths(new_docs.join(kept.select("code_id"), "code_id", "left_anti")))
-
-
-def refresh_postings(old_postings: DataFrame, changed: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Postings of ``new_docs`` computed by re-indexing only the ``changed``
-    documents; equal to a full rebuild."""
-    kept = old_postings.join(changed, "code_id", "left_anti")
-    fresh = postings(new_docs.join(changed, "code_id", "left_semi"))
-    return kept.unionByName(fresh).select("term", "code_id", "dl", "tf")
-
-
 def top_terms(texts: DataFrame, text_col: str, k: int) -> DataFrame:
     """The ``k`` most frequent terms over a text column with their counts
     (exact counts; ties by term)."""

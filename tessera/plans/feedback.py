@@ -14,6 +14,9 @@ from tessera.sources.schemas import SCHEMAS
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
 
+#: Folders that reading the documents may have to merge.
+INDEX_FOLDERS = 8
+
 
 def _queue(spark, data_dir):
     return load(spark, data_dir, "code_feedback")
@@ -180,20 +183,21 @@ def init_store(spark: SparkSession, data_dir: str, store_root: str, with_queue:
 def fold_once(store: VersionedStore, queue: DataFrame | None = None, cutoff: int | None = None,
               extra_meta: dict | None = None) -> int | None:
     """Fold ``queue`` (default: the store's queue) into the documents under one
-    cutoff and commit documents, archive and queue together. Returns the new
-    version, or None when nothing is queued."""
+    cutoff and commit documents, archive and queue together. Only documents with
+    feedback are written. Returns the new version, or None when nothing is queued."""
     base = store.latest()
     queue = store.read("queue", base, SCHEMAS["code_feedback"]) if queue is None else queue
     cutoff = feedback.last_id(queue) if cutoff is None else cutoff
     if cutoff is None:
         return None
     last_archive = store.meta(base).get("last_archive_id", 0)
-    docs = store.read("documents", base)
-    new_docs, archived, remaining = feedback.fold(docs, queue, cutoff, last_archive)
+    fed = store.read("documents", base).join(feedback.pending_batch(queue, cutoff).select("code_id"), "code_id", "left_semi")
+    new_docs, archived, remaining = feedback.fold(fed, queue, cutoff, last_archive)
     added = archived.count()
     return store.commit(
-        replace={"documents": new_docs, "queue": remaining},
+        replace={"queue": remaining},
         append={"archive": archived},
+        update={"documents": (new_docs, None, "code_id")},
         meta={
             "last_archive_id": last_archive + added, "last_cutoff": cutoff,
             "last_feedback_id": max(cutoff, store.meta(base).get("last_feedback_id", 0)), **(extra_meta or {}),
@@ -201,24 +205,36 @@ def fold_once(store: VersionedStore, queue: DataFrame | None = None, cutoff: int
     )
 
 
-def refresh_index(store: VersionedStore) -> int:
+def refresh_index(store: VersionedStore, folders: int = INDEX_FOLDERS) -> int:
     """Bring the search index up to date with the newest documents, re-indexing
-    only those whose text differs from what was last indexed, however many folds
-    ago that was. Does nothing when the index is up to date. Returns the newest version."""
+    only those that changed since they were last indexed, however many folds ago
+    that was. Does nothing when the index is up to date. Once the documents lie in
+    more than ``folders`` folders, they and the index are written whole again.
+    Returns the newest version."""
     newest = store.latest()
     tables = store.manifest(newest)["tables"]
     if tables["documents"] == tables["indexed_documents"]:
         return newest
     docs = store.read("documents", newest)
-    changed = search.changed_documents(store.read("indexed_documents", newest), docs).checkpoint()
-    return store.commit(
-        replace={
-            "postings": search.refresh_postings(store.read("postings", newest), changed, docs),
-            "doc_lengths": search.refresh_lengths(store.read("doc_lengths", newest), changed, docs),
+    changed = store.keys_changed("documents", "indexed_documents", newest)
+    if changed is None:
+        changed = search.changed_documents(store.read("indexed_documents", newest), docs)
+    changed = changed.checkpoint()
+    fresh = docs.join(changed, "code_id", "left_semi")
+    version = store.commit(
+        update={
+            "postings": (search.postings(fresh), changed, "code_id"),
+            "doc_lengths": (search.document_lengths(fresh), changed, "code_id"),
         },
         same={"indexed_documents": "documents"},
         meta={"indexed": newest},
     )
+    if len(tables["documents"]) <= folders:
+        return version
+    return store.commit(
+        replace={name: store.read(name, version) for name in ("documents", "postings", "doc_lengths")},
+        same={"indexed_documents": "documents"},
+    )
 
 
 def queue_texts(store: VersionedStore, texts: DataFrame, codes: DataFrame) -> int:

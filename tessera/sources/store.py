@@ -6,7 +6,9 @@ write a commit marker holding the version's manifest: for every table, the
 folders that make it up. Unchanged tables point at older folders instead of
 being copied, and an append-only table gains one folder per commit. A table
 partitioned by a column can have some partition values replaced: the new
-folder holds them and older folders stop serving them. Readers take the newest
+folder holds them and older folders stop serving them. A table can also be
+updated by key: the new folder holds the rows of some keys, and reading takes
+each key from the last folder that has it. Readers take the newest
 committed manifest, so a failed run leaves nothing visible and the previous
 version stays intact. Nothing is ever deleted. One writer at a time is assumed.
 """
@@ -72,9 +74,44 @@ class VersionedStore:
     def has(self, table: str, version: int | None = None) -> bool:
         return table in self.manifest(version)["tables"]
 
+    def _updated(self, folders: list, reader) -> DataFrame:
+        """Rows of folders of which later ones take over the keys they name."""
+        parts, named = [], []
+        for number, entry in enumerate(folders):
+            path = entry if isinstance(entry, str) else entry["path"]
+            parts.append(reader.parquet(f"{self.root}/{path}").withColumn("_folder", F.lit(number)))
+            if isinstance(entry, dict):
+                key = entry["key"]
+                named.append(self._keys(entry).withColumn("_last", F.lit(number)))
+        rows, last = parts[0], named[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        for keys in named[1:]:
+            last = last.unionByName(keys)
+        joined = rows.join(last.groupBy(key).agg(F.max("_last").alias("_last")), key, "left")
+        kept = joined.filter(F.col("_last").isNull() | (F.col("_folder") >= F.col("_last")))
+        return kept.select([c for c in parts[0].columns if c != "_folder"])
+
+    def _keys(self, entry: dict) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{entry['keys']}").select(entry["key"]).distinct()
+
+    def keys_changed(self, table: str, since: str, version: int | None = None) -> DataFrame | None:
+        """Keys updated in ``table`` after ``since`` was made to stand for what it held;
+        None if that cannot be told, because the table was replaced in between."""
+        tables = self.manifest(version)["tables"]
+        old, later = tables[since], tables[table][len(tables[since]) :]
+        if tables[table][: len(old)] != old or not later or not all(isinstance(e, dict) and "keys" in e for e in later):
+            return None
+        keys = self._keys(later[0])
+        for entry in later[1:]:
+            keys = keys.unionByName(self._keys(entry))
+        return keys.distinct()
+
     def read(self, table: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
         folders = self.manifest(version)["tables"][table]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if any(isinstance(f, dict) and "keys" in f for f in folders):
+            return self._updated(folders, reader)
         plain = [f"{self.root}/{f}" for f in folders if isinstance(f, str)]
         parts = []
         if plain:
@@ -92,11 +129,13 @@ class VersionedStore:
 
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                meta: dict | None = None, replace_partitions: dict[str, tuple[DataFrame, str]] | None = None,
-               same: dict[str, str] | None = None) -> int:
+               same: dict[str, str] | None = None, update: dict[str, tuple[DataFrame, DataFrame | None, str]] | None = None) -> int:
         """Write a new version: ``replace`` tables get a fresh folder, ``append``
         tables add one folder to their list, ``replace_partitions`` tables
         (DataFrame, partition column) take over the partition values they hold
-        from older folders; ``same`` lets a table name stand for what another
+        from older folders; ``update`` tables (rows, keys, key column) get new rows
+        for the keys given, by default those of the rows, and a key without rows
+        is gone; ``same`` lets a table name stand for what another
         table holds in this version; other tables keep their folders."""
         current = self.manifest()
         tables = {k: list(v) for k, v in current["tables"].items()}
@@ -119,6 +158,12 @@ class VersionedStore:
                 if left or still_nulls:
                     kept.append({**entry, "values": left, "nulls": still_nulls})
             tables[name] = kept + [{"path": f"{rel}/{name}", "column": column, "values": values, "nulls": nulls}]
+        for name, (df, keys, column) in (update or {}).items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{rel}/{name}")
+            if keys is not None:
+                keys.select(column).write.mode("errorifexists").parquet(f"{self.root}/{rel}/{name}-keys")
+            entry = {"path": f"{rel}/{name}", "keys": f"{rel}/{name}" + "-keys" * (keys is not None), "key": column}
+            tables[name] = tables[name] + [entry]
         for name, source in (same or {}).items():
             tables[name] = list(tables[source])
         merged_meta = dict(current.get("meta", {}))

@@ -63,3 +63,27 @@ def test_stored_index_before_and_after_the_refresh(spark, sf001):
     for phase, table in (("before_refresh", docs), ("after_refresh", jobs.append_feedback(spark, sf001))):
         want = search.rank(search.postings(table), table, searches)
         assert same(got.filter(F.col("phase") == phase).drop("phase", "score"), want.drop("score"))
+
+
+def test_small_folds_write_little_and_equal_a_rebuild(spark, sf001, tmp_out):
+    root = f"{tmp_out}/store"
+    store = jobs.init_store(spark, sf001, root, with_queue=False)
+    docs = store.read("documents").orderBy("code_id")
+    codes = [r.code_id for r in docs.limit(13).collect()]
+    written = lambda name: spark.read.parquet(f"{root}/v{store.latest():08d}/{name}").count()
+    expected, queued = docs, []
+    for week in range(3):
+        # Feedback made up for the test; the last code has no document.
+        rows = [(week * 100 + i, code, f"made up {week}") for i, code in enumerate([*codes[week : week + 10], -1])]
+        queued += rows
+        jobs.fold_once(store, queue=spark.createDataFrame(rows, "id long, code_id long, description string"))
+        assert written("documents") == 10
+        jobs.refresh_index(store, folders=3)
+        if week < 2:
+            indexed = {r.code_id for r in spark.read.parquet(f"{root}/v{store.latest():08d}/postings").collect()}
+            assert indexed == set(codes[week : week + 10])
+    assert len(store.manifest()["tables"]["documents"]) == 1  # written whole again after the third week
+    pieces = operators.concat_feedback(spark.createDataFrame(queued, "id long, code_id long, description string"), 10**6)
+    assert same(store.read("documents"), operators.append_feedback(expected, pieces))
+    assert same(store.read("postings"), search.postings(store.read("documents")))
+    assert same(store.read("doc_lengths"), search.document_lengths(store.read("documents")))
