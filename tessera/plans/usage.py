@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
-from tessera.operators import delivery, requests
+from tessera.operators import delivery, requests, token_replay
 from tessera.plans import media as media_jobs
 from tessera.session import scratch_path
 from tessera.sources.sinks import append_new_rows
@@ -105,6 +105,15 @@ def committed_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedStore(spark, root).read("redemptions")
 
 
+def replay_token_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download request judged by its token's uses at that moment."""
+    downloads = media_jobs.authorized_requests(spark, data_dir).filter(
+        (F.col("route") == "download") & F.col("status").isin("ok", "bad_token")
+    )
+    done = download_events(spark, data_dir).filter(F.col("event_tag") == "download_complete")
+    return token_replay.replay(downloads, done, load(spark, data_dir, "download_tokens"))
+
+
 def payable_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payable and free radio plays per day and mode."""
     return delivery.payable_plays(playback_events(spark, data_dir))
