@@ -1,5 +1,5 @@
-"""Search jobs over ``code_docs``, ``code_searches``, ``tariff_codes`` and
-``code_feedback``."""
+"""Search jobs over ``code_docs``, ``code_searches``, ``tariff_codes``,
+``goods_texts`` and ``code_feedback``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
-from tessera.operators import search
+from tessera.operators import search, spelling
+from tessera.operators.topn import top_matches
 from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
@@ -100,3 +101,20 @@ def unmatched_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed = search.postings(docs).select("term").distinct()
     used = search.query_terms(load(spark, data_dir, "code_searches")).select("query_id", "term")
     return used.join(indexed, "term", "left_anti").groupBy("term").agg(F.count_distinct("query_id").alias("searches"))
+
+
+def search_despite_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and customers' texts with misspelled terms: the terms as meant, and the best code for them."""
+    docs = _docs(spark, data_dir)
+    post = search.postings(docs)
+    texts = [
+        load(spark, data_dir, table).select(F.struct(F.lit(source).alias("source"), F.col(key).alias("text_id")).alias("key"), F.col(text).alias("text"))
+        for source, table, key, text in (("search", "code_searches", "query_id", "query_text"), ("goods", "goods_texts", "text_id", "description"))
+    ]
+    indexed = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    fixed = spelling.corrected_texts(texts[0].unionByName(texts[1]), indexed).checkpoint()
+    # One number per text, whichever table it is from.
+    number = (F.col("key.text_id") * 2 + F.when(F.col("key.source") == "goods", 1).otherwise(0)).alias("query_id")
+    asked = fixed.select(number, F.lit(1).alias("top_n"), F.array_distinct("corrected").alias("terms"))
+    best = top_matches(search.term_weights(post, docs), asked).select("query_id", F.col("code_id").alias("best_code_id"))
+    return fixed.withColumn("query_id", number).join(best, "query_id", "left").select("key.source", "key.text_id", "terms", "corrected", "best_code_id")
