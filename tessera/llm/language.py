@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.texts import code_points, map_texts, slice_texts, sums, text_slices, trigram_buckets
+from tessera.llm.texts import code_points, inside, map_texts, slice_texts, sums, text_slices, trigram_buckets
 
 BITS = 16
 SPAN = 32
@@ -59,9 +59,9 @@ def fit(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             for part in text_slices(batch):
                 buckets, bounds, _ = letter_trigrams(slice_texts(part))
-                langs = np.array(part.column("lang").to_pylist(), object)
+                langs, whole = np.array(part.column("lang").to_pylist(), object), inside(bounds, len(buckets))
                 for lang in set(langs):
-                    own = np.repeat(langs == lang, np.diff(bounds))[: len(buckets)]
+                    own = np.repeat(langs == lang, np.diff(bounds))[: len(buckets)] & whole
                     total.setdefault(lang, np.zeros(1 << BITS, np.int64))
                     total[lang] += np.bincount(buckets[own], minlength=1 << BITS)
         for lang, counts in total.items():
@@ -111,15 +111,15 @@ def identify(texts: list[str], model: LanguageModel) -> list:
         every = np.ones((n, k))
         full, _ = mixture(likelihood, owner, every, n_spans)
         rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-        best = np.full(n, -np.inf)
+        best, growing = np.full(n, -np.inf), np.ones(n, bool)
         for size in range(1, k + 1):  # the languages with the largest shares, one more each time
             allowed = rank < size
             found, fit_of = mixture(likelihood, owner, allowed, n_spans)
             penalised = fit_of - (size - 1) * (1 + np.log(np.maximum(2, n_spans)))
-            better = penalised > best
-            if not better.any():
+            growing &= penalised > best  # each text stops by itself
+            if not growing.any():
                 break
-            best, shares[better], chosen[better] = np.where(better, penalised, best), found[better], allowed[better]
+            best[growing], shares[growing], chosen[growing] = penalised[growing], found[growing], allowed[growing]
     first = shares.argmax(axis=1) if k else np.zeros(n, int)
     order = [sorted(np.flatnonzero(chosen[i]), key=lambda j, i=i: -shares[i, j]) if known[i] else [] for i in range(n)]
     return [

@@ -117,7 +117,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_PA
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
+    """The mix itself: every document as often as it is taken, with all its columns.
+
+    Rows that share a doc_id cannot be told apart here: each is taken as often as the one taken most.
+    """
     copies = mix(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     rows = docs.select(F.struct("*").alias("row"))
     taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(copies["doc_id"]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.texts import chosen_rows, code_points, keep_texts, map_texts, slice_texts, sums, text_slices, trigram_buckets
+from tessera.llm.texts import chosen_rows, code_points, inside, keep_texts, map_texts, slice_texts, sums, text_slices, trigram_buckets
 
 BITS = 16
 #: Trusted texts to learn from at most; their ids are broadcast.
@@ -55,8 +55,9 @@ def fit(docs: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS) ->
                 codes, bounds = code_points(slice_texts(part))
                 buckets = trigram_buckets(codes, BITS)
                 good = np.repeat(part.column("quality").is_valid().to_numpy(zero_copy_only=False), np.diff(bounds))[: len(buckets)]
-                total[0] += np.bincount(buckets, minlength=1 << BITS)
-                total[1] += np.bincount(buckets[good], minlength=1 << BITS)
+                whole = inside(bounds, len(buckets))
+                total[0] += np.bincount(buckets[whole], minlength=1 << BITS)
+                total[1] += np.bincount(buckets[whole & good], minlength=1 << BITS)
         seen = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0, seen]), pa.array(total[1, seen])], names=["bucket", "n", "good"])
 

@@ -6,6 +6,7 @@ Each function takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,19 @@ from tessera.sources.tables import load
 #: Texts whose toxicity score reaches this are called toxic.
 TOXIC_FROM = 0.3
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
+KEY_SETTING = "spark.tessera.pseudonymKey"
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that ties pseudonyms to values, from the session's settings."""
-    return spark.conf.get("spark.tessera.pseudonymKey", "set spark.tessera.pseudonymKey")
+    """The secret that ties pseudonyms to values, from the session's settings.
+
+    Without one the session gets a random key, so nobody can undo its pseudonyms, but
+    they link values within this session only.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def ranks(folder: str | None = None) -> bytes:

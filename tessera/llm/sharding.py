@@ -51,7 +51,11 @@ def place(rows: DataFrame, shards: list[str], key: str = "doc_id", slots: int =
 
 
 def write_shards(rows: DataFrame, path: str, shards: list[str], key: str = "doc_id", rows_per_file: int = 1_000_000) -> None:
-    """Write all columns of ``rows`` to one new folder per shard below ``path``."""
+    """Write all columns of ``rows`` to one new folder per shard below ``path``.
+
+    The folder names a row's shard; a column ``shard`` of the rows' own is written as ``own_shard``.
+    """
+    rows = rows.withColumnRenamed("shard", "own_shard")
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
     table = lookup_table(rows.sparkSession, shards).withColumnRenamed("slot", "_slot")
     placed = rows.join(F.broadcast(table), slot == F.col("_slot")).drop("_slot")

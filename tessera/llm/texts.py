@@ -72,11 +72,28 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sum of ``values[start:end]`` for each pair, 0 where it is empty."""
-    kind = np.float64 if values.dtype.kind == "f" else np.int64
-    total = np.zeros((len(values) + 1, *values.shape[1:]), kind)
-    np.cumsum(values, axis=0, out=total[1:])
-    return total[np.maximum(ends, starts)] - total[starts]
+    """Sum of ``values[start:end]`` for each pair, 0 where it is empty. Every sum is rounded
+    by its own values alone, whatever stands beside them."""
+    ends = np.maximum(ends, starts)
+    if values.dtype.kind != "f":
+        total = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
+        np.cumsum(values, axis=0, out=total[1:])
+        return total[ends] - total[starts]
+    if not len(starts):
+        return np.zeros((0, *values.shape[1:]))
+    padded = np.concatenate([values.astype(float), np.zeros((1, *values.shape[1:]))])
+    out = np.add.reduceat(padded, np.column_stack([starts, ends]).ravel(), axis=0)[::2]
+    out[starts == ends] = 0
+    return out
+
+
+def inside(bounds: np.ndarray, size: int) -> np.ndarray:
+    """Which of the first ``size`` positions start three characters of one text."""
+    out = np.ones(size, bool)
+    for back in (1, 2):
+        last = bounds[1:] - back
+        out[last[(last >= 0) & (last < size)]] = False
+    return out
 
 
 def trigram_buckets(codes: np.ndarray, bits: int) -> np.ndarray:

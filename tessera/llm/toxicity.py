@@ -72,6 +72,8 @@ def compose(parts: list[Transducer]) -> dict[tuple[int, int], tuple[int, float]]
 
 
 GRAMMAR = compose([NEGATING, REPORTING, AIMING])
+#: What stands before a threat and weakens it, also if its target follows later.
+CONTEXT = compose([NEGATING, REPORTING])
 
 
 @dataclass
@@ -113,13 +115,14 @@ class Matcher:
         return total, clauses
 
     def clause(self, text: str, begin: int, end: int, found: dict[int, tuple[int, float]]) -> float:
-        state, total, threat = 0, 0.0, 0.0
+        state, context, total, threat = 0, 0, 0.0, 0.0
         for word in WORD.finditer(text, begin, end):
             symbol, weight = found.get(word.start()) or (WORDS.get(word[0], OTHER), 0.0)
             state, factor = GRAMMAR[state, symbol]
+            context, weakened = CONTEXT[context, symbol]
             total += weight * factor
             if symbol == THREAT and not factor:
-                threat = weight  # counts once its target follows
+                threat = weight * weakened  # counts once its target follows
             elif symbol == TARGET and threat:
                 total, threat = total + weight + threat, 0.0
         return total

@@ -81,6 +81,18 @@ def test_shards_are_even_and_stable(spark):
     assert len(placed) == 6000 and len({(r.doc_id, r.shard) for r in placed}) == len({r.doc_id for r in placed})
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_out):
+    names = ["a", "b", "c"]
+    docs = spark.createDataFrame([(i % 500 if i else None, f"text {i}", "own") for i in range(900)], "doc_id long, text string, shard string")
+    sharding.write_shards(docs, f"{tmp_out}/shards", names, rows_per_file=100)
+    back = spark.read.parquet(f"{tmp_out}/shards")
+    want = {r.doc_id: r.shard for r in sharding.place(docs, names).collect()}
+    rows = back.collect()
+    assert sorted(r.text for r in rows) == sorted(r.text for r in docs.collect())
+    assert all(r.shard == want[r.doc_id] and r.own_shard == "own" for r in rows)
+    assert sharding.place(docs.limit(0), names).count() == 0
+
+
 def test_targets_share_everything_within_limits():
     got = mixing.targets({"a": 10, "b": 1000, None: 1000, "c": 0})
     assert got["a"] == 30 and got["c"] == 0 and math.isclose(sum(got.values()), 2010) and math.isclose(got["b"], got[None] * 2 / 5)

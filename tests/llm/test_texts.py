@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 
 from tessera.llm import byte_pairs, language, pseudonyms, quality, toxicity
+from tessera.llm.texts import trigram_buckets
 
 ODD = [None, "", " \n\t ", "x", "word " * 3000, "a b あい"]
 
@@ -44,6 +45,7 @@ def test_grammar_weighs_context():
     assert score("you are an idiot.") > score("an idiot.") > score("that is not an idiot.") > 0
     assert score("he said an idiot.") < score("an idiot.")
     assert score("i will kill you") > score("i will kill time") == 0
+    assert score("i will kill you") > score("he said i will kill you") > score("he said i will not kill you") > 0
 
 
 def test_neighbouring_clauses_count_once():
@@ -67,6 +69,35 @@ def test_languages_and_mixtures(spark):
     assert {r.lang_pred for r in language.languages(docs, none).collect()} == {"und"}
 
 
+def test_models_and_languages_do_not_depend_on_neighbouring_texts(spark):
+    rng = random.Random(5)
+    kinds = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "eit"], "cc": ["oux", "elle", "ais"]}
+    parts = lambda k, n: made_up(rng, kinds[k], n)
+    rows = [(i, parts(k, 50), k, "own", 1) for i, k in enumerate(["aa", "bb", "cc"] * 10)]
+    tie = "".join(a + b for a, b in zip("katomi" * 20, "kimota" * 20))  # as much one language as the other
+    rows += [(100 + i, t, None, "own", 0) for i, t in enumerate([tie, parts("aa", 90) + parts("bb", 90) + parts("cc", 40), "x", "", "ab", parts("bb", 30) + parts("cc", 200)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string, quality int")
+    ways = [docs.repartition(1).sortWithinPartitions("doc_id"), docs.repartition(7), docs.repartition(2).sortWithinPartitions(docs["doc_id"].desc())]
+    models = [language.fit(d) for d in ways]
+    assert all((m.log_p == models[0].log_p).all() for m in models)
+    assert len({tuple(sorted(map(repr, language.languages(d, models[0]).collect()))) for d in ways}) == 1
+    ratios = [quality.fit(d, docs.select("doc_id", "quality")) for d in ways]
+    assert all((r == ratios[0]).all() for r in ratios) and ratios[0].any()
+    assert len({tuple(sorted(map(repr, quality.quality_scores(d, ratios[0]).collect()))) for d in ways}) == 1
+
+
+def test_the_ratio_is_that_of_counted_trigrams(spark):
+    texts = ["abcabc", "abcd", "zz", "", None, "abx"]
+    ratio = quality.fit(table(spark, texts), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    grams = lambda t: [t[i : i + 3] for i in range(len(t or "") - 2)]
+    every, good = [g for t in texts for g in grams(t)], grams(texts[0])
+    own = lambda g: ratio[trigram_buckets(np.array([ord(c) for c in g], np.uint32), quality.BITS)[0]]
+    for g in set(every):
+        expected = every.count(g) * len(good) / len(every)
+        assert abs(own(g) - np.log((good.count(g) + quality.PRIOR) / (expected + quality.PRIOR))) < 1e-6
+    assert np.count_nonzero(ratio) <= len(set(every))
+
+
 def brute_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
@@ -126,6 +157,35 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert done[5] == card.replace(" ", "-") + "-20245" or luhn(done[5][:19].replace("-", "")) and done[5][:19] != mixed[1][:19]
 
 
+def test_one_number_has_one_pseudonym_in_any_grouping(spark):
+    # Made-up numbers.
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"]
+    phones = ["+1 (017) 555-7713", "+1 017 555 7713", "+10175557713"]
+    amex = ["3782 822463 10005", "3782-822463-10005", "378282246310005"]
+    dates = ["2020-12-25", "25/12/2020", "12/25/2020"]
+    secret = "0123456789abcdef" * 20
+    kept = ["31/02/2020", "2021-13-01", "666-12-3456", "123-00-4567"]
+    texts = cards + phones + amex + dates + [secret, "123-45-6789", "665-01-0001", "899-99-9999"] + kept
+    done = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    shape = lambda t: re.sub("[0-9]", "9", t)
+    for group in (slice(0, 3), slice(3, 6), slice(6, 9)):
+        assert len({digits(t) for t in done[group]}) == 1 and digits(done[group][0]) != digits(texts[group][0])
+    assert [shape(t) for t in done[:12]] == [shape(t) for t in texts[:12]] and luhn(done[0]) and luhn(done[6])
+    year, month, day = done[9].split("-")
+    assert done[10] == f"{day}/{month}/{year}" and done[11] == f"{month}/{day}/{year}"
+    assert done[12] != secret and re.fullmatch("[0-9a-f]{320}", done[12])
+    assert all(re.fullmatch("(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}", t) for t in done[13:16]) and not set(done[13:16]) & set(texts)
+    assert done[16:] == kept
+
+
+def test_empty_tables_give_no_rows(spark, rank_file):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
+    assert language.languages(none, language.fit(none)).count() == 0
+    assert quality.quality_scores(none, quality.fit(none, none)).count() == 0
+    assert pseudonyms.pseudonymise(none, "key").count() == byte_pairs.encode_texts(none, rank_file).count() == 0
+
+
 def test_address_permutation_has_no_collisions(spark):
     rows = [f"10.0.{i // 256}.{i % 256}" for i in range(3000)]
     assert pseudonyms.pseudonymise(table(spark, rows), "key").select("text").distinct().count() == 3000
