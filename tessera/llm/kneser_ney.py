@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,14 +87,14 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hash of pairs of word numbers; the lowest byte is left for the count."""
+    """Hash of pairs of word numbers."""
     x = a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     x ^= x >> np.uint64(32)
     x += b.astype(np.uint64)
     x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) & ~np.uint64(255)
+    return x ^ (x >> np.uint64(32))
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
@@ -111,41 +112,65 @@ def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield bucket, at
 
 
-def _joined(table: pa.Table, column: str, kind) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(column)])
+def _packed(values: np.ndarray) -> bytes:
+    """The values compressed: all their lowest bytes first, the highest, mostly equal ones last."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpacked(packed: pa.Scalar, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """The first value and the steps to the next ones, which compress better; ``cumsum`` undoes it."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
 
 
 def _save_counts(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Sorted keys with their counts in the lowest byte; counts from 255 stand in a second array."""
-    save_array(folder, name, np.sort(keys | np.minimum(counts, 255).astype(np.uint64)))
-    many = np.flatnonzero(counts >= 255)
-    large = np.empty(len(many), [("key", np.uint64), ("count", np.int64)])
-    large["key"], large["count"] = keys[many], counts[many]
-    save_array(folder, f"{name}-large", np.sort(large, order="key"))
-
-
-def _lowest_bytes(folder: str, name: str, keys: np.ndarray) -> np.ndarray:
-    """The byte stored with each key, 0 for keys that are not there."""
-    known, out = map_array(folder, name), np.zeros(len(keys), np.int64)
-    order = np.argsort(keys)  # neighbouring searches touch neighbouring pages
-    keys = keys[order]
-    held = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)]
-    out[order] = np.where(held & ~np.uint64(255) == keys, held & np.uint64(255), 0)
-    return out
+    """Sorted hashes with a row of counts each, the largest first.
+
+    The highest bits of a hash lead to the short stretch where it stands, and the next 32
+    bits are stored. Counts take a byte; rows with counts from 255 stand in a second array.
+    """
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    bits = max(1, (len(keys) // 16).bit_length())
+    starts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    small = np.minimum(counts, 255).astype(np.uint8).tobytes()
+    parts = [np.array([bits, counts.shape[1]]), starts, keys << np.uint64(bits) >> np.uint64(32), np.frombuffer(small + bytes(-len(small) % 4), np.uint32)]
+    save_array(folder, name, np.concatenate([p.astype(np.uint32) for p in parts]))
+    many = np.flatnonzero(counts[:, 0] >= 255)
+    large = np.empty(len(many), [("key", np.uint64), ("counts", np.int64, counts.shape[1:])])
+    large["key"], large["counts"] = keys[many], counts[many]
+    save_array(folder, f"{name}-large", large)
 
 
 def _saved_counts(folder: str, name: str, keys: np.ndarray) -> np.ndarray:
-    out = _lowest_bytes(folder, name, keys)
-    if (many := np.flatnonzero(out == 255)).size:
+    """The row of counts of each hash, zeros for those that are not there."""
+    held = np.asarray(map_array(folder, name))
+    bits, width = held[:2].tolist()
+    starts, held = held[2 : 3 + (1 << bits)], held[3 + (1 << bits) :]
+    size = int(starts[-1])
+    if not size:
+        return np.zeros((len(keys), width), np.int64)
+    known, counts = held[:size], held[size:].view(np.uint8)[: size * width].reshape(size, width)
+    stretch, low = (keys >> np.uint64(64 - bits)).astype(np.int64), (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+    at, last = starts[stretch].astype(np.int64), starts[stretch + 1].astype(np.int64)
+    end = last
+    for _ in range(int((end - at).max(initial=0)).bit_length()):
+        middle = (at + end) // 2
+        below = (at < end) & (known[np.minimum(middle, size - 1)] < low)
+        at, end = np.where(below, middle + 1, at), np.where(below, end, middle)
+    place = np.minimum(at, size - 1)
+    out = np.where(((at < last) & (known[place] == low))[:, None], counts[place], 0).astype(np.int64)
+    if (many := np.flatnonzero(out[:, 0] == 255)).size:
         large = map_array(folder, f"{name}-large")
-        out[many] = large["count"][np.searchsorted(large["key"], keys[many])]
+        place = np.minimum(np.searchsorted(large["key"], keys[many]), len(large) - 1)
+        out[many] = np.where((large["key"][place] == keys[many])[:, None], large["counts"][place], 0)
     return out
 
 
-#: What follows a context: the sum of the counts, and how many are 1, 2 and more.
-FOLLOWED = [("key", np.uint64), ("total", np.int64), ("ones", np.uint32), ("twos", np.uint32), ("more", np.uint32)]
-
-
 @dataclass
 class KneserNey:
     """Where the arrays lie, and the numbers that hold for the whole model."""
@@ -153,6 +178,8 @@ class KneserNey:
     folder: str
     bits: int
     order: int = ORDER
+    #: Buckets of longer runs, as many as the tokens need.
+    parts: int = 1
     offsets: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     tokens: int = 0
     words: int = 0
@@ -187,15 +214,15 @@ class KneserNey:
         return out
 
     def gram_bucket(self, grams: np.ndarray) -> np.ndarray:
-        own = np.searchsorted(self.offsets, grams[-2], "right") - 1
+        own = grams[-2] * self.parts // max(1, int(self.offsets[-1]))
         other = grams[0] if len(grams) > 2 else grams[1]
-        return np.where(np.isin(grams[-2], self.frequent), other % (1 << self.bits), own)
+        return np.where(np.isin(grams[-2], self.frequent), other % self.parts, own)
 
     def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
         out, keys = np.zeros(pairs.shape[1], np.int64), _keys(pairs)
         for bucket, at in _by_bucket(self.gram_bucket(pairs)):
             if bucket in self.held[2]:
-                out[at] = _saved_counts(self.folder, f"grams-2-{bucket}", keys[at])
+                out[at] = _saved_counts(self.folder, f"grams-2-{bucket}", keys[at])[:, 0]
         return out
 
     def pair_probability(self, words: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -217,15 +244,13 @@ class KneserNey:
         for bucket, at in _by_bucket(self.gram_bucket(grams)):
             if bucket not in self.held[n]:
                 continue
-            total = _lowest_bytes(self.folder, f"contexts-{n}-{bucket}", contexts[at])
-            at, total = at[total > 0], total[total > 0]
-            left = np.full(len(at), self.discounts[n][1])
-            if (mixed := np.flatnonzero(total == 255)).size:
-                followed = map_array(self.folder, f"followed-{n}-{bucket}")
-                followed = followed[np.searchsorted(followed["key"], contexts[at[mixed]])]
-                total[mixed] = followed["total"]
-                left[mixed] = self.discounts[n][1:] @ [followed[x] for x in ("ones", "twos", "more")] / followed["total"]
-            count = _saved_counts(self.folder, f"grams-{n}-{bucket}", _mixed(contexts[at], grams[-1, at]))
+            followed = np.zeros((len(at), 4), np.int64)
+            followed[:, :2] = _saved_counts(self.folder, f"singles-{n}-{bucket}", contexts[at])
+            others = np.flatnonzero(followed[:, 0] == 0)
+            followed[others] = _saved_counts(self.folder, f"followed-{n}-{bucket}", contexts[at[others]])
+            seen = followed[:, 0] > 0
+            at, total, left = at[seen], followed[seen, 0], followed[seen, 1:] @ self.discounts[n][1:] / followed[seen, 0]
+            count = _saved_counts(self.folder, f"grams-{n}-{bucket}", _mixed(contexts[at], grams[-1, at]))[:, 0]
             out[known[at]] = np.maximum(count - self.discounts[n][np.minimum(count, 3)], 0) / total + left * lower[known[at]]
         return out
 
@@ -254,8 +279,11 @@ def _count_words(docs: DataFrame, model: KneserNey) -> None:
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             hashes, counts = _hashes(list(seen)), np.fromiter(seen.values(), np.int64, len(seen))
+            order = np.argsort(hashes)
+            hashes, counts = hashes[order], counts[order]
             for bucket, at in _by_bucket(model.bucket(hashes)):
-                yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([hashes[at].tobytes()]), pa.array([counts[at].tobytes()])], names=["bucket", "hashes", "counts"])
+                columns = [bucket, _packed(_steps(hashes[at])), _packed(counts[at])]
+                yield pa.RecordBatch.from_arrays([pa.array([c]) for c in columns], names=["bucket", "hashes", "counts"])
             seen.clear()
 
         for batch in batches:
@@ -270,9 +298,10 @@ def _count_words(docs: DataFrame, model: KneserNey) -> None:
 
     def save(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
-        hashes, place = np.unique(_joined(table, "hashes", np.uint64), return_inverse=True)
+        steps = [_unpacked(x, np.uint64) for x in table.column("hashes")]
+        hashes, place = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in steps]), return_inverse=True)
         counts = np.zeros(len(hashes), np.int64)
-        np.add.at(counts, place, _joined(table, "counts", np.int64))
+        np.add.at(counts, place, np.concatenate([_unpacked(x, np.int64) for x in table.column("counts")]))
         save_array(model.folder, f"words-{bucket}", hashes)
         save_array(model.folder, f"count-{bucket}", counts)
         top = np.argsort(-counts, kind="stable")[:FREQUENT]
@@ -287,7 +316,8 @@ def _count_words(docs: DataFrame, model: KneserNey) -> None:
         sizes[r.bucket + 1] = r.n
     model.offsets = np.cumsum(sizes)
     model.words, model.tokens = sum(r.words for r in rows), sum(r.tokens for r in rows)
-    least = model.tokens / (8 << model.bits)  # fewer than 8 words per bucket occur this often
+    model.parts = max(1 << model.bits, -(-model.tokens // GATHERED))
+    least = model.tokens / (8 * model.parts)  # fewer than 8 words per bucket occur this often
     model.frequent = np.array([model.offsets[r.bucket] + t for r in rows for t, n in zip(r.top, r.often) if n > least], np.int64)
 
 
@@ -316,13 +346,16 @@ def _count_grams(docs: DataFrame, model: KneserNey) -> None:
     def passed_on(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         for bucket, at in _by_bucket(model.gram_bucket(grams)):
             heads, starts = np.unique(grams[0, at], return_index=True)
-            columns = [heads.astype(kind), np.diff(starts, append=len(at)).astype(np.uint32), grams[1:, at].T.astype(kind), counts[at].astype(np.uint32)]
-            yield bucket, *(c.tobytes() for c in columns)
+            columns = [_steps(heads.astype(kind)), np.diff(starts, append=len(at)).astype(np.uint32), grams[1:, at].astype(kind).ravel(), counts[at].astype(np.uint32)]
+            yield bucket, *map(_packed, columns)
 
     def received(table: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-        heads = np.repeat(_joined(table, "heads", kind), _joined(table, "runs", np.uint32))
-        others = _joined(table, "others", kind).reshape(-1, n - 1).T
-        return _summed(np.concatenate([heads[None], others]).astype(np.int64), _joined(table, "counts", np.uint32).astype(np.int64))
+        grams, counts = [], []
+        for steps, runs, others, count in zip(*(table.column(name) for name in names[1:])):
+            heads = np.repeat(np.cumsum(_unpacked(steps, kind), dtype=np.int64), _unpacked(runs, np.uint32))
+            grams.append(np.concatenate([heads[None], _unpacked(others, kind).reshape(n - 1, -1)]))
+            counts.append(_unpacked(count, np.uint32))
+        return _summed(np.concatenate(grams, axis=1), np.concatenate(counts).astype(np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -352,16 +385,13 @@ def _count_grams(docs: DataFrame, model: KneserNey) -> None:
                 return table  # what longer runs have told
             grams, counts = received(table, n)
             contexts = _keys(grams[:-1])
-            _save_counts(model.folder, f"grams-{n}-{bucket}", _mixed(contexts, grams[-1]), counts)
+            _save_counts(model.folder, f"grams-{n}-{bucket}", _mixed(contexts, grams[-1]), counts[:, None])
             starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
-            followed = np.empty(len(starts), FOLLOWED)
-            followed["key"] = contexts[starts]
-            for name, x in (("total", counts), ("ones", counts == 1), ("twos", counts == 2), ("more", counts > 2)):
-                followed[name] = np.add.reduceat(x.astype(np.int64), starts)
+            followed = np.stack([np.add.reduceat(x.astype(np.int64), starts) for x in (counts, counts == 1, counts == 2, counts > 2)], axis=1)
             # Most contexts are followed by single words only, whose number says all.
-            single = (followed["total"] == followed["ones"]) & (followed["total"] < 255)
-            save_array(model.folder, f"contexts-{n}-{bucket}", np.sort(followed["key"] | np.where(single, followed["total"], 255).astype(np.uint64)))
-            save_array(model.folder, f"followed-{n}-{bucket}", np.sort(followed[~single], order="key"))
+            single = followed[:, 0] == followed[:, 1]
+            _save_counts(model.folder, f"singles-{n}-{bucket}", contexts[starts[single]], followed[single, :1])
+            _save_counts(model.folder, f"followed-{n}-{bucket}", contexts[starts[~single]], followed[~single])
             rows = [(-n, b"", b"", b"", occurring(bucket, counts).tobytes()), *passed_on(*_summed(grams[1:]))]
             return pa.table(dict(zip(names, map(list, zip(*rows)))))
 
@@ -373,7 +403,7 @@ def _count_grams(docs: DataFrame, model: KneserNey) -> None:
             told = [np.frombuffer(x.as_buffer(), np.int64).tolist() for x in table.column("counts")]
             return pa.table({"bucket": [bucket] * len(told), "ids": told, "numbers": pa.array([[]] * len(told), pa.list_(pa.int64()))})
         (first, second), counts = received(table, 2)
-        _save_counts(model.folder, f"grams-2-{bucket}", _mixed(first, second), counts)
+        _save_counts(model.folder, f"grams-2-{bucket}", _mixed(first, second), counts[:, None])
         rows = [(-2, occurring(bucket, counts), np.zeros(0, np.int64))]
         ids, starts = np.unique(first, return_index=True)
         sums = [np.add.reduceat(x, starts) for x in (counts, counts == 1, counts == 2, counts > 2)] if len(ids) else [ids] * 4

@@ -203,3 +203,44 @@ def test_language_model_uses_two_words_of_context(spark):
     pairs = kneser_ney.fit(documents(spark, texts), order=2)
     right, wrong = sorted(kneser_ney.lm_scores(documents(spark, ["a x b", "a x d"]), pairs).collect())
     assert math.isclose(right.score, wrong.score)
+
+
+def kneser_ney_scores(texts, scored):
+    """Scores by the textbook definition with dictionaries: trigrams by their counts, shorter runs by distinct words before them."""
+
+    def runs(text):
+        words = ["", "", *text.lower().split(), "\n"]
+        return list(zip(words, words[1:], words[2:]))
+
+    counts = {3: Counter(run for t in texts for run in runs(t))}
+    for n in (2, 1):
+        counts[n] = Counter(run[1:] for run in counts[n + 1])
+    words = len({run[-1] for run in counts[3]})
+    less, after = {}, {}
+    for n, count in counts.items():
+        less[n] = kneser_ney.discounts(np.bincount([min(c, 5) for c in count.values()], minlength=6)[1:5])
+        after[n] = {}
+        for run, c in count.items():
+            after[n].setdefault(run[:-1], []).append(c)
+
+    def probability(run):
+        n = len(run)
+        lower = probability(run[1:]) if n > 1 else 1 / (words + 1)
+        known = after[n].get(run[:-1])
+        if not known:
+            return lower
+        c = counts[n][run]
+        left = sum(less[n][min(k, 3)] for k in known)
+        return (max(c - less[n][min(c, 3)], 0) + left * lower) / sum(known)
+
+    return [sum(math.log10(probability(run)) for run in runs(t)) for t in scored]
+
+
+def test_language_model_equals_its_definition(spark):
+    rng = random.Random(11)
+    names = [f"w{i}" for i in range(300)]
+    weights = [1 / (i + 1) for i in range(300)]
+    texts = [" ".join(rng.choices(names, weights, k=rng.randrange(60))) for _ in range(400)] + ["w0 w1 w2 " * 400, "W5"] * 2
+    scored = texts[:40] + ["w0 w1 never w2 w0", "never seen", "", " ".join(names)]
+    held = sorted(kneser_ney.lm_scores(documents(spark, scored), kneser_ney.fit(documents(spark, texts))).collect())
+    assert np.allclose([r.score for r in held], kneser_ney_scores(texts, scored), rtol=1e-5)
