@@ -16,10 +16,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -157,11 +158,9 @@ def _saved_counts(folder: str, name: str, keys: np.ndarray) -> np.ndarray:
     known, counts = held[:size], held[size:].view(np.uint8)[: size * width].reshape(size, width)
     stretch, low = (keys >> np.uint64(64 - bits)).astype(np.int64), (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
     at, last = starts[stretch].astype(np.int64), starts[stretch + 1].astype(np.int64)
-    end = last
-    for _ in range(int((end - at).max(initial=0)).bit_length()):
-        middle = (at + end) // 2
-        below = (at < end) & (known[np.minimum(middle, size - 1)] < low)
-        at, end = np.where(below, middle + 1, at), np.where(below, end, middle)
+    for power in reversed(range(int((last - at).max(initial=0)).bit_length())):
+        further = at + (1 << power)
+        at = np.where((further <= last) & (known[np.minimum(further, size) - 1] < low), further, at)
     place = np.minimum(at, size - 1)
     out = np.where(((at < last) & (known[place] == low))[:, None], counts[place], 0).astype(np.int64)
     if (many := np.flatnonzero(out[:, 0] == 255)).size:
@@ -325,10 +324,11 @@ def _stream(texts: list[str], model: KneserNey) -> tuple[np.ndarray, np.ndarray]
     """Numbers of all tokens in the last row, those of the tokens before them in the rows above; the tokens of each text."""
     tokens = [_tokens(t) for t in texts]
     sizes = np.array([len(t) for t in tokens], np.int64)
-    index = {w: i for i, w in enumerate(dict.fromkeys([START, *(w for t in tokens for w in t)]))}
+    index: dict[bytes, int] = defaultdict(lambda: len(index), {START: 0})  # a new word gets the next place
+    places = np.fromiter(map(index.__getitem__, chain.from_iterable(tokens)), np.int64, int(sizes.sum()))
     known = model.numbers(list(index))
-    grams = np.full((model.order, int(sizes.sum())), known[0])
-    grams[-1] = known[np.fromiter((index[w] for t in tokens for w in t), np.int64, grams.shape[1])]
+    grams = np.full((model.order, len(places)), known[0])
+    grams[-1] = known[places]
     starts = np.cumsum(sizes) - sizes
     for row in range(model.order - 2, -1, -1):
         grams[row, 1:] = grams[row + 1, :-1]
@@ -447,20 +447,35 @@ def _count_grams(docs: DataFrame, model: KneserNey) -> None:
     model.reserve = float(taken / model.pairs) if model.pairs else 1.0
 
 
+def _sorting_keys(grams: np.ndarray) -> tuple[np.ndarray, int]:
+    """A number per run that sorts like the run, and the bits of each word in it; 0 bits
+    if leading words had to be replaced by their rank to fit into the number."""
+    bits = used = int(grams.max()).bit_length() if grams.size else 0
+    keys, whole = grams[0].astype(np.uint64), True
+    for row in grams[1:]:
+        if used + bits > 64:
+            ranked, keys = np.unique(keys, return_inverse=True)
+            keys, used, whole = keys.astype(np.uint64), len(ranked).bit_length(), False
+        keys, used = keys << np.uint64(bits) | row.astype(np.uint64), used + bits
+    return keys, bits if whole else 0
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+
+
 def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in order, with the sum of their counts (1 each if none are given)."""
-    bits = int(grams.max()).bit_length() if grams.size else 0
-    if small := bits * len(grams) <= 64:
-        keys = reduce(lambda key, row: key << np.uint64(bits) | row, grams.astype(np.uint64))
-        if counts is None:
-            keys, counts = np.unique(keys, return_counts=True)
-            shifts = np.arange(len(grams) - 1, -1, -1, dtype=np.uint64)[:, None] * np.uint64(bits)
-            return (keys >> shifts & np.uint64((1 << bits) - 1)).astype(np.int64), counts
-    order = np.argsort(keys) if small else np.lexsort(grams[::-1])
-    grams = grams[:, order]
-    starts = np.flatnonzero(np.concatenate([[True], (grams[:, 1:] != grams[:, :-1]).any(axis=0)])[: len(order)])
+    keys, bits = _sorting_keys(grams)
+    if counts is None and bits:
+        keys, counts = np.unique(keys, return_counts=True)
+        shifts = np.arange(len(grams) - 1, -1, -1, dtype=np.uint64)[:, None] * np.uint64(bits)
+        return (keys >> shifts & np.uint64((1 << bits) - 1)).astype(np.int64), counts
+    order = np.argsort(keys)
+    starts = np.flatnonzero(_starts(keys[order]))
     counts = np.ones(len(order), np.int64) if counts is None else counts[order]
-    return grams[:, starts], np.add.reduceat(counts, starts) if len(starts) else counts
+    return grams[:, order[starts]], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
 def fit(docs: DataFrame, order: int = ORDER) -> KneserNey:
@@ -497,8 +512,9 @@ def lm_scores(docs: DataFrame, model: KneserNey) -> DataFrame:
 
 
 def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Distinct pairs, and the place of each given pair among them."""
-    heads, a = np.unique(first, return_inverse=True)
-    tails, b = np.unique(second, return_inverse=True)
-    keys, place = np.unique(a * len(tails) + b, return_inverse=True)
-    return (heads[keys // len(tails)], tails[keys % len(tails)]), place
+    """Distinct pairs, and the place of each given pair among them; -1 is a number like others."""
+    keys, _ = _sorting_keys(np.stack([first, second]) + 1)
+    order = np.argsort(keys)
+    new, place = _starts(keys[order]), np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return (first[order[new]], second[order[new]]), place

@@ -244,3 +244,14 @@ def test_language_model_equals_its_definition(spark):
     scored = texts[:40] + ["w0 w1 never w2 w0", "never seen", "", " ".join(names)]
     held = sorted(kneser_ney.lm_scores(documents(spark, scored), kneser_ney.fit(documents(spark, texts))).collect())
     assert np.allclose([r.score for r in held], kneser_ney_scores(texts, scored), rtol=1e-5)
+
+
+def test_runs_are_counted_alike_however_large_their_numbers():
+    rng = np.random.default_rng(12)
+    small = rng.integers(0, 6, (3, 500))
+    for factor in (1, 1 << 21, 1 << 33):
+        runs, counts = kneser_ney._summed(small * factor)
+        expected = sorted(Counter(zip(*(small * factor).tolist())).items())
+        assert list(zip(*runs.tolist())) == [run for run, _ in expected] and counts.tolist() == [n for _, n in expected]
+        again, doubled = kneser_ney._summed(np.concatenate([runs, runs], axis=1), np.concatenate([counts, counts]))
+        assert (again == runs).all() and (doubled == 2 * counts).all()
