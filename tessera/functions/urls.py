@@ -40,3 +40,16 @@ def param(pieces: Column, name: str) -> Column:
     """The parameter's decoded value (repeats joined by ','), NULL when absent."""
     values = F.transform(F.filter(pieces, lambda s: s["name"] == F.lit(name)), lambda s: s["value"])
     return F.when(F.size(values) > 0, F.array_join(values, ","))
+
+
+def replace_param(url: Column, name: str, value: str) -> Column:
+    """The url with ``value`` for every non-empty value of the parameter; all else stays as written."""
+    start = F.instr(url, "?")
+    pieces = F.transform(
+        F.split(F.substring(url, start + 1, F.length(url)), "&"),
+        lambda p: F.when(
+            (F.instr(p, "=") > 0) & (F.instr(p, "=") < F.length(p)) & (F.lower(F.substring_index(p, "=", 1)) == name),
+            F.concat(F.substring_index(p, "=", 1), F.lit(f"={value}")),
+        ).otherwise(p),
+    )
+    return F.when(start > 0, F.concat(F.substring(url, F.lit(1), start), F.array_join(pieces, "&"))).otherwise(url)

@@ -115,6 +115,24 @@ def monthly_charge(subscriptions: DataFrame, seats: DataFrame, first_month: str,
     )
 
 
+def bill_corrections(owed: DataFrame, correct: DataFrame) -> DataFrame:
+    """What to credit or charge so that the amounts ``owed`` so far become ``correct``.
+
+    Both hold subscription_id, customer_id, month and amount_cents; ``owed`` may hold
+    several amounts of one bill, which add up. Bills that are right give no row. A bill
+    that only one side has counts as zero on the other.
+    """
+    bill = ["subscription_id", "customer_id", "month"]
+    none = F.lit(0).cast("long")
+    sides = owed.select(*bill, F.col("amount_cents").alias("issued_cents"), none.alias("correct_cents")).unionByName(
+        correct.select(*bill, none.alias("issued_cents"), F.col("amount_cents").alias("correct_cents"))
+    )
+    sums = sides.groupBy(*bill).agg(*[F.sum(c).cast("long").alias(c) for c in ("issued_cents", "correct_cents")])
+    return sums.filter(F.col("issued_cents") != F.col("correct_cents")).withColumn(
+        "correction_cents", F.col("correct_cents") - F.col("issued_cents")
+    )
+
+
 def monthly_revenue(bills: DataFrame) -> DataFrame:
     """Roll bills up per month: bill count, billed count, paying customers,
     seat days and revenue (sum of already rounded bills)."""

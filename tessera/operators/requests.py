@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.clock import ticks, utc_date
 from tessera.functions.network import client_address, ipv4_number
-from tessera.functions.urls import has_param, param, query_pieces
+from tessera.functions.urls import has_param, param, query_pieces, replace_param
 
 # Modes a stream grant may carry; anything else is refused as unknown.
 STREAM_MODES = (
@@ -203,6 +203,28 @@ def daily_visitors(requests: DataFrame, relative_error: float = 0.01) -> DataFra
     )
 
 
+def visitor() -> Column:
+    """Who made a request: the visitor cookie, else the session."""
+    cookie = F.try_element_at("cookies", F.lit(VISITOR_COOKIE))
+    return F.when(cookie.isNotNull() & (cookie != ""), cookie).otherwise(F.concat(F.lit("session:"), F.col("session_id")))
+
+
+def without_identity(requests: DataFrame, when: Column) -> DataFrame:
+    """The requests with nothing left that tells who made them, where ``when`` holds:
+    no session, address or visitor cookie, and 'x' for an email in the url. Ids, times
+    and routes stay, so usage and fees do not change."""
+    cleared = {
+        "session_id": F.lit(""),
+        "url": replace_param(F.col("url"), "email", "x"),
+        "cookies": F.map_filter("cookies", lambda name, _: name != VISITOR_COOKIE),
+        "forwarded_for": F.lit(None).cast("string"),
+        "remote_addr": F.lit(None).cast("string"),
+    }
+    return requests.select([
+        F.when(when, cleared[c]).otherwise(F.col(c)).alias(c) if c in cleared else F.col(c) for c in requests.columns
+    ])
+
+
 def _joined(df: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
     """Number the runs of (first_us, last_us) spans within ``keys`` that no gap over ``gap_minutes`` splits."""
     w = Window.partitionBy(*keys).orderBy("first_us")
@@ -216,10 +238,9 @@ def visits(routed: DataFrame, gap_minutes: int = 30, fragment_hours: int = 1) ->
 
     Cutting by the hour spreads a visitor with a very large share of requests over many tasks.
     """
-    cookie = F.try_element_at("cookies", F.lit(VISITOR_COOKIE))
     us = F.unix_micros("ts")
     rows = routed.select(
-        F.when(cookie.isNotNull() & (cookie != ""), cookie).otherwise(F.concat(F.lit("session:"), F.col("session_id"))).alias("visitor"),
+        visitor().alias("visitor"),
         us.alias("first_us"), us.alias("last_us"), "route", F.floor(us / (fragment_hours * 3_600_000_000)).alias("fragment"),
     )
     return _joined(rows, ["visitor", "fragment"], gap_minutes).groupBy("visitor", "fragment", "_sid").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import billing
 from tessera.session import scratch_path
@@ -77,3 +78,45 @@ def committed_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_monthly_invoice(spark: SparkSession, data_dir: str, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
     """Per customer and month: subscriptions, seat days and invoice total."""
     return billing.customer_invoices(monthly_charge(spark, data_dir, first_month, last_month))
+
+
+def issue_bills(store: VersionedStore, subscriptions: DataFrame, seats: DataFrame,
+                first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> int:
+    """Issue the bills of those months that have none yet, from the seats known now.
+
+    Issued bills are final: a later run leaves them as they are, whatever the seats
+    say by then. Returns the store's newest version.
+    """
+    bills = billing.monthly_charge(subscriptions, seats, first_month, last_month)
+    if store.has("issued"):
+        issued = store.read("issued", schema=bills.schema).select("month").distinct()
+        bills = bills.join(F.broadcast(issued), "month", "left_anti")  # one row a month
+    bills = bills.checkpoint()
+    if bills.isEmpty():
+        return store.latest()
+    return store.commit(replace_partitions={"issued": (bills.hint("rebalance", "month"), "month")})
+
+
+def correct_bills(store: VersionedStore, subscriptions: DataFrame, seats: DataFrame,
+                  first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> int:
+    """Store the credits and further charges that make the issued bills agree with
+    today's record of seats, beside the bills themselves.
+
+    Earlier corrections count as issued, so a rerun adds nothing and a second late
+    entry adds only what it changes. Months without issued bills are left to
+    ``issue_bills``. Returns the store's newest version.
+    """
+    correct = billing.monthly_charge(subscriptions, seats, first_month, last_month)
+    issued = store.read("issued", schema=correct.schema).filter(F.col("month").between(first_month, last_month))
+    months = issued.select("month").distinct()
+    owed = issued.select("subscription_id", "customer_id", "month", "amount_cents")
+    if store.has("corrections"):
+        earlier = store.read("corrections").filter(F.col("month").between(first_month, last_month))
+        owed = owed.unionByName(
+            earlier.select("subscription_id", "customer_id", "month", F.col("correction_cents").alias("amount_cents"))
+        )
+    due = correct.join(F.broadcast(months), "month", "left_semi")  # one row a month
+    found = billing.bill_corrections(owed, due).checkpoint()
+    if found.isEmpty() and store.has("corrections"):
+        return store.latest()
+    return store.commit(append={"corrections": found})

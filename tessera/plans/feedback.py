@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import with_normalized_text
 from tessera.operators import feedback, search
+from tessera.operators import taxonomy as taxonomy_operators
 from tessera.operators.ordering import number_rows
 from tessera.plans import taxonomy
 from tessera.session import scratch_path
@@ -281,3 +282,28 @@ def run_weekly_fold(spark: SparkSession, data_dir: str, store_root: str, retries
     else:
         raise error
     return refresh_index(store)
+
+
+def adopt_edition(store: VersionedStore, codes: DataFrame) -> int:
+    """Take a new edition of the code tree into the stored documents, keeping the
+    feedback folded into them.
+
+    Taxable reachable codes get the new edition's inherited text, followed by all their
+    archived feedback in the order it was queued; that also holds for codes that had no
+    document when their feedback came. Other documents, archive and queue stay. Only
+    documents whose text changes are written, as one version, so taking in the same
+    edition again writes nothing; the search index follows. A cycle in the tree fails
+    the job before anything is written. Returns the store's newest version.
+    """
+    paths = taxonomy_operators.path_descriptions(codes).filter("is_taxable").select("code_id", "description")
+    base = store.latest()
+    archive = store.read("archive", base).select(F.col("source_id").alias("id"), "code_id", "description")
+    last = feedback.last_id(archive)
+    new = paths if last is None else feedback.append_feedback(paths, feedback.concat_feedback(archive, last))
+    old = store.read("documents", base).select("code_id", F.col("description").alias("old_text"), F.lit(True).alias("known"))
+    changed = new.join(old, "code_id", "left").filter(
+        F.col("known").isNull() | ~F.col("description").eqNullSafe(F.col("old_text"))
+    ).select("code_id", "description").checkpoint()
+    if not changed.isEmpty():
+        store.commit(update={"documents": (changed, None, "code_id")})
+    return refresh_index(store)

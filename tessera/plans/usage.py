@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.clock import utc_date
-from tessera.operators import delivery, requests, token_replay
+from tessera.operators import delivery, related, requests, token_replay
 from tessera.plans import media as media_jobs
 from tessera.session import scratch_path
 from tessera.sources.sinks import append_new_rows
@@ -135,6 +135,14 @@ def top_media_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.top_media(playback_events(spark, data_dir), media_of_request)
 
 
+def related_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten media whose listeners overlap most with each medium's own."""
+    asked = media_jobs.authorized_requests(spark, data_dir).filter(F.col("media_id").isNotNull())
+    finished = playback_events(spark, data_dir).filter(F.col("event_tag").endswith("_complete")).select("request_id")
+    heard = asked.join(finished, "request_id", "left_semi").select("media_id", requests.visitor().alias("visitor"))
+    return related.related_media(heard)
+
+
 def audit_delivery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged chunk against the paced rate."""
     return delivery.audit_rate(load(spark, data_dir, "chunk_log")).select(

@@ -7,6 +7,7 @@ from tessera.functions.calendar import billing_periods
 from tessera.operators import billing
 from tessera.plans import billing as jobs
 from tessera.plans.sql import reference_sql
+from tessera.sources.store import VersionedStore
 from tests.compare import assert_same, duck
 
 D = dt.date
@@ -104,3 +105,29 @@ def test_billing_limited_to_given_customers(spark, sf001):
     part = billing.monthly_charge(subs, seats, "2024-01", "2024-06", customers=some)
     whole = billing.monthly_charge(subs, seats, "2024-01", "2024-06").join(some, "customer_id", "left_semi")
     assert sorted(map(tuple, part.collect())) == sorted(map(tuple, whole.select(*part.columns).collect()))
+
+
+def test_corrections_settle_late_seats_once(spark, tmp_out):
+    store = VersionedStore(spark, f"{tmp_out}/bills")
+    subs = subs_df(spark, [(1, 1, 3100), (2, 1, 310), (3, 2, 3100)])
+    early = [(1, "a", 1, D(2024, 1, 1), None), (2, "b", 2, D(2024, 1, 1), None)]
+    jobs.issue_bills(store, subs, seats_df(spark, early), "2024-01", "2024-02")
+    issued = sorted(store.read("issued").collect())
+
+    ended = [(1, "a", 1, D(2024, 1, 1), D(2024, 1, 10)), early[1]]
+
+    def correct(rows):
+        version = jobs.correct_bills(store, subs, seats_df(spark, rows), "2024-01", "2024-03")
+        found = store.read("corrections").collect()
+        return version, sorted((r.subscription_id, r.month, r.issued_cents, r.correct_cents, r.correction_cents) for r in found)
+
+    first = [(1, "2024-01", 3100, 1000, -2100), (1, "2024-02", 3100, 0, -3100), (2, "2024-01", 310, 100, -210), (2, "2024-02", 310, 0, -310)]
+    version, found = correct(ended)
+    assert found == first
+    assert correct(ended) == (version, first)
+    late = [*ended, (3, "c", 2, D(2024, 2, 29), None)]
+    assert correct(late)[1] == sorted([*first, (3, "2024-02", 3100, 3207, 107)])
+    assert jobs.issue_bills(store, subs, seats_df(spark, late), "2024-01", "2024-02") == store.latest()
+    assert sorted(store.read("issued").collect()) == issued
+    jobs.issue_bills(store, subs, seats_df(spark, late), "2024-01", "2024-03")
+    assert store.read("issued").count() == 9 and correct(late)[1] == sorted([*first, (3, "2024-02", 3100, 3207, 107)])
