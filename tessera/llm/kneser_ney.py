@@ -460,6 +460,16 @@ def _sorting_keys(grams: np.ndarray) -> tuple[np.ndarray, int]:
     return keys, bits if whole else 0
 
 
+def _ranked(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word numbers of the runs in order, and the runs with each number's place among them."""
+    there = np.zeros(int(grams.max()) + 1, bool)
+    there[grams] = True
+    words = np.flatnonzero(there)
+    places = np.empty(len(there), np.int32)
+    places[words] = np.arange(len(words))
+    return words, places[grams]
+
+
 def _starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     return np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
@@ -467,11 +477,15 @@ def _starts(values: np.ndarray) -> np.ndarray:
 
 def _summed(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in order, with the sum of their counts (1 each if none are given)."""
-    keys, bits = _sorting_keys(grams)
+    words, places, top = None, grams, int(grams.max(initial=0))
+    if top.bit_length() * len(grams) > 64 and top < 2 * grams.size:  # else the table of places outgrows the runs
+        words, places = _ranked(grams)  # they take fewer bits than the numbers of a large vocabulary
+    keys, bits = _sorting_keys(places)
     if counts is None and bits:
         keys, counts = np.unique(keys, return_counts=True)
         shifts = np.arange(len(grams) - 1, -1, -1, dtype=np.uint64)[:, None] * np.uint64(bits)
-        return (keys >> shifts & np.uint64((1 << bits) - 1)).astype(np.int64), counts
+        runs = (keys >> shifts & np.uint64((1 << bits) - 1)).astype(np.int64)
+        return runs if words is None else words[runs], counts
     order = np.argsort(keys)
     starts = np.flatnonzero(_starts(keys[order]))
     counts = np.ones(len(order), np.int64) if counts is None else counts[order]

@@ -255,3 +255,18 @@ def test_runs_are_counted_alike_however_large_their_numbers():
         assert list(zip(*runs.tolist())) == [run for run, _ in expected] and counts.tolist() == [n for _, n in expected]
         again, doubled = kneser_ney._summed(np.concatenate([runs, runs], axis=1), np.concatenate([counts, counts]))
         assert (again == runs).all() and (doubled == 2 * counts).all()
+
+
+def test_runs_of_large_vocabularies_are_summed():
+    rng = np.random.default_rng(2)
+    for highest in (40, 3_000_000, 2**40):
+        words = rng.integers(0, highest, 200)
+        if highest == 3_000_000:
+            words = np.tile(words, 8_000)
+        runs, counts = np.stack([np.roll(words, 2), np.roll(words, 1), words]), rng.integers(1, 9, len(words))
+        for given in (None, counts):
+            want = Counter()
+            for run, n in zip(map(tuple, runs.T.tolist()), counts.tolist() if given is not None else [1] * len(words)):
+                want[run] += n
+            found, sums = kneser_ney._summed(runs, given)
+            assert list(zip(map(tuple, found.T.tolist()), sums.tolist())) == sorted(want.items())
