@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import taxonomy
+from tessera.operators import intervals, taxonomy
 from tessera.session import scratch_path
 from tessera.sources.store import VersionedStore
 from tessera.sources.tables import load
@@ -99,3 +99,15 @@ def feedback_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("codes_with_feedback"),
         F.sum("null_texts").cast("long").alias("null_texts"),
     )
+
+
+def feedback_in_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued feedback of every code and of its whole branch, to see where the tree draws comments."""
+    from pyspark.sql import functions as F
+
+    queued = load(spark, data_dir, "code_feedback").select("code_id", F.lit(1).alias("amount"))
+    totals = intervals.branch_totals(load(spark, data_dir, "tariff_codes"), queued)
+    return totals.select(
+        "code_id", F.expr("(leave - enter) div 2").alias("descendants"),
+        F.col("own").alias("feedback_rows"), F.col("total").alias("branch_feedback_rows"),
+    )
