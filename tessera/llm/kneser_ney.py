@@ -320,8 +320,9 @@ def _count_words(docs: DataFrame, model: KneserNey) -> None:
     model.frequent = np.array([model.offsets[r.bucket] + t for r in rows for t, n in zip(r.top, r.often) if n > least], np.int64)
 
 
-def _stream(texts: list[str], model: KneserNey) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all tokens in the last row, those of the tokens before them in the rows above; the tokens of each text."""
+def _stream(texts: list[str], model: KneserNey) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of all tokens in the last row, those of the tokens before them in the rows above; the tokens
+    of each text; the numbers of the distinct words, and each token's place among them."""
     tokens = [_tokens(t) for t in texts]
     sizes = np.array([len(t) for t in tokens], np.int64)
     index: dict[bytes, int] = defaultdict(lambda: len(index), {START: 0})  # a new word gets the next place
@@ -333,7 +334,7 @@ def _stream(texts: list[str], model: KneserNey) -> tuple[np.ndarray, np.ndarray]
     for row in range(model.order - 2, -1, -1):
         grams[row, 1:] = grams[row + 1, :-1]
         grams[row, starts] = known[0]
-    return grams, sizes
+    return grams, sizes, known, places
 
 
 COUNTS = "bucket long, heads binary, runs binary, others binary, counts binary"
@@ -514,13 +515,12 @@ def lm_scores(docs: DataFrame, model: KneserNey) -> DataFrame:
     """
 
     def compute(texts: list[str]) -> list[np.ndarray]:
-        grams, sizes = _stream(texts, model)
-        now, starts = grams[-1], np.cumsum(sizes) - sizes
+        grams, sizes, known, places = _stream(texts, model)
+        starts = np.cumsum(sizes) - sizes
         score = np.add.reduceat(model.log_probability(*grams[::-1]), starts)
-        distinct, at = np.unique(now, return_inverse=True)
-        count = model.of_words(distinct, "count")[at]
-        base = np.log10((count + ADDED) / (model.tokens + ADDED * (model.words + 1)))
-        return [sizes, np.add.reduceat((count > 0).astype(np.int64), starts), np.full(len(texts), model.tokens), np.add.reduceat(base, starts), score, 10 ** np.minimum(-score / sizes, 300)]
+        count = model.of_words(known, "count")
+        base = np.log10((count + ADDED) / (model.tokens + ADDED * (model.words + 1)))[places]
+        return [sizes, np.add.reduceat((count > 0).astype(np.int64)[places], starts), np.full(len(texts), model.tokens), np.add.reduceat(base, starts), score, 10 ** np.minimum(-score / sizes, 300)]
 
     return map_texts(docs, ["doc_id"], compute, FIELDS)
 
