@@ -17,10 +17,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, file_glob: str | No
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in ``folder``.
 
-    By default the files are ``<name>.parquet`` directly in the folder; pass
-    ``file_glob`` (for example ``"*.parquet"``) for a folder of part files.
+    By default the table is ``<name>.parquet`` in the folder, which may be one
+    file or a folder of part files; pass ``file_glob`` (for example
+    ``"*.parquet"``) for part files that land directly in ``folder``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # A file source takes a single file only where a pattern names it.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")

@@ -157,3 +157,19 @@ def test_signals_of_another_kind_make_no_event(spark, tmp_out):
     spark.createDataFrame(rows, "request_id long, mode string, kind string, ts timestamp, outcome string, token_id long").write.parquet(f"{tmp_out}/in")
     plays.run_event_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out", f"{tmp_out}/ckpt", file_glob="*.parquet").awaitTermination()
     assert [(r.request_id, r.event_tag) for r in spark.read.parquet(f"{tmp_out}/out").collect()] == [(1, "people_radio_start")]
+
+
+def in_part_files(sf001, folder, *streamed):
+    """A folder of tables in which the ``streamed`` ones are folders of part files."""
+    os.makedirs(folder)
+    for file in os.listdir(sf001):
+        if file.removesuffix(".parquet") not in streamed:
+            os.symlink(f"{sf001}/{file}", f"{folder}/{file}")
+    for name in streamed:
+        land(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet", "part", 3)
+    return folder
+
+
+def test_plays_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
+    parts = in_part_files(sf001, f"{tmp_out}/tables", "play_signals")
+    assert same_rows(plays.track_plays_stream(spark, parts), usage.playback_events(spark, sf001))
