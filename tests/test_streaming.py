@@ -173,3 +173,8 @@ def in_part_files(sf001, folder, *streamed):
 def test_plays_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
     parts = in_part_files(sf001, f"{tmp_out}/tables", "play_signals")
     assert same_rows(plays.track_plays_stream(spark, parts), usage.playback_events(spark, sf001))
+
+
+def test_events_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
+    parts = in_part_files(sf001, f"{tmp_out}/tables", "play_signals")
+    assert same_rows(plays.usage_events_stream(spark, parts), usage.usage_event_log(spark, sf001))
