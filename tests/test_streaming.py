@@ -178,3 +178,10 @@ def test_plays_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
 def test_events_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
     parts = in_part_files(sf001, f"{tmp_out}/tables", "play_signals")
     assert same_rows(plays.usage_events_stream(spark, parts), usage.usage_event_log(spark, sf001))
+
+
+def test_hourly_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
+    from tessera.streaming import hourly
+
+    parts = in_part_files(sf001, f"{tmp_out}/tables", "play_signals")
+    assert same_rows(hourly.hourly_play_counts_stream(spark, parts), usage.hourly_play_counts(spark, sf001))
