@@ -185,3 +185,8 @@ def test_hourly_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
 
     parts = in_part_files(sf001, f"{tmp_out}/tables", "play_signals")
     assert same_rows(hourly.hourly_play_counts_stream(spark, parts), usage.hourly_play_counts(spark, sf001))
+
+
+def test_admission_stream_reads_a_table_of_part_files(spark, sf001, tmp_out):
+    parts = in_part_files(sf001, f"{tmp_out}/tables", "media_requests")
+    assert same_rows(admission.request_admission_stream(spark, parts), media.media_request_admission(spark, sf001))
