@@ -100,3 +100,33 @@ def test_search_suggestions_match_brute_force(spark, sf001):
     for key, (code, score) in got.items():
         assert abs(score - want[key][1]) < 1e-6
         assert code == want[key][0] or abs(score - want[key][1]) < 1e-9
+
+
+def test_parts_give_the_best_of_all_codes(spark):
+    """Every code shares a common word with every text; codes and texts are dealt into several parts."""
+    import random
+
+    rng = random.Random(5)
+    rows = [(code, " ".join(rng.choices([f"w{i}" for i in range(30)], range(30, 0, -1), k=rng.randint(1, 60)))) for code in range(1500) for _ in range(1 + code % 3)]
+    model = suggest.train(spark.createDataFrame(rows, "code_id long, text string")).cache()
+    asked = [(i, " ".join(rng.choices([f"w{i}" for i in range(33)], k=rng.randint(1, 5)))) for i in range(60)] + [(60, ""), (None, "w1 w2")]
+    known = {}
+    for r in model.collect():
+        known.setdefault(r.code_id, {})[r.term] = r
+    want = {}
+    for i, text in asked:
+        words, scores = text.split(), []
+        for code, of in known.items():
+            hits = [of[w].log_prob - of[w].unseen_log_prob for w in words if w in of]
+            if hits:
+                any_row = next(iter(of.values()))
+                scores.append((-(any_row.log_prior + len(words) * any_row.unseen_log_prob + sum(hits)), code))
+        want |= {(i, place): (code, -score) for place, (score, code) in enumerate(sorted(scores)[:3], start=1)}
+    texts = spark.createDataFrame(asked, "text_id long, text string")
+    for limits in ({}, {"part_rows": 500, "part_texts": 20}):
+        got = {(r.text_id, r.rank_pos): (r.code_id, r.score) for r in suggest.suggest(model, texts, 3, **limits).collect()}
+        assert {key: code for key, (code, _) in got.items()} == {key: code for key, (code, _) in want.items()}
+        assert all(abs(score - want[key][1]) < 1e-9 for key, (_, score) in got.items())
+    # Pairs of text and code are not written out: no join of texts with the model.
+    plain = spark.createDataFrame(model.toArrow())
+    assert "Join" not in suggest.suggest(plain, texts, 3)._jdf.queryExecution().optimizedPlan().toString()
